@@ -1,8 +1,21 @@
-"""K-means site clustering of charging stations on location and power."""
+"""K-means site clustering of charging stations on location and power.
+
+Stations are z-scored on latitude, longitude and power, identical z-points are merged into
+weighted points, and many K-means models (every k of a sweep times several random starts)
+are fitted together: each Lloyd pass is one Spark job in which every partition assigns its
+points for all models with numpy and emits per-(model, cluster) partial sums, which a small
+shuffle reduces to the new centres. Seeding is k-means++ run the same batched way (one pass
+per centre). Only model parameters - at most models x k centres - travel to the driver.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evmarket.functions.numbers import coerce_numeric
@@ -22,3 +35,314 @@ def complete_features(raw: DataFrame, code: str = "BR") -> DataFrame:
         .select("id", "latitude", "longitude", coerce_numeric("power_kw").alias("power_kw"))
         .filter(F.col("power_kw").isNotNull())
     )
+
+
+def standardize_features(features: DataFrame) -> DataFrame:
+    """Add z-scores: (value - mean) / population deviation, a zero deviation counting as 1."""
+    stats = features.agg(
+        *[F.avg(c).alias(f"__m{i}") for i, c in enumerate(FEATURES)],
+        *[F.stddev_pop(c).alias(f"__s{i}") for i, c in enumerate(FEATURES)],
+    )
+    out = features.crossJoin(F.broadcast(stats))
+    for i, (c, z) in enumerate(zip(FEATURES, Z_FEATURES)):
+        sd = F.col(f"__s{i}")
+        out = out.withColumn(z, (F.col(c) - F.col(f"__m{i}")) / F.when(sd > 0, sd).otherwise(F.lit(1.0)))
+    return out.drop(*[f"__m{i}" for i in range(3)], *[f"__s{i}" for i in range(3)])
+
+
+def weighted_points(standardized: DataFrame) -> DataFrame:
+    """Distinct z-points with their multiplicity and a stable hash for random draws."""
+    return (
+        standardized.groupBy(*Z_FEATURES)
+        .agg(F.count(F.lit(1)).cast("double").alias("w"))
+        .withColumn("h", F.xxhash64(*Z_FEATURES))
+    )
+
+
+# ----------------------------------------------------------------------------- numpy kernels
+
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    # splitmix64 finaliser: a well-spread 64-bit hash of a 64-bit input.
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def _uniform(h: np.ndarray, model: int, step: int, seed: int) -> np.ndarray:
+    """Uniform draws in (0, 1), one per point, fixed by (point hash, model, step, seed)."""
+    with np.errstate(over="ignore"):
+        salt = _mix(np.array([seed * 1_000_003 + model * 1_009 + step], dtype=np.uint64) + _GOLDEN)
+        bits = _mix(h.astype(np.uint64) ^ salt)
+    return ((bits >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+
+
+def _sq_dist(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distances, points x centres."""
+    diff = x[:, None, :] - centres[None, :, :]
+    return np.einsum("nkd,nkd->nk", diff, diff)
+
+
+def _points(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    x = pdf[list(Z_FEATURES)].to_numpy(dtype=np.float64)
+    return x, pdf["w"].to_numpy(dtype=np.float64), pdf["h"].to_numpy(dtype=np.int64)
+
+
+SEED_SCHEMA = "model int, key double, z0 double, z1 double, z2 double"
+STEP_SCHEMA = (
+    "model int, cluster int, w double, s0 double, s1 double, s2 double, cost double, "
+    "far double, f0 double, f1 double, f2 double"
+)
+
+
+def _seed_step(models: dict[int, np.ndarray], step: int, seed: int):
+    """Per partition, each model's best candidate for its next k-means++ centre."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best: dict[int, tuple[float, np.ndarray]] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x, w, h = _points(pdf)
+            for model, centres in models.items():
+                weight = w if len(centres) == 0 else w * _sq_dist(x, centres).min(axis=1)
+                u = _uniform(h, model, step, seed)
+                with np.errstate(divide="ignore"):
+                    key = np.where(weight > 0, -np.log(u) / weight, np.inf)
+                i = int(np.argmin(key))
+                if np.isfinite(key[i]) and (model not in best or key[i] < best[model][0]):
+                    best[model] = (float(key[i]), x[i])
+        rows = [(m, k, *p) for m, (k, p) in best.items()]
+        yield pd.DataFrame(rows, columns=["model", "key", "z0", "z1", "z2"])
+
+    return run
+
+
+def _lloyd_step(models: dict[int, np.ndarray]):
+    """Per partition, per (model, cluster): weight, weighted sums, cost and farthest point."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict[int, list[np.ndarray]] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x, w, _ = _points(pdf)
+            for model, centres in models.items():
+                k = len(centres)
+                d = _sq_dist(x, centres)
+                label = d.argmin(axis=1)
+                dmin = d[np.arange(len(x)), label]
+                part = [
+                    np.bincount(label, weights=w, minlength=k),
+                    *[np.bincount(label, weights=w * x[:, j], minlength=k) for j in range(3)],
+                    np.bincount(label, weights=w * dmin, minlength=k),
+                ]
+                far = np.full(k, -1.0)
+                far_pt = np.zeros((k, 3))
+                order = np.lexsort((dmin, label))
+                last = np.r_[label[order][1:] != label[order][:-1], True]
+                idx = order[last]
+                far[label[idx]] = dmin[idx]
+                far_pt[label[idx]] = x[idx]
+                if model in acc:
+                    old = acc[model]
+                    sums = [old[i] + part[i] for i in range(5)]
+                    better = far > old[5]
+                    acc[model] = sums + [np.where(better, far, old[5]), np.where(better[:, None], far_pt, old[6])]
+                else:
+                    acc[model] = part + [far, far_pt]
+        rows = []
+        for model, a in acc.items():
+            for c in np.nonzero(a[0] > 0)[0]:
+                rows.append((model, int(c), a[0][c], a[1][c], a[2][c], a[3][c], a[4][c], a[5][c], *a[6][c]))
+        yield pd.DataFrame(rows, columns=["model", "cluster", "w", "s0", "s1", "s2", "cost", "far", "f0", "f1", "f2"])
+
+    return run
+
+
+# ----------------------------------------------------------------------------- batched fitting
+
+
+@dataclass
+class KMeansModel:
+    """One fitted model: its k, start, centres (z-space) and total squared distance."""
+
+    k: int
+    start: int
+    centres: np.ndarray
+    cost: float = float("inf")
+    converged: bool = False
+    iterations: int = 0
+    history: list = field(default_factory=list)
+
+
+def _seed(points: DataFrame, specs: dict[int, tuple[int, int]], seed: int) -> dict[int, np.ndarray]:
+    centres = {m: np.zeros((0, 3)) for m in specs}
+    for step in range(max(k for k, _ in specs.values())):
+        active = {m: c for m, c in centres.items() if len(c) < specs[m][0]}
+        if not active:
+            break
+        picks = (
+            points.mapInPandas(_seed_step(active, step, seed), SEED_SCHEMA)
+            .groupBy("model")
+            .agg(F.min_by(F.struct("z0", "z1", "z2"), "key").alias("p"))
+            .collect()
+        )
+        for row in picks:
+            centres[row.model] = np.vstack([centres[row.model], [row.p.z0, row.p.z1, row.p.z2]])
+    return centres
+
+
+def _step(points: DataFrame, models: dict[int, np.ndarray]) -> dict[int, list]:
+    rows = (
+        points.mapInPandas(_lloyd_step(models), STEP_SCHEMA)
+        .groupBy("model", "cluster")
+        .agg(
+            F.sum("w").alias("w"),
+            F.sum("s0").alias("s0"),
+            F.sum("s1").alias("s1"),
+            F.sum("s2").alias("s2"),
+            F.sum("cost").alias("cost"),
+            F.max_by(F.struct("f0", "f1", "f2"), "far").alias("f"),
+            F.max("far").alias("far"),
+        )
+        .collect()
+    )
+    out: dict[int, list] = {}
+    for r in rows:
+        out.setdefault(r.model, []).append(r)
+    return out
+
+
+def fit_many(
+    points: DataFrame,
+    ks: Sequence[int],
+    starts: int = 10,
+    seed: int = 42,
+    max_iter: int = 300,
+    tol: float = 1e-12,
+) -> list[KMeansModel]:
+    """Fit every (k, start) model on weighted z-points until its centres stop moving.
+
+    A model is done when no centre moves by more than ``tol`` (so its labels are a stable
+    partition: each point is nearest to the mean of its own cluster). A cluster that loses
+    all points is moved to the point farthest from its centre.
+    """
+    specs = {i: (k, s) for i, (k, s) in enumerate((k, s) for k in ks for s in range(starts))}
+    seeded = _seed(points, specs, seed)
+    models = {m: KMeansModel(k=k, start=s, centres=seeded[m]) for m, (k, s) in specs.items()}
+    for it in range(max_iter):
+        active = {m: mod.centres for m, mod in models.items() if not mod.converged}
+        if not active:
+            break
+        parts = _step(points, active)
+        for m, rows in parts.items():
+            mod = models[m]
+            new = mod.centres.copy()
+            seen = set()
+            for r in rows:
+                new[r.cluster] = [r.s0 / r.w, r.s1 / r.w, r.s2 / r.w]
+                seen.add(r.cluster)
+            mod.cost = float(sum(r.cost for r in rows))
+            empty = [c for c in range(len(new)) if c not in seen]
+            if empty:
+                far = max(rows, key=lambda r: r.far)
+                new[empty[0]] = [far.f.f0, far.f.f1, far.f.f2]
+            shift = float(np.abs(new - mod.centres).max()) if len(new) else 0.0
+            mod.converged = not empty and shift <= tol
+            mod.centres = new
+            mod.iterations = it + 1
+    return list(models.values())
+
+
+def best_per_k(models: Sequence[KMeansModel]) -> dict[int, KMeansModel]:
+    """The lowest-cost model of each k."""
+    best: dict[int, KMeansModel] = {}
+    for m in models:
+        if m.k not in best or m.cost < best[m.k].cost:
+            best[m.k] = m
+    return best
+
+
+def ordered_centres(centres: np.ndarray) -> np.ndarray:
+    """Centres sorted by latitude, then longitude, then power (all in z-space)."""
+    order = np.lexsort((centres[:, 2], centres[:, 1], centres[:, 0]))
+    return centres[order]
+
+
+def nearest_centre(centres: np.ndarray, cols: Sequence[str] = Z_FEATURES) -> Column:
+    """Index of the nearest centre (lowest index on a tie), as a native expression."""
+    dists = [
+        sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(cols, centre))
+        for centre in centres
+    ]
+    arr = F.array(*dists)
+    return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
+
+
+def distinct_point_count(points: DataFrame) -> int:
+    return points.count()
+
+
+def fit_sites(
+    standardized: DataFrame,
+    k: int = 10,
+    sweep: Sequence[int] = tuple(range(1, 15)),
+    starts: int = 10,
+    seed: int = 42,
+    max_iter: int = 300,
+) -> tuple[np.ndarray, dict[int, float]]:
+    """Fit the sweep and the final k; return the final centres (ordered) and inertia per k.
+
+    With no more distinct points than k, every distinct point is its own cluster.
+    """
+    points = weighted_points(standardized).persist()
+    try:
+        n_distinct = distinct_point_count(points)
+        ks = sorted(set(sweep) | {k})
+        fit_ks = [j for j in ks if j < n_distinct]
+        best = best_per_k(fit_many(points, fit_ks, starts, seed, max_iter)) if fit_ks else {}
+        inertia = {j: (best[j].cost if j in best else 0.0) for j in ks}
+        if k < n_distinct:
+            centres = best[k].centres
+        else:
+            centres = np.array([[r[c] for c in Z_FEATURES] for r in points.select(*Z_FEATURES).collect()]).reshape(-1, 3)
+        return ordered_centres(centres), {j: inertia[j] for j in sweep}
+    finally:
+        points.unpersist()
+
+
+def assign_clusters(standardized: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Stations labelled with the index of their nearest centre."""
+    return standardized.withColumn("cluster", nearest_centre(centres))
+
+
+def cluster_centers(labelled: DataFrame) -> DataFrame:
+    """Per cluster: mean latitude, longitude and power of its members, and their count."""
+    return labelled.groupBy("cluster").agg(
+        F.avg("latitude").alias("latitude_centre"),
+        F.avg("longitude").alias("longitude_centre"),
+        F.avg("power_kw").alias("mean_power_kw"),
+        F.count(F.lit(1)).alias("stations"),
+    )
+
+
+def _wkt(lon: str, lat: str) -> Column:
+    return F.format_string("POINT (%s %s)", F.col(lon).cast("string"), F.col(lat).cast("string"))
+
+
+def cluster_map_layer(labelled: DataFrame, centres: DataFrame) -> DataFrame:
+    """One point table of labelled stations and centres with WKT geometry (EPSG:4326)."""
+    stations = labelled.select(
+        F.lit("station").alias("kind"), "cluster", "longitude", "latitude", "power_kw",
+        _wkt("longitude", "latitude").alias("geometry"),
+    )
+    sites = centres.select(
+        F.lit("centre").alias("kind"), "cluster",
+        F.col("longitude_centre").alias("longitude"), F.col("latitude_centre").alias("latitude"),
+        F.col("mean_power_kw").alias("power_kw"),
+        _wkt("longitude_centre", "latitude_centre").alias("geometry"),
+    )
+    return stations.unionByName(sites)
