@@ -21,8 +21,8 @@ def key_of(value: str) -> str:
 
 def _keys(values: pd.Series) -> pd.Series:
     # Region texts repeat heavily inside a batch, so each distinct text is keyed once.
-    distinct = values.dropna().unique()
-    return values.map({v: key_of(v) for v in distinct})
+    keys = {v: key_of(v) for v in values.dropna().unique()}
+    return pd.Series([keys.get(v) if isinstance(v, str) else None for v in values], index=values.index, dtype=object)
 
 
 # Unicode compatibility decomposition has no Spark SQL equivalent, so the key runs in Python,

@@ -14,12 +14,16 @@ from evmarket.operators.ranking import top_n, with_global_rank
 
 NO_DATA = "Sem dados"
 
-MANUFACTURER_ORDER = (F.col("units").desc(), F.col("manufacturer").asc())
-MODEL_ROW_ORDER = (
-    F.col("quantity").desc(),
-    F.col("model").asc_nulls_last(),
-    F.col("manufacturer").asc_nulls_last(),
-)
+
+
+def manufacturer_order():
+    """Most units first, ties by manufacturer name."""
+    return (F.col("units").desc(), F.col("manufacturer").asc())
+
+
+def model_row_order():
+    """Most units first, ties by model then manufacturer, nulls last."""
+    return (F.col("quantity").desc(), F.col("model").asc_nulls_last(), F.col("manufacturer").asc_nulls_last())
 
 
 def fleet_totals(fleet: DataFrame) -> DataFrame:
@@ -48,13 +52,13 @@ def units_by_manufacturer(fleet: DataFrame) -> DataFrame:
 def manufacturer_totals(fleet: DataFrame) -> DataFrame:
     """(manufacturer, units, rank) over the non-null manufacturers, largest first."""
     totals = units_by_manufacturer(fleet).filter(F.col("manufacturer").isNotNull())
-    return with_global_rank(totals, MANUFACTURER_ORDER, "rank").select("manufacturer", "units", "rank")
+    return with_global_rank(totals, manufacturer_order(), "rank").select("manufacturer", "units", "rank")
 
 
 def top_manufacturers(fleet: DataFrame, n: int = 8) -> DataFrame:
     """(rank, manufacturer, units as long) of the ``n`` largest manufacturers."""
     totals = units_by_manufacturer(fleet).filter(F.col("manufacturer").isNotNull())
-    best = top_n(totals, MANUFACTURER_ORDER, n, "rank")
+    best = top_n(totals, manufacturer_order(), n, "rank")
     return best.select("rank", "manufacturer", truncate_long("units").alias("units"))
 
 
@@ -84,7 +88,7 @@ def top_n_concentration(fleet: DataFrame, n: int = 5) -> DataFrame:
     """One row: units of the ``n`` largest manufacturers and their percent of all units."""
     grouped = units_by_manufacturer(fleet)
     total = grouped.agg(F.coalesce(F.sum("units"), F.lit(0.0)).alias("__total"))
-    best = grouped.filter(F.col("manufacturer").isNotNull()).orderBy(*MANUFACTURER_ORDER).limit(n)
+    best = grouped.filter(F.col("manufacturer").isNotNull()).orderBy(*manufacturer_order()).limit(n)
     top = best.agg(F.coalesce(F.sum("units"), F.lit(0.0)).alias("top_units"))
     return top.crossJoin(total).select(
         "top_units", _share(F.col("top_units"), F.col("__total")).alias("share_pct")
@@ -116,7 +120,7 @@ def top_models(fleet: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` fleet rows with most units, renamed for display, share null as 0.0."""
     if not 1 <= n <= 50:
         raise ValueError("n must be between 1 and 50")
-    best = top_n(fleet, MODEL_ROW_ORDER, n, "position")
+    best = top_n(fleet, model_row_order(), n, "position")
     return best.select(
         "position",
         F.col("model").alias("modelo"),

@@ -149,7 +149,9 @@ def score_expr() -> Column:
     )
 
 
-RANK_ORDER = (F.col("score").desc(), F.col("state").asc())
+def rank_order() -> tuple[Column, Column]:
+    """Best score first, ties by state name."""
+    return (F.col("score").desc(), F.col("state").asc())
 
 
 def scored_states(metrics: DataFrame) -> DataFrame:
@@ -159,14 +161,14 @@ def scored_states(metrics: DataFrame) -> DataFrame:
 
 def state_attractiveness(metrics: DataFrame) -> DataFrame:
     """Every state with its score and rank (1 = best, ties by state)."""
-    return with_global_rank(scored_states(metrics), RANK_ORDER, "rank").select(
+    return with_global_rank(scored_states(metrics), rank_order(), "rank").select(
         *METRIC_COLUMNS, "score", "rank"
     )
 
 
 def top_states(metrics: DataFrame, n: int = TOP_STATES) -> DataFrame:
     """The ``n`` best states, renamed and rounded for display; the cut uses unrounded scores."""
-    best = top_n(scored_states(metrics), RANK_ORDER, n, "position")
+    best = top_n(scored_states(metrics), rank_order(), n, "position")
     return best.select(
         "position",
         F.col("state").alias("estado"),

@@ -40,7 +40,7 @@ def stream_manufacturer_totals(
     )
     run_to_end(query)
     current = read_latest(spark, totals_dir, TOTALS_SCHEMA)
-    return with_global_rank(current, market.MANUFACTURER_ORDER, "rank").select("manufacturer", "units", "rank")
+    return with_global_rank(current, market.manufacturer_order(), "rank").select("manufacturer", "units", "rank")
 
 
 def fleet_stream_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

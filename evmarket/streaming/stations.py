@@ -87,7 +87,7 @@ def ranking_from_partials(partials: DataFrame) -> DataFrame:
         .filter((F.col("state") != F.lit(regions.UNKNOWN_STATE)) | (F.col("__k") == 0))
         .drop("__k")
     )
-    return with_global_rank(regions.scored_states(metrics), regions.RANK_ORDER, "rank")
+    return with_global_rank(regions.scored_states(metrics), regions.rank_order(), "rank")
 
 
 def stream_state_ranking(
