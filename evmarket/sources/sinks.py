@@ -54,8 +54,13 @@ def write_csv(
     writer.csv(path)
 
 
+# Unquoted empty fields (how nulls are written) read as null; a quoted "" reads as ''. The
+# reader's null text is set to a character that never occurs in the data to keep them apart.
+NULL_SENTINEL = "\u0000"
+
+
 def read_csv_text(spark: SparkSession, path: str, schema: T.StructType | str | None = None, sep: str = ",") -> DataFrame:
-    """Read CSV written by :func:`write_csv` back; unquoted empty fields are null, ``""`` is ''."""
+    """Read CSV written by :func:`write_csv` back: unquoted empty fields are null, ``""`` is ''."""
     reader = (
         spark.read.option("header", True)
         .option("sep", sep)
@@ -65,7 +70,7 @@ def read_csv_text(spark: SparkSession, path: str, schema: T.StructType | str | N
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
-        .option("nullValue", "")
+        .option("nullValue", NULL_SENTINEL)
         .option("inferSchema", False)
     )
     if schema is not None:
