@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from evmarket.functions.numbers import round2, truncate_long
 from evmarket.operators.ranking import top_n, with_global_rank
+from evmarket.session import materialize
 
 NO_DATA = "Sem dados"
 
@@ -86,7 +87,7 @@ def market_leader(fleet: DataFrame) -> DataFrame:
 
 def top_n_concentration(fleet: DataFrame, n: int = 5) -> DataFrame:
     """One row: units of the ``n`` largest manufacturers and their percent of all units."""
-    grouped = units_by_manufacturer(fleet)
+    grouped = materialize(units_by_manufacturer(fleet))
     total = grouped.agg(F.coalesce(F.sum("units"), F.lit(0.0)).alias("__total"))
     best = grouped.filter(F.col("manufacturer").isNotNull()).orderBy(*manufacturer_order()).limit(n)
     top = best.agg(F.coalesce(F.sum("units"), F.lit(0.0)).alias("top_units"))

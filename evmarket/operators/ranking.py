@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from evmarket.session import materialize
+
 _ROW = "__rank_row_id"
 _PART = "__rank_part"
 _FIRST = "__rank_first"
@@ -26,8 +28,9 @@ def with_global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank")
     """
     ordered = df.orderBy(*order).withColumn(_ROW, F.monotonically_increasing_id())
     # monotonically_increasing_id holds the partition index in its upper 31 bits and the
-    # row's offset inside the sorted partition in the lower 33.
-    ordered = ordered.withColumn(_PART, F.shiftright(F.col(_ROW), 33))
+    # row's offset inside the sorted partition in the lower 33. The sorted rows are
+    # checkpointed so the counts and the numbering read the very same ids.
+    ordered = materialize(ordered.withColumn(_PART, F.shiftright(F.col(_ROW), 33)))
     counts = ordered.groupBy(_PART).agg(F.count(F.lit(1)).alias("n"), F.min(_ROW).alias(_FIRST))
     # One row per partition: the running count before it is its first rank minus one.
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

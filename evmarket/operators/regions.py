@@ -16,7 +16,7 @@ from evmarket.functions.missing import MISSING_TOKENS, null_if_missing, strip_ws
 from evmarket.functions.numbers import round2
 from evmarket.functions.text import text_key, title_case
 from evmarket.operators.ranking import top_n, with_global_rank
-from evmarket.session import broadcast_if_small
+from evmarket.session import broadcast_if_small, materialize
 
 UNKNOWN_STATE = "Nao informado"
 NO_DATA = "Sem dados"
@@ -112,9 +112,11 @@ def state_metrics(stations: DataFrame, code: str = "BR") -> DataFrame:
 
     Equivalent to measuring the rows kept by known_or_all_filter, but done in one pass: every
     state of the country is measured, then the unknown-state group is dropped when another
-    group exists. Partial aggregation absorbs the hot states before the shuffle.
+    group exists. Partial aggregation absorbs the hot states before the shuffle, and the
+    per-state result is checkpointed so the scoring steps that read it twice do not scan the
+    station table again.
     """
-    measured = _measures(country_filter(stations, code))
+    measured = materialize(_measures(country_filter(stations, code)))
     flag = measured.agg(F.max((F.col("state") != F.lit(UNKNOWN_STATE)).cast("int")).alias("__any_known"))
     return (
         measured.crossJoin(F.broadcast(flag))

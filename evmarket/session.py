@@ -73,3 +73,15 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used for small aggregates that several branches of one plan read (so the large input
+    behind them is scanned once) and for results whose row ids must not be recomputed.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path_join(work_dir(df.sparkSession), "rdd-checkpoints"))
+    return df.checkpoint(eager=True)
