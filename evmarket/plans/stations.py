@@ -90,3 +90,32 @@ def complete_features(spark: SparkSession, root: str, code: str = "BR") -> DataF
     from evmarket.operators.clustering import complete_features as features
 
     return features(src.scan_stations(spark, root), code)
+
+
+def state_sales_per_station(spark: SparkSession, root: str, code: str = "BR") -> DataFrame:
+    """Vehicles sold per station row in each state: where demand outruns charging supply.
+
+    Sales series keys carry the state code (``BR-<state>-<powertrain>-<n>``); their yearly
+    totals are summed per canonical state and set against the state's station count. The
+    national series is left out. States without stations get a null ratio.
+    """
+    from pyspark.sql import functions as F
+
+    from evmarket.operators import cleaning as clean
+
+    sales = clean.prepare_sales(src.scan_sales(spark, root))
+    by_code = (
+        sales.withColumn("state_code", F.split(F.col("series"), "-").getItem(1))
+        .filter(F.col("state_code").isNotNull() & (F.col("state_code") != F.lit("ALL")))
+        .groupBy("state_code")
+        .agg(F.sum("total").alias("units_sold"), F.countDistinct("series").alias("series"))
+    )
+    named = regions.canonicalize_states(by_code, src.scan_aliases(spark, root), "state_code", "state")
+    sold = named.groupBy("state").agg(F.sum("units_sold").alias("units_sold"), F.sum("series").alias("series"))
+    metrics = state_metrics(spark, root, code).select("state", "stations")
+    return sold.join(metrics, "state", "full").select(
+        "state",
+        F.coalesce("units_sold", F.lit(0.0)).alias("units_sold"),
+        F.coalesce("stations", F.lit(0)).alias("stations"),
+        F.try_divide(F.col("units_sold"), F.col("stations").cast("double")).alias("sales_per_station"),
+    )

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) of the station jobs, over the input tables as views."""
 
 from evmarket.plans.sql_fragments import (
-    PREPARED_STATIONS, SCORED, STATE_METRICS, TOP_STATES, coerce, missing, round2,
+    ALIAS_KEYS, PREPARED_SALES, canonical, strip, text_key, PREPARED_STATIONS, SCORED, STATE_METRICS, TOP_STATES, coerce, missing, round2,
 )
 
 PREPARED_STATIONS_SQL = f"WITH {PREPARED_STATIONS} SELECT * FROM prepared_stations"
@@ -74,3 +74,18 @@ CSV_SCAN_SQL = (
     + ", ".join(f"{missing(c)} AS {c}" for c in ("power_kw", "is_fast_dc"))
     + ", connector_types, updated_at FROM charging_stations"
 )
+
+STATE_SALES_PER_STATION_SQL = f"""WITH {STATE_METRICS}, {PREPARED_SALES},
+by_code AS (
+    SELECT split_part(series, '-', 2) AS state_code, sum(total) AS units_sold
+    FROM prepared_sales WHERE split_part(series, '-', 2) NOT IN ('', 'ALL') GROUP BY 1
+),
+named AS (
+    SELECT {canonical('b.state_code')} AS state, sum(b.units_sold) AS units_sold
+    FROM by_code b LEFT JOIN alias_keys ak ON ak.alias_key = {text_key(strip('b.state_code'))}
+    GROUP BY 1
+)
+SELECT coalesce(n.state, m.state) AS state, coalesce(n.units_sold, 0.0) AS units_sold,
+       coalesce(m.stations, 0) AS stations,
+       CASE WHEN m.stations > 0 THEN n.units_sold / CAST(m.stations AS DOUBLE) END AS sales_per_station
+FROM named n FULL JOIN state_metrics m ON n.state = m.state"""

@@ -59,6 +59,7 @@ CASES = [
     (stations.state_detail, stations_sql.STATE_DETAIL_SQL),
     (stations.top_state_share, stations_sql.TOP_STATE_SHARE_SQL),
     (stations.stations_per_city, stations_sql.STATIONS_PER_CITY_SQL),
+    (stations.state_sales_per_station, stations_sql.STATE_SALES_PER_STATION_SQL),
     (exports.export_states_json, stations_sql.FAST_RATE_FILTER_SQL),
 ]
 
