@@ -42,13 +42,23 @@ class Inputs:
         self.fleet = cleaning.prepare_fleet(raw[src.FLEET])
         self.sales = cleaning.prepare_sales(raw[src.SALES])
         self.stations = cleaning.prepare_stations(raw[src.STATIONS], raw[src.ALIASES])
+        self._metrics: DataFrame | None = None
+
+    @property
+    def metrics(self) -> DataFrame:
+        """Per-state station metrics, computed once per run and shared by every report part."""
+        if self._metrics is None:
+            self._metrics = regions.state_metrics(self.stations)
+        return self._metrics
 
 
 def _series_sales(sales: DataFrame, series: str) -> DataFrame:
     return sales.filter(F.col(trends.KEY) == F.lit(series))
 
 
-def kpi_frame(fleet: DataFrame, sales: DataFrame, stations: DataFrame, series: str = NATIONAL_SERIES) -> DataFrame:
+def kpi_frame(
+    fleet: DataFrame, sales: DataFrame, stations: DataFrame, series: str = NATIONAL_SERIES, metrics: DataFrame | None = None
+) -> DataFrame:
     """The thirteen headline figures as exactly one row, also for empty inputs."""
     one_series = _series_sales(sales, series)
     months = trends.month_columns(one_series)
@@ -65,7 +75,7 @@ def kpi_frame(fleet: DataFrame, sales: DataFrame, stations: DataFrame, series: s
         peak = one_series.sparkSession.range(1).select(
             F.lit(trends.NO_MONTH).alias("best_month"), F.lit(0).cast("long").alias("best_month_units")
         )
-    metrics = regions.state_metrics(stations)
+    metrics = metrics if metrics is not None else regions.state_metrics(stations)
     parts = [
         market.fleet_totals(fleet),
         market.market_leader(fleet),
@@ -81,7 +91,9 @@ def kpi_frame(fleet: DataFrame, sales: DataFrame, stations: DataFrame, series: s
     return out.select(*KPI_COLUMNS)
 
 
-def chart_frame(fleet: DataFrame, sales: DataFrame, stations: DataFrame, series: str = NATIONAL_SERIES) -> DataFrame:
+def chart_frame(
+    fleet: DataFrame, sales: DataFrame, stations: DataFrame, series: str = NATIONAL_SERIES, metrics: DataFrame | None = None
+) -> DataFrame:
     """(chart, position, label, value, fast_dc_rate): the five chart series, in source order."""
     one_series = _series_sales(sales, series)
     yearly = trends.yearly_sales(one_series)
@@ -96,7 +108,7 @@ def chart_frame(fleet: DataFrame, sales: DataFrame, stations: DataFrame, series:
             rate,
         )
 
-    top = regions.top_states(regions.state_metrics(stations))
+    top = regions.top_states(metrics if metrics is not None else regions.state_metrics(stations))
     parts = [
         chart("manufacturer_share", market.top_manufacturers(fleet, MANUFACTURER_CHART), F.col("rank"), F.col("manufacturer"), F.col("units")),
         chart("yearly_sales", yearly, F.col("position"), F.col("year"), F.col("units")),
@@ -171,8 +183,8 @@ def analysis_report(
 ) -> DataFrame:
     """The whole report as one row of nested structs and arrays."""
     fleet, sales, stations = inputs.fleet, inputs.sales, inputs.stations
-    kpis = kpi_frame(fleet, sales, stations, series)
-    chart_rows = chart_frame(fleet, sales, stations, series)
+    kpis = kpi_frame(fleet, sales, stations, series, inputs.metrics)
+    chart_rows = chart_frame(fleet, sales, stations, series, inputs.metrics)
     charts = chart_rows.agg(
         F.struct(
             _series_struct(chart_rows, "manufacturer_share"),
@@ -193,7 +205,7 @@ def analysis_report(
             )
         ).alias("top_models")
     )
-    state_rows = regions.top_states(regions.state_metrics(stations))
+    state_rows = regions.top_states(inputs.metrics)
     states = state_rows.agg(
         _ordered(
             F.collect_list(
@@ -238,13 +250,13 @@ def analysis_report(
 def kpi_summary(spark: SparkSession, root: str, series: str = NATIONAL_SERIES) -> DataFrame:
     """The thirteen headline figures of the report, as one row."""
     inputs = Inputs(spark, root)
-    return kpi_frame(inputs.fleet, inputs.sales, inputs.stations, series)
+    return kpi_frame(inputs.fleet, inputs.sales, inputs.stations, series, inputs.metrics)
 
 
 def chart_series(spark: SparkSession, root: str, series: str = NATIONAL_SERIES) -> DataFrame:
     """The five ordered chart series of the report."""
     inputs = Inputs(spark, root)
-    return chart_frame(inputs.fleet, inputs.sales, inputs.stations, series)
+    return chart_frame(inputs.fleet, inputs.sales, inputs.stations, series, inputs.metrics)
 
 
 def input_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
