@@ -1,0 +1,143 @@
+"""Headed CSV members of ZIP archives, read as one table.
+
+Datasets are often delivered as ZIP archives holding one or more CSV files. Spark has no ZIP
+codec, and a ZIP archive cannot be split (its directory sits at the end), so each archive is
+read whole by one task through Spark's ``binaryFile`` source; many archives are read in
+parallel. On the executors the standard library inflates each CSV member as a stream and
+splits it into records (quoted fields may hold the separator, doubled quotes and line
+breaks); Spark then names the fields from each member's header, so members whose columns
+come in another order, or lack some columns, still line up by name.
+
+Every column is text, as delivered; empty fields are empty strings, and the missing-value
+tokens are handled by the cleaning operators as for any other input. A record with fewer
+fields than its header gets nulls for the missing ones; extra fields are dropped. Blank
+lines are skipped. ``binaryFile`` holds one archive in a single binary value, so an archive
+must stay under 2 GB.
+"""
+
+from __future__ import annotations
+
+import csv
+import io
+import zipfile
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from evmarket.session import broadcast_if_small
+
+RECORD_SCHEMA = "archive string, member string, record_no long, fields array<string>"
+HEADER_SCHEMA = "archive string, member string, header array<string>"
+# Records handed back to Spark per Arrow batch, to bound executor memory on large members.
+BATCH_RECORDS = 20_000
+
+
+def _csv_members(archive: zipfile.ZipFile, suffix: str) -> list[str]:
+    return sorted(
+        info.filename for info in archive.infolist()
+        if not info.is_dir() and info.filename.lower().endswith(suffix.lower())
+    )
+
+
+def _records(archive: zipfile.ZipFile, member: str, sep: str, encoding: str) -> Iterator[list[str]]:
+    with archive.open(member) as raw:
+        text = io.TextIOWrapper(raw, encoding=encoding, newline="")
+        for fields in csv.reader(text, delimiter=sep, quotechar='"', doublequote=True):
+            if fields:
+                yield fields
+
+
+def _member_records(
+    batches: Iterator[pd.DataFrame], sep: str, suffix: str, encoding: str, header_only: bool,
+) -> Iterator[pd.DataFrame]:
+    out: dict[str, list] = {"archive": [], "member": [], "record_no": [], "fields": []}
+
+    def flush() -> pd.DataFrame:
+        frame = pd.DataFrame(out)
+        for values in out.values():
+            values.clear()
+        return frame
+
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                for member in _csv_members(archive, suffix):
+                    for record_no, fields in enumerate(_records(archive, member, sep, encoding)):
+                        if header_only and record_no > 0:
+                            break
+                        out["archive"].append(path)
+                        out["member"].append(member)
+                        out["record_no"].append(record_no)
+                        out["fields"].append(fields)
+                        if len(out["record_no"]) >= BATCH_RECORDS:
+                            yield flush()
+    if out["record_no"]:
+        yield flush()
+
+
+def zip_records(
+    spark: SparkSession,
+    path: str,
+    sep: str = ",",
+    suffix: str = ".csv",
+    encoding: str = "utf-8-sig",
+    header_only: bool = False,
+) -> DataFrame:
+    """(archive, member, record_no, fields) of every CSV record in the ZIP archives under ``path``.
+
+    ``record_no`` 0 is a member's header; ``header_only`` stops each member after it.
+    ``path`` is a folder (searched recursively for ``*.zip``), a single archive or a glob.
+    """
+    archives = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.zip")
+        .option("recursiveFileLookup", True)
+        .load(path)
+        .select("path", "content")
+    )
+    return archives.mapInPandas(
+        lambda it: _member_records(it, sep, suffix, encoding, header_only), RECORD_SCHEMA,
+    )
+
+
+def read_zip_csv(
+    spark: SparkSession,
+    path: str,
+    sep: str = ",",
+    suffix: str = ".csv",
+    encoding: str = "utf-8-sig",
+    with_origin: bool = False,
+) -> DataFrame:
+    """The CSV members of the ZIP archives under ``path`` as one table of text columns.
+
+    Columns are the union of the members' header names, in order of first appearance
+    (archives and members taken in path order). ``with_origin`` adds ``source_archive``,
+    ``source_member`` and ``record_no`` (1 for a member's first data record).
+    """
+    # Headers first, in a pass that inflates only the start of each member: one small row per
+    # member, read on the driver to fix the column list before the records are planned.
+    headers = zip_records(spark, path, sep, suffix, encoding, header_only=True).select(
+        "archive", "member", F.col("fields").alias("header"),
+    )
+    header_rows = headers.orderBy("archive", "member").collect()
+    seen: list[str] = []
+    for row in header_rows:
+        for name in row["header"]:
+            if name not in seen:
+                seen.append(name)
+    member_headers = spark.createDataFrame(header_rows, HEADER_SCHEMA)
+    records = zip_records(spark, path, sep, suffix, encoding).filter(F.col("record_no") > 0)
+    data = records.join(broadcast_if_small(member_headers), ["archive", "member"])
+    cols = [
+        F.get(F.col("fields"), F.array_position("header", F.lit(name)).cast("int") - 1).alias(name)
+        for name in seen
+    ]
+    if with_origin:
+        cols += [
+            F.col("archive").alias("source_archive"),
+            F.col("member").alias("source_member"),
+            F.col("record_no"),
+        ]
+    return data.select(*cols)

@@ -1,0 +1,72 @@
+import os
+import zipfile
+
+from evmarket.sources import archives
+
+
+def _zip(path: str, members: dict[str, bytes | str]) -> None:
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with zipfile.ZipFile(path, "w", compression=zipfile.ZIP_DEFLATED) as z:
+        for name, body in members.items():
+            z.writestr(name, body)
+
+
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_quoted_fields_line_breaks_and_blank_lines(spark, tmp_dir):
+    _zip(os.path.join(tmp_dir, "a.zip"), {
+        "fleet.csv": (
+            'Modelo,Fabricante,Quantidade\r\n'
+            '"Dolphin, Mini",BYD,10\r\n'
+            '\r\n'
+            '"Line\nbreak","Say ""hi""", 7 \r\n'
+            ',,\r\n'
+        ),
+    })
+    df = archives.read_zip_csv(spark, tmp_dir)
+    assert df.columns == ["Modelo", "Fabricante", "Quantidade"]
+    assert _rows(df) == sorted([
+        ("Dolphin, Mini", "BYD", "10"),
+        ("Line\nbreak", 'Say "hi"', " 7 "),
+        ("", "", ""),
+    ])
+
+
+def test_members_line_up_by_header_name(spark, tmp_dir):
+    _zip(os.path.join(tmp_dir, "one.zip"), {
+        "x/a.csv": "Modelo,Quantidade\nKwid,5\n",
+        "x/b.CSV": "Quantidade,Modelo,Extra\n9,Leaf,e\n",
+        "x/notes.txt": "not a table\n",
+        "x/folder/": "",
+    })
+    _zip(os.path.join(tmp_dir, "deeper", "two.zip"), {
+        # A byte-order mark, a short record and a record with an extra field.
+        "c.csv": "\ufeffModelo,Quantidade\nIX3\nID.4,3,surplus\n".encode("utf-8"),
+    })
+    df = archives.read_zip_csv(spark, tmp_dir)
+    assert df.columns == ["Modelo", "Quantidade", "Extra"]
+    assert _rows(df.fillna("<null>")) == sorted([
+        ("Kwid", "5", "<null>"),
+        ("Leaf", "9", "e"),
+        ("IX3", "<null>", "<null>"),
+        ("ID.4", "3", "<null>"),
+    ])
+
+
+def test_origin_columns_and_semicolons(spark, tmp_dir):
+    _zip(os.path.join(tmp_dir, "s.zip"), {"m.csv": "a;b\n1;2\n3;4\n"})
+    df = archives.read_zip_csv(spark, tmp_dir, sep=";", with_origin=True)
+    assert df.columns == ["a", "b", "source_archive", "source_member", "record_no"]
+    rows = sorted((r.a, r.b, r.source_member, r.record_no, r.source_archive.endswith("s.zip")) for r in df.collect())
+    assert rows == [("1", "2", "m.csv", 1, True), ("3", "4", "m.csv", 2, True)]
+
+
+def test_records_of_large_members_come_in_bounded_batches(spark, tmp_dir):
+    n = archives.BATCH_RECORDS * 2 + 17
+    body = "k,v\n" + "".join(f"{i},{i % 7}\n" for i in range(n))
+    _zip(os.path.join(tmp_dir, "big.zip"), {"big.csv": body})
+    df = archives.read_zip_csv(spark, tmp_dir)
+    agg = df.selectExpr("count(*) AS n", "count(DISTINCT k) AS keys", "sum(CAST(v AS INT)) AS total").first()
+    assert (agg.n, agg.keys, agg.total) == (n, n, sum(i % 7 for i in range(n)))
