@@ -142,3 +142,28 @@ def series_growth_summary(prepared: DataFrame, key: str = KEY) -> DataFrame:
         key, "first_year", "last_year", "periods", "first_units", "last_units",
         "cagr_pct", "last_yoy_pct", "best_month", "best_month_units",
     )
+
+
+def powertrain_split(prepared: DataFrame, key: str = KEY) -> DataFrame:
+    """(region_code, year, powertrain, units, series) summed over the series of each code.
+
+    Series keys read ``<country>-<region>-<powertrain>-<number>``; the region and the
+    lower-cased powertrain are taken from the key. The national series (region ``ALL``) and
+    keys without both parts are left out, so no unit is counted twice. Totals are summed as
+    given (null counts as 0); ``series`` counts the distinct series behind each sum.
+    """
+    parts = F.split(F.col(key), "-")
+    keyed = prepared.select(
+        F.get(parts, 1).alias("region_code"),
+        F.lower(F.get(parts, 2)).alias("powertrain"),
+        key,
+        "year",
+        F.coalesce("total", F.lit(0.0)).alias("total"),
+    )
+    return (
+        keyed.filter(
+            (F.col("region_code") != "") & (F.col("region_code") != "ALL") & (F.col("powertrain") != "")
+        )
+        .groupBy("region_code", "year", "powertrain")
+        .agg(F.sum("total").alias("units"), F.countDistinct(key).alias("series"))
+    )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from evmarket.operators import cleaning, trends
+from evmarket.functions.numbers import round2
+from evmarket.operators import cleaning, regions, trends
 from evmarket.sources import tables as src
 
 
@@ -51,3 +53,26 @@ def sales_unpivot(spark: SparkSession, root: str) -> DataFrame:
 
 def series_growth_summary(spark: SparkSession, root: str) -> DataFrame:
     return trends.series_growth_summary(prepared_sales(spark, root))
+
+
+def sales_by_powertrain(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold per state, year and powertrain, with each powertrain's share of the state-year.
+
+    The demand side of the site choice: how fast battery-electric and plug-in sales grow in
+    each state. Region codes of the series keys are mapped to canonical state names through
+    the alias list; ``share_pct`` is null when a state-year sold nothing.
+    """
+    split = trends.powertrain_split(prepared_sales(spark, root))
+    named = regions.canonicalize_states(split, src.scan_aliases(spark, root), "region_code", "state")
+    per = named.groupBy("state", "year", "powertrain").agg(
+        F.sum("units").alias("units"), F.sum("series").alias("series"),
+    )
+    state_year = F.sum("units").over(Window.partitionBy("state", "year"))
+    return per.select(
+        "state",
+        "year",
+        "powertrain",
+        F.rint("units").cast("long").alias("units"),
+        "series",
+        F.when(state_year != 0, round2(F.col("units") / state_year * 100)).alias("share_pct"),
+    )

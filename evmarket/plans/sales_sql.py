@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB) of the sales jobs, over the input tables as views."""
 
-from evmarket.plans.sql_fragments import MONTHS, PREPARED_SALES, SEASONALITY, YEARLY, coerce, year
+from evmarket.plans.sql_fragments import (
+    ALIAS_KEYS, MONTHS, PREPARED_SALES, SEASONALITY, YEARLY, canonical, coerce, round2, strip, text_key, year,
+)
 
 PREPARED_SALES_SQL = f"WITH {PREPARED_SALES} SELECT * FROM prepared_sales"
 
@@ -49,3 +51,25 @@ spans AS (
 SELECT c.series, s.first_year, s.last_year, c.periods, c.first_units, c.last_units, c.cagr_pct,
        s.last_yoy_pct, b.best_month, b.best_month_units
 FROM cagr_rate c JOIN spans s USING (series) JOIN best b USING (series)"""
+
+SALES_BY_POWERTRAIN_SQL = f"""WITH {PREPARED_SALES}, {ALIAS_KEYS},
+keyed AS (
+    SELECT split_part(series, '-', 2) AS region_code, lower(split_part(series, '-', 3)) AS powertrain,
+           series, year, coalesce(total, 0.0) AS total
+    FROM prepared_sales
+),
+by_code AS (
+    SELECT region_code, year, powertrain, sum(total) AS units, count(DISTINCT series) AS series
+    FROM keyed WHERE region_code NOT IN ('', 'ALL') AND powertrain <> ''
+    GROUP BY region_code, year, powertrain
+),
+named AS (
+    SELECT {canonical('b.region_code')} AS state, b.year, b.powertrain,
+           sum(b.units) AS units, sum(b.series) AS series
+    FROM by_code b LEFT JOIN alias_keys ak ON ak.alias_key = {text_key(strip('b.region_code'))}
+    GROUP BY 1, 2, 3
+)
+SELECT state, year, powertrain, CAST(round_even(units, 0) AS BIGINT) AS units, series,
+       CASE WHEN sum(units) OVER (PARTITION BY state, year) <> 0
+            THEN {round2('units / sum(units) OVER (PARTITION BY state, year) * 100')} END AS share_pct
+FROM named"""

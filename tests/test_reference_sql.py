@@ -60,6 +60,7 @@ CASES = [
     (stations.top_state_share, stations_sql.TOP_STATE_SHARE_SQL),
     (stations.stations_per_city, stations_sql.STATIONS_PER_CITY_SQL),
     (stations.state_sales_per_station, stations_sql.STATE_SALES_PER_STATION_SQL),
+    (sales.sales_by_powertrain, sales_sql.SALES_BY_POWERTRAIN_SQL),
     (exports.export_states_json, stations_sql.FAST_RATE_FILTER_SQL),
 ]
 

@@ -68,3 +68,19 @@ def test_growth_summary(spark):
     r = trends.series_growth_summary(prepared(spark, rows)).collect()[0]
     assert (r.first_year, r.last_year, r.periods, r.first_units, r.last_units, r.last_yoy_pct, r.best_month) == (
         2023, 2025, 3, 30, 1, round((1 - 60) / 60 * 100, 2), "fevereiro")
+
+
+def test_powertrain_split_by_region_code(spark):
+    rows = [
+        ("BR-SP-bev-1", "2024", "10", "20", None),     # total backfilled from the months: 30
+        ("BR-SP-bev-2", "2024", "5", "5", "12"),       # the given total wins over the months
+        ("BR-SP-PHEV-3", "2024", "1", "1", "2"),       # powertrain compared in lower case
+        ("BR-SP-bev-1", "2025", None, None, None),     # nothing sold: 0
+        ("BR-ALL-all-0", "2024", "99", "99", "198"),   # national series: left out
+        ("BR-RJ", "2024", "1", "1", "2"),              # no powertrain part: left out
+        ("BR-RJ-hev-4", "x", "1", "1", "2"),           # invalid year: dropped by the cleaning
+    ]
+    got = trends.powertrain_split(prepared(spark, rows))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("SP", 2024, "bev", 42.0, 2), ("SP", 2024, "phev", 2.0, 1), ("SP", 2025, "bev", 0.0, 1),
+    ]
