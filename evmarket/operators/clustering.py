@@ -80,9 +80,15 @@ def _uniform(h: np.ndarray, model: int, step: int, seed: int) -> np.ndarray:
 
 
 def _sq_dist(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances, points x centres."""
-    diff = x[:, None, :] - centres[None, :, :]
-    return np.einsum("nkd,nkd->nk", diff, diff)
+    """Squared Euclidean distances, points x centres.
+
+    Summed coordinate by coordinate, in the order of :func:`nearest_centre`, so the fit and the
+    Spark expression that labels the stations agree to the last bit on near-ties.
+    """
+    d = (x[:, 0, None] - centres[None, :, 0]) ** 2
+    for j in range(1, x.shape[1]):
+        d += (x[:, j, None] - centres[None, :, j]) ** 2
+    return d
 
 
 def _points(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,7 +127,11 @@ def _seed_step(models: dict[int, np.ndarray], step: int, seed: int):
 
 
 def _lloyd_step(models: dict[int, np.ndarray]):
-    """Per partition, per (model, cluster): weight, weighted sums, cost and farthest point."""
+    """Per partition, per (model, cluster): weight, weighted sums and cost.
+
+    The point farthest from its centre (the replacement for a cluster that empties) is
+    reported on the row of its own cluster; other clusters report -1.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict[int, list[np.ndarray]] = {}
@@ -129,23 +139,22 @@ def _lloyd_step(models: dict[int, np.ndarray]):
             if pdf.empty:
                 continue
             x, w, _ = _points(pdf)
+            wx = w[:, None] * x
             for model, centres in models.items():
                 k = len(centres)
                 d = _sq_dist(x, centres)
                 label = d.argmin(axis=1)
-                dmin = d[np.arange(len(x)), label]
+                dmin = np.take_along_axis(d, label[:, None], axis=1)[:, 0]
                 part = [
                     np.bincount(label, weights=w, minlength=k),
-                    *[np.bincount(label, weights=w * x[:, j], minlength=k) for j in range(3)],
+                    *[np.bincount(label, weights=wx[:, j], minlength=k) for j in range(3)],
                     np.bincount(label, weights=w * dmin, minlength=k),
                 ]
                 far = np.full(k, -1.0)
                 far_pt = np.zeros((k, 3))
-                order = np.lexsort((dmin, label))
-                last = np.r_[label[order][1:] != label[order][:-1], True]
-                idx = order[last]
-                far[label[idx]] = dmin[idx]
-                far_pt[label[idx]] = x[idx]
+                i = int(np.argmax(dmin))
+                far[label[i]] = dmin[i]
+                far_pt[label[i]] = x[i]
                 if model in acc:
                     old = acc[model]
                     sums = [old[i] + part[i] for i in range(5)]
