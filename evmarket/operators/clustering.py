@@ -4,8 +4,9 @@ Stations are z-scored on latitude, longitude and power, identical z-points are m
 weighted points, and many K-means models (every k of a sweep times several random starts)
 are fitted together: each Lloyd pass is one Spark job in which every partition assigns its
 points for all models with numpy and emits per-(model, cluster) partial sums, which a small
-shuffle reduces to the new centres. Seeding is k-means++ run the same batched way (one pass
-per centre). Only model parameters - at most models x k centres - travel to the driver.
+shuffle reduces to the new centres. Seeding is k-means|| run the same batched way: a few
+oversampling passes give O(k) candidates per model, which k-means++ reduces to k on the driver.
+Only model parameters and candidates - O(models x k) points - travel to the driver.
 """
 
 from __future__ import annotations
@@ -15,13 +16,15 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evmarket.functions.numbers import coerce_numeric
 
 FEATURES = ("latitude", "longitude", "power_kw")
 Z_FEATURES = ("z_latitude", "z_longitude", "z_power")
+# Lloyd iterations of the seeding's local refinement over the candidate set.
+LOCAL_ITERATIONS = 30
 
 
 def complete_features(raw: DataFrame, code: str = "BR") -> DataFrame:
@@ -126,6 +129,44 @@ def _seed_step(models: dict[int, np.ndarray], step: int, seed: int):
     return run
 
 
+def _sample_step(models: dict[int, np.ndarray], sizes: dict[int, int], step: int, seed: int):
+    """Per partition, each model's ``sizes[m]`` points with the smallest keys -log(u) / (w d^2).
+
+    Keeping the smallest keys over all partitions draws that many points without replacement
+    with probability proportional to w d^2 (exponential keys), with no global sum needed.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x, w, h = _points(pdf)
+            for model, centres in models.items():
+                weight = w * _sq_dist(x, centres).min(axis=1)
+                u = _uniform(h, model, step, seed)
+                with np.errstate(divide="ignore"):
+                    key = np.where(weight > 0, -np.log(u) / weight, np.inf)
+                keys, pts = key, x
+                if model in best:
+                    keys = np.concatenate([best[model][0], key])
+                    pts = np.vstack([best[model][1], x])
+                n = sizes[model]
+                if len(keys) > n:
+                    idx = np.argpartition(keys, n - 1)[:n]
+                    keys, pts = keys[idx], pts[idx]
+                best[model] = (keys, pts)
+        rows = [
+            (m, float(k), *p)
+            for m, (keys, pts) in best.items()
+            for k, p in zip(keys, pts)
+            if np.isfinite(k)
+        ]
+        yield pd.DataFrame(rows, columns=["model", "key", "z0", "z1", "z2"])
+
+    return run
+
+
 def _lloyd_step(models: dict[int, np.ndarray]):
     """Per partition, per (model, cluster): weight, weighted sums and cost.
 
@@ -187,20 +228,84 @@ class KMeansModel:
     history: list = field(default_factory=list)
 
 
-def _seed(points: DataFrame, specs: dict[int, tuple[int, int]], seed: int) -> dict[int, np.ndarray]:
-    centres = {m: np.zeros((0, 3)) for m in specs}
-    for step in range(max(k for k, _ in specs.values())):
-        active = {m: c for m, c in centres.items() if len(c) < specs[m][0]}
-        if not active:
+def _first_centres(points: DataFrame, models: dict[int, int], seed: int) -> dict[int, np.ndarray]:
+    """One point per model, drawn with probability proportional to its weight."""
+    empty = {m: np.zeros((0, 3)) for m in models}
+    picks = (
+        points.mapInPandas(_seed_step(empty, 0, seed), SEED_SCHEMA)
+        .groupBy("model")
+        .agg(F.min_by(F.struct("z0", "z1", "z2"), "key").alias("p"))
+        .collect()
+    )
+    return {r.model: np.array([[r.p.z0, r.p.z1, r.p.z2]]) for r in picks}
+
+
+def _oversample(points: DataFrame, centres: dict[int, np.ndarray], sizes: dict[int, int], step: int, seed: int):
+    """Each model's ``sizes[m]`` new candidates, drawn by w d^2 from the current candidates."""
+    keyed = points.mapInPandas(_sample_step(centres, sizes, step, seed), SEED_SCHEMA)
+    # A per-model top-n: Spark limits each partition's rows before the shuffle.
+    rank = F.row_number().over(Window.partitionBy("model").orderBy("key"))
+    size = F.element_at(F.create_map(*[v for m, n in sizes.items() for v in (F.lit(m), F.lit(n))]), F.col("model"))
+    return keyed.withColumn("rank", rank).filter(F.col("rank") <= size).collect()
+
+
+def _local_kmeans_pp(cand: np.ndarray, weight: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Weighted k-means++ over a small candidate set, then Lloyd on it until labels settle."""
+    chosen = [int(rng.choice(len(cand), p=weight / weight.sum()))]
+    d = ((cand - cand[chosen[0]]) ** 2).sum(axis=1)
+    for _ in range(1, k):
+        mass = weight * d
+        if mass.sum() <= 0:
             break
-        picks = (
-            points.mapInPandas(_seed_step(active, step, seed), SEED_SCHEMA)
-            .groupBy("model")
-            .agg(F.min_by(F.struct("z0", "z1", "z2"), "key").alias("p"))
-            .collect()
-        )
-        for row in picks:
-            centres[row.model] = np.vstack([centres[row.model], [row.p.z0, row.p.z1, row.p.z2]])
+        i = int(rng.choice(len(cand), p=mass / mass.sum()))
+        chosen.append(i)
+        d = np.minimum(d, ((cand - cand[i]) ** 2).sum(axis=1))
+    centres = cand[chosen]
+    for _ in range(LOCAL_ITERATIONS):
+        label = _sq_dist(cand, centres).argmin(axis=1)
+        moved = centres.copy()
+        for c in range(len(centres)):
+            members = label == c
+            if weight[members].sum() > 0:
+                moved[c] = (weight[members, None] * cand[members]).sum(axis=0) / weight[members].sum()
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
+    if len(centres) < k:
+        # Fewer distinct candidates than k: repeat one; the distributed Lloyd moves an empty
+        # cluster to the farthest point.
+        centres = np.vstack([centres, np.repeat(centres[:1], k - len(centres), axis=0)])
+    return centres
+
+
+def _seed(
+    points: DataFrame, specs: dict[int, tuple[int, int]], seed: int, rounds: int = 2, oversampling: float = 2.0,
+) -> dict[int, np.ndarray]:
+    """Initial centres by k-means||: a few oversampling passes, then k-means++ on the candidates.
+
+    Every model gets one weighted draw, then ``rounds`` passes each add ``oversampling * k``
+    candidates drawn by w d^2; a last pass weighs each candidate by the points nearest to it,
+    and weighted k-means++ with a local Lloyd picks the k centres on the driver. The candidate
+    set is O(rounds * k) points per model whatever the data size; the number of passes is
+    ``rounds + 2`` instead of k.
+    """
+    cands = _first_centres(points, {m: k for m, (k, _) in specs.items()}, seed)
+    sizes = {m: max(1, int(round(oversampling * k))) for m, (k, _) in specs.items() if k > 1}
+    for step in range(1, rounds + 1):
+        if not sizes:
+            break
+        for r in _oversample(points, {m: cands[m] for m in sizes}, sizes, step, seed):
+            cands[r.model] = np.vstack([cands[r.model], [r.z0, r.z1, r.z2]])
+    weights = _step(points, cands)
+    centres = {}
+    for m, (k, start) in specs.items():
+        cand = cands[m]
+        weight = np.zeros(len(cand))
+        for r in weights.get(m, []):
+            weight[r.cluster] = r.w
+        keep = weight > 0
+        rng = np.random.default_rng([seed, m])
+        centres[m] = _local_kmeans_pp(cand[keep], weight[keep], k, rng)
     return centres
 
 

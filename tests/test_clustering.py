@@ -67,3 +67,34 @@ def test_centres_and_map_layer(spark):
     for r in layer:
         lon, lat = r.geometry[len("POINT ("):-1].split()
         assert float(lon) == pytest.approx(r.longitude) and float(lat) == pytest.approx(r.latitude)
+
+
+def test_oversampling_draws_only_points_away_from_the_centres():
+    import numpy as np
+    import pandas as pd
+
+    # Six points on the only centre (w d^2 = 0) and three away from it.
+    x = np.array([[0.0, 0.0, 0.0]] * 6 + [[1.0, 0.0, 0.0], [0.0, 2.0, 0.0], [0.0, 0.0, 3.0]])
+    pdf = pd.DataFrame({"z_latitude": x[:, 0], "z_longitude": x[:, 1], "z_power": x[:, 2], "w": 1.0, "h": range(9)})
+    step = km._sample_step({0: np.zeros((1, 3)), 1: np.zeros((1, 3))}, {0: 5, 1: 2}, 1, 42)
+    out = pd.concat(list(step(iter([pdf.iloc[:4], pdf.iloc[4:]]))))
+    drawn = {m: sorted(map(tuple, g[["z0", "z1", "z2"]].to_numpy())) for m, g in out.groupby("model")}
+    assert drawn[0] == sorted([(1.0, 0.0, 0.0), (0.0, 2.0, 0.0), (0.0, 0.0, 3.0)])
+    assert len(drawn[1]) == 2 and set(drawn[1]) <= set(drawn[0])
+
+
+def test_local_seeding_picks_k_weighted_centres():
+    import numpy as np
+
+    cand = np.array([[0.0, 0, 0], [0.1, 0, 0], [10.0, 0, 0], [10.1, 0, 0], [5.0, 5, 5]])
+    weight = np.array([10.0, 10.0, 10.0, 10.0, 0.5])
+    centres = km._local_kmeans_pp(cand, weight, 2, np.random.default_rng(1))
+    # A settled partition: every centre is the weighted mean of the candidates nearest to it.
+    label = ((cand[:, None, :] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
+    for c in range(2):
+        members = label == c
+        mean = (weight[members, None] * cand[members]).sum(axis=0) / weight[members].sum()
+        assert np.allclose(centres[c], mean)
+    assert sorted(np.round(centres[:, 0], 6)) == [0.170732, 10.05]
+    # Fewer distinct candidates than k: the set is padded to k centres.
+    assert km._local_kmeans_pp(cand[:1], weight[:1], 3, np.random.default_rng(1)).shape == (3, 3)
