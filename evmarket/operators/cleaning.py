@@ -123,7 +123,11 @@ def prepare_stations(
     aliases: DataFrame,
     tokens: Sequence[str] = MISSING_TOKENS,
 ) -> DataFrame:
-    """Stations as (id, city, country_code, state, power_kw, is_fast_dc); one row per input row."""
+    """Stations as (id, city, country_code, state, power_kw, is_fast_dc); one row per input row.
+
+    A batch table has its states worked out once per distinct region text; a stream keys each
+    micro-batch's rows directly, as a lookup over a stream cannot be computed up front.
+    """
     from evmarket.operators.regions import canonicalize_states
 
     df = csv_scan_columns(raw, STATION_COLUMNS, tokens)
@@ -135,5 +139,7 @@ def prepare_stations(
         coerce_numeric("power_kw", default=0.0, tokens=()).alias("power_kw"),
         parse_flag("is_fast_dc").alias("is_fast_dc"),
     )
-    df = canonicalize_states(df, aliases, "state_province", "state", tokens=())
+    df = canonicalize_states(
+        df, aliases, "state_province", "state", tokens=(), per_distinct_text=not raw.isStreaming,
+    )
     return df.select("id", "city", "country_code", "state", "power_kw", "is_fast_dc")

@@ -46,29 +46,61 @@ def alias_keys(aliases: DataFrame, alias: str = "alias", state: str = "state") -
     )
 
 
+def _canonical(text: Column, key: Column, alias_state: Column) -> Column:
+    return (
+        F.when(text.isNull(), F.lit(UNKNOWN_STATE))
+        .when(key.isin(*UNKNOWN_KEYS), F.lit(UNKNOWN_STATE))
+        .when(alias_state.isNotNull(), alias_state)
+        .otherwise(title_case(text))
+    )
+
+
+def state_lookup(texts: DataFrame, aliases: DataFrame, text: str = "__state_text") -> DataFrame:
+    """(text, __state): the canonical state of each distinct non-null region text of ``texts``.
+
+    Region texts repeat heavily, so the matching key (which needs Python) is computed once per
+    distinct text; the small result is checkpointed so that sizing it for a broadcast and
+    joining it do not read the input again.
+    """
+    distinct = texts.select(text).filter(F.col(text).isNotNull()).distinct()
+    keyed = distinct.withColumn("__state_key", text_key(text))
+    lookup = broadcast_if_small(alias_keys(aliases))
+    joined = keyed.join(lookup, keyed["__state_key"] == lookup["alias_key"], "left")
+    return materialize(
+        joined.select(text, _canonical(F.col(text), F.col("__state_key"), F.col("alias_state")).alias("__state"))
+    )
+
+
 def canonicalize_states(
     df: DataFrame,
     aliases: DataFrame,
     raw: str = "state_province",
     out: str = "state",
     tokens: Sequence[str] = MISSING_TOKENS,
+    per_distinct_text: bool = False,
 ) -> DataFrame:
     """Add ``out``, the canonical state of free-text column ``raw``.
 
     Missing text and sentinel keys give 'Nao informado'; a key matching an alias gives the
     alias's state; anything else is the title case of the stripped text, so unknown variants
     keep their accents. The alias list is joined by broadcast once its size is checked.
+
+    ``per_distinct_text`` suits row-level tables: the state is worked out once per distinct
+    text (see :func:`state_lookup`) and joined back to the rows in the JVM, by broadcast when
+    the lookup is small and by a shuffle join (which adaptive execution splits on hot texts)
+    otherwise. Without it the key is computed on every row, which suits small inputs.
     """
     stripped = strip_ws(null_if_missing(F.col(raw), tokens))
-    keyed = df.withColumn("__state_text", stripped).withColumn("__state_key", text_key("__state_text"))
+    keyed = df.withColumn("__state_text", stripped)
+    if per_distinct_text:
+        mapping = broadcast_if_small(state_lookup(keyed, aliases))
+        joined = keyed.join(mapping, "__state_text", "left")
+        state = F.when(F.col("__state_text").isNull(), F.lit(UNKNOWN_STATE)).otherwise(F.col("__state"))
+        return joined.withColumn(out, state).drop("__state_text", "__state")
+    keyed = keyed.withColumn("__state_key", text_key("__state_text"))
     lookup = broadcast_if_small(alias_keys(aliases))
     joined = keyed.join(lookup, keyed["__state_key"] == lookup["alias_key"], "left")
-    state = (
-        F.when(F.col("__state_text").isNull(), F.lit(UNKNOWN_STATE))
-        .when(F.col("__state_key").isin(*UNKNOWN_KEYS), F.lit(UNKNOWN_STATE))
-        .when(F.col("alias_state").isNotNull(), F.col("alias_state"))
-        .otherwise(title_case("__state_text"))
-    )
+    state = _canonical(F.col("__state_text"), F.col("__state_key"), F.col("alias_state"))
     return joined.withColumn(out, state).drop("__state_text", "__state_key", "alias_key", "alias_state")
 
 

@@ -9,11 +9,18 @@ def prepared(spark, rows):
     return cleaning.prepare_stations(stations_df(spark, rows), aliases_df(spark))
 
 
-def test_canonical_states(spark):
-    raw = ["SP", "sao paulo", "S.P.", "SÃO PAULO", "--", "N/A", None, "", "novo estado", "d'oeste", "toodejaneiro",
-           "Metropolitan Region of Porto Alegre", "MA", "  Parana \t", "São Paulo\t", "NaN", "not informed"]
+RAW_STATES = ["SP", "sao paulo", "S.P.", "SÃO PAULO", "--", "N/A", None, "", "novo estado", "d'oeste", "toodejaneiro",
+              "Metropolitan Region of Porto Alegre", "MA", "  Parana \t", "São Paulo\t", "NaN", "not informed"]
+
+
+@pytest.mark.parametrize("per_distinct_text", [False, True])
+def test_canonical_states(spark, per_distinct_text):
+    raw = RAW_STATES
     df = spark.createDataFrame([(r,) for r in raw], "s string")
-    got = dict(regions.canonicalize_states(df, aliases_df(spark), "s", "state").select("s", "state").collect())
+    got = dict(
+        regions.canonicalize_states(df, aliases_df(spark), "s", "state", per_distinct_text=per_distinct_text)
+        .select("s", "state").collect()
+    )
     assert got["SP"] == got["sao paulo"] == got["S.P."] == got["SÃO PAULO"] == got["São Paulo\t"] == "Sao Paulo"
     assert got["--"] == got["N/A"] == got[None] == got[""] == got["NaN"] == got["not informed"] == "Nao informado"
     assert got["novo estado"] == "Novo Estado"
@@ -98,3 +105,14 @@ def test_top_state_share(spark):
 def test_ranking_uses_no_row_at_a_time_udf(spark):
     plan = regions.state_attractiveness(regions.state_metrics(prepared(spark, EXAMPLE_STATIONS)))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan
+
+
+def test_lookup_keeps_every_row_and_matches_per_row_states(spark):
+    # Each spelling repeated, as hot states are in the station table.
+    rows = [(i, r) for i, r in enumerate(RAW_STATES * 5)]
+    df = spark.createDataFrame(rows, "n int, s string").repartition(3)
+    by_row = regions.canonicalize_states(df, aliases_df(spark), "s", "state")
+    by_text = regions.canonicalize_states(df, aliases_df(spark), "s", "state", per_distinct_text=True)
+    assert by_text.columns == by_row.columns
+    assert sorted(by_text.collect()) == sorted(by_row.collect())
+    assert by_text.count() == len(rows)
