@@ -66,7 +66,8 @@ def export_states_json(
     """Write the threshold-filtered state ranking as JSON in position order; read it back."""
     out_dir = out_dir or new_run_dir(spark, "export_states_json")
     ranked = regions.fast_rate_filter(regions.top_states(state_metrics(spark, root)), threshold)
-    write_json(ranked.select("position", *STATE_FIELDS), out_dir, as_array=as_array, order_by="position")
+    # At most twenty rows, kept in one file so the read-back order is the ranking order.
+    write_json(ranked.select("position", *STATE_FIELDS), out_dir, as_array=as_array, order_by="position", single_file=True)
     if as_array:
         text = spark.read.text(out_dir)
         rows = text.select(F.inline(F.from_json("value", T.ArrayType(STATE_SCHEMA))))

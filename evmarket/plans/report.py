@@ -283,7 +283,7 @@ def market_report(
     inputs = Inputs(spark, root)
     report = analysis_report(inputs, series, generated_at)
     report_path = path_join(out_dir, "report")
-    write_json(report, report_path)
+    write_json(report, report_path, single_file=True)
     written = [("report", spark.read.json(report_path).count())]
     snaps = snapshot_tables(
         spark,

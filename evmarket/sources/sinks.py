@@ -86,15 +86,26 @@ def write_csv_unless_empty(df: DataFrame, path: str, **options) -> bool:
     return True
 
 
-def write_json(df: DataFrame, path: str, as_array: bool = False, mode: str = "overwrite", order_by: str | None = None) -> None:
+def write_json(
+    df: DataFrame,
+    path: str,
+    as_array: bool = False,
+    mode: str = "overwrite",
+    order_by: str | None = None,
+    single_file: bool = False,
+) -> None:
     """Write ``df`` as UTF-8 JSON with nulls kept: one object per line, or one array.
 
-    The array form gathers all rows into one line, so it is for bounded outputs only; with
-    ``order_by`` the array follows that column and the column itself is left out.
+    Lines are written by every task in parallel, in ``order_by`` order across the part files
+    when given (the column itself is left out); ``single_file`` gathers them into one file,
+    for bounded outputs only. The array form gathers all rows into one line, so it too is for
+    bounded outputs only.
     """
     if not as_array:
         out = df.orderBy(order_by).drop(order_by) if order_by else df
-        out.coalesce(1).write.mode(mode).option("ignoreNullFields", False).json(path)
+        if single_file:
+            out = out.coalesce(1)
+        out.write.mode(mode).option("ignoreNullFields", False).json(path)
         return
     fields = [c for c in df.columns if c != order_by]
     keyed = F.struct(F.col(order_by).alias("k"), F.struct(*fields).alias("v")) if order_by else F.struct(
