@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evmarket.functions.missing import MISSING_TOKENS, null_if_missing, strip_ws
@@ -249,3 +249,27 @@ def stations_per_city(metrics: DataFrame) -> DataFrame:
         "state", "stations", "cities",
         F.try_divide(F.col("stations").cast("double"), F.col("cities").cast("double")).alias("stations_per_city"),
     )
+
+
+def top_cities(stations: DataFrame, code: str = "BR", n: int = 3) -> DataFrame:
+    """Per state of the country's known stations: the ``n`` cities holding most stations.
+
+    Shows how concentrated each state's network is, and so where inside a state stations are
+    missing. Stations are counted as in :func:`state_metrics` (non-null ids); ties go to the
+    city first in name order. Rows are counted per (state, city) before the shuffle, so a hot
+    city costs one row per partition; the window then sees one row per city.
+    """
+    rows = known_or_all_filter(country_filter(stations, code))
+    per_city = rows.groupBy("state", "city").agg(F.count("id").alias("stations"))
+    by_state = Window.partitionBy("state")
+    ranked = per_city.select(
+        "state",
+        F.row_number().over(by_state.orderBy(F.col("stations").desc(), F.col("city").asc())).cast("int").alias("city_rank"),
+        "city",
+        "stations",
+        F.sum("stations").over(by_state).alias("state_stations"),
+    )
+    return ranked.filter(F.col("city_rank") <= n).withColumn(
+        "share_pct",
+        F.when(F.col("state_stations") > 0, round2(F.col("stations") / F.col("state_stations") * 100)),
+    )

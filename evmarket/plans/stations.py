@@ -74,6 +74,11 @@ def stations_per_city(spark: SparkSession, root: str, code: str = "BR") -> DataF
     return regions.stations_per_city(state_metrics(spark, root, code))
 
 
+def top_cities_by_state(spark: SparkSession, root: str, code: str = "BR", n: int = 3) -> DataFrame:
+    """The cities holding most stations in each state, with their share of the state's stations."""
+    return regions.top_cities(prepared_stations(spark, root), code, n)
+
+
 def approx_state_cities(spark: SparkSession, root: str, code: str = "BR", rsd: float = 0.01) -> DataFrame:
     """Per state: exact stations and an estimated count of distinct cities."""
     from pyspark.sql import functions as F

@@ -89,3 +89,14 @@ SELECT coalesce(n.state, m.state) AS state, coalesce(n.units_sold, 0.0) AS units
        coalesce(m.stations, 0) AS stations,
        CASE WHEN m.stations > 0 THEN n.units_sold / CAST(m.stations AS DOUBLE) END AS sales_per_station
 FROM named n FULL JOIN state_metrics m ON n.state = m.state"""
+
+TOP_CITIES_BY_STATE_SQL = f"""WITH {STATE_METRICS},
+per_city AS (SELECT state, city, count(id) AS stations FROM known GROUP BY state, city),
+ranked AS (
+    SELECT state, CAST(row_number() OVER (PARTITION BY state ORDER BY stations DESC, city ASC) AS INTEGER) AS city_rank,
+           city, stations, sum(stations) OVER (PARTITION BY state) AS state_stations
+    FROM per_city
+)
+SELECT state, city_rank, city, stations, CAST(state_stations AS BIGINT) AS state_stations,
+       CASE WHEN state_stations > 0 THEN {round2('stations / CAST(state_stations AS DOUBLE) * 100')} END AS share_pct
+FROM ranked WHERE city_rank <= 3"""

@@ -61,6 +61,7 @@ CASES = [
     (stations.stations_per_city, stations_sql.STATIONS_PER_CITY_SQL),
     (stations.state_sales_per_station, stations_sql.STATE_SALES_PER_STATION_SQL),
     (sales.sales_by_powertrain, sales_sql.SALES_BY_POWERTRAIN_SQL),
+    (stations.top_cities_by_state, stations_sql.TOP_CITIES_BY_STATE_SQL),
     (exports.export_states_json, stations_sql.FAST_RATE_FILTER_SQL),
 ]
 

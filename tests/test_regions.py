@@ -116,3 +116,25 @@ def test_lookup_keeps_every_row_and_matches_per_row_states(spark):
     assert by_text.columns == by_row.columns
     assert sorted(by_text.collect()) == sorted(by_row.collect())
     assert by_text.count() == len(rows)
+
+
+def test_top_cities_by_state(spark):
+    rows = [
+        station("1", "Campinas", "BR", "SP", "50", "true"),
+        station("2", "Campinas", "BR", "SP", "50", "true"),
+        station("3", "Santos", "BR", "Sao Paulo", "50", "true"),
+        station("4", "Sao Paulo", "BR", "SP", "50", "true"),
+        station("5", "Sao Paulo", "BR", "SP", "50", "true"),
+        station(None, "Sao Paulo", "BR", "SP", "50", "true"),    # null id: not a station
+        station("6", "Osasco", "BR", "SP", "50", "true"),         # fourth city: cut
+        station("7", "Rio", "BR", "RJ", "50", "true"),
+        station("8", "Nowhere", "BR", "N/A", "50", "true"),       # unknown state: left out
+        station("9", "Boston", "US", "MA", "50", "true"),         # other country
+    ]
+    got = regions.top_cities(prepared(spark, rows), "BR", 3).orderBy("state", "city_rank").collect()
+    assert [tuple(r) for r in got] == [
+        ("Rio de Janeiro", 1, "Rio", 1, 1, 100.0),
+        ("Sao Paulo", 1, "Campinas", 2, 6, 33.33),
+        ("Sao Paulo", 2, "Sao Paulo", 2, 6, 33.33),
+        ("Sao Paulo", 3, "Osasco", 1, 6, 16.67),
+    ]
