@@ -56,7 +56,7 @@ def station_upsert(spark: SparkSession, root: str, table_dir: str | None = None)
 
 def current_state_ranking(spark: SparkSession, root: str, code: str = "BR") -> DataFrame:
     """The state ranking over current stations only, one version per station id."""
-    current = versions.latest_versions(src.scan_stations(spark, root))
+    current = versions.latest_versions(src.scan_stations(spark, root), keep=src.STATION_COLUMNS)
     prepared = cleaning.prepare_stations(current, src.scan_aliases(spark, root))
     return regions.state_attractiveness(regions.state_metrics(prepared, code))
 

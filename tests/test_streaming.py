@@ -37,6 +37,24 @@ def test_latest_versions(spark):
     assert got == {"1": "A2", "2": "B", "3": "C"}
 
 
+def test_kept_columns_come_from_the_same_version(spark):
+    t = "2024-01-09 00:00:00"
+    # Equally recent versions of one id that differ only outside the kept columns, and others
+    # that differ inside them: the tie-break must pick the same version either way.
+    rows = versions_rows() + [
+        station("4", "D", "BR", "SP", "10", "1", ts=t, name="first"),
+        station("4", "D", "BR", "SP", "10", "1", ts=t, name="second"),
+        station("5", "E1", "BR", "SP", "10", "1", ts=t, name="x"),
+        station("5", "E2", "BR", "RJ", "50", "0", ts=t, name="y"),
+    ]
+    df = spark.createDataFrame(rows, STATION_SCHEMA).repartition(3)
+    keep = ["id", "city", "state_province", "power_kw", "updated_at"]
+    full = versions.latest_versions(df).select(*keep)
+    kept = versions.latest_versions(df, keep=keep)
+    assert kept.columns == keep
+    assert sorted(kept.collect()) == sorted(full.collect())
+
+
 def test_upsert_independent_of_batch_split_and_order(spark, tmp_dir):
     rows = versions_rows()
     expected = sorted(tuple(r) for r in versions.latest_versions(spark.createDataFrame(rows, STATION_SCHEMA)).collect())
