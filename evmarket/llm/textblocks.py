@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES, BLOCK_ROWS = 1 << 20, 2000
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _U = np.uint64
@@ -35,7 +35,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[tuple[pa.
         first = 0
         while first < len(texts):
             last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
-            last = min(max(last, first + 1), len(texts))
+            last = min(max(last, first + 1), first + BLOCK_ROWS, len(texts))
             yield (batch.slice(first, last - first), data[offsets[first]:offsets[last]],
                    offsets[first:last + 1] - offsets[first])
             first = last
