@@ -28,6 +28,8 @@ from evmarket.llm.textblocks import SpanHasher, blocks, mix
 SAMPLES = 2
 TEMPERATURE = 2.0  # above 1 the samples differ more
 SEED = 5
+# Text per lattice; its arrays take some two hundred times as much memory.
+BLOCK_BYTES = 1 << 17
 BLANK = "▁"
 
 _U = np.uint64
@@ -288,6 +290,8 @@ class Sampler:
             if turn == k:
                 break
             samples.append(self._branch(samples, value, source, token, turn))
+            for j, s in enumerate(samples[:-1]):  # an opened set is replaced by those of its sample
+                s.best[token[np.isfinite(value) & (source == j)]] = -np.inf
         result = []
         for s in samples:
             count = np.bincount(s.text, minlength=len(filled))
@@ -366,7 +370,7 @@ def sample_pieces(docs: DataFrame, model: str, id: str = "doc_id", text: str = "
 
     def segment(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = Sampler(Vocabulary(**shared.value), temperature)
-        for rows, data, offsets in blocks(batches, 2):
+        for rows, data, offsets in blocks(batches, 2, BLOCK_BYTES):
             keys = rows.column(1).to_numpy(zero_copy_only=False).view(_U)
             *drawn, (_, _, _, bound) = sampler.sample(data, offsets, keys, samples)
             empty = np.flatnonzero(np.diff(offsets) == 0)

@@ -21,7 +21,8 @@ _BASE = _U(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = _U(pow(int(_BASE), -1, 1 << 64))
 
 
-def blocks(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def blocks(batches: Iterable[pa.RecordBatch], column: int, size: int = BLOCK_BYTES) -> Iterator[
+        tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Yield (rows, bytes, offsets): text i of the rows is bytes[offsets[i]:offsets[i + 1]].
 
     A null text is an empty one.
@@ -34,7 +35,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[tuple[pa.
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
         first = 0
         while first < len(texts):
-            last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
+            last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
             last = min(max(last, first + 1), first + BLOCK_ROWS, len(texts))
             yield (batch.slice(first, last - first), data[offsets[first]:offsets[last]],
                    offsets[first:last + 1] - offsets[first])
