@@ -118,6 +118,18 @@ def city_or_default(c, tokens: Sequence[str] = MISSING_TOKENS):
     return F.coalesce(strip_ws(null_if_missing(c, tokens)), F.lit(UNKNOWN_CITY))
 
 
+def station_features(raw: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """Stations as (id, city, country_code, state_province, power_kw, is_fast_dc), the region as typed."""
+    return csv_scan_columns(raw, STATION_COLUMNS, tokens).select(
+        "id",
+        city_or_default("city", ()).alias("city"),
+        F.upper("country_code").alias("country_code"),
+        "state_province",
+        coerce_numeric("power_kw", default=0.0, tokens=()).alias("power_kw"),
+        parse_flag("is_fast_dc").alias("is_fast_dc"),
+    )
+
+
 def prepare_stations(
     raw: DataFrame,
     aliases: DataFrame,
@@ -130,16 +142,7 @@ def prepare_stations(
     """
     from evmarket.operators.regions import canonicalize_states
 
-    df = csv_scan_columns(raw, STATION_COLUMNS, tokens)
-    df = df.select(
-        "id",
-        city_or_default("city", ()).alias("city"),
-        F.upper("country_code").alias("country_code"),
-        "state_province",
-        coerce_numeric("power_kw", default=0.0, tokens=()).alias("power_kw"),
-        parse_flag("is_fast_dc").alias("is_fast_dc"),
-    )
     df = canonicalize_states(
-        df, aliases, "state_province", "state", tokens=(), per_distinct_text=not raw.isStreaming,
+        station_features(raw, tokens), aliases, "state_province", "state", tokens=(), per_distinct_text=not raw.isStreaming,
     )
     return df.select("id", "city", "country_code", "state", "power_kw", "is_fast_dc")

@@ -12,7 +12,7 @@ Only model parameters and candidates - O(models x k) points - travel to the driv
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -215,6 +215,12 @@ def _lloyd_step(models: dict[int, np.ndarray]):
 # ----------------------------------------------------------------------------- batched fitting
 
 
+# Largest move of a settled centre, in standard deviations: beyond rounding, and far below any distance that matters.
+SETTLED = 1e-7
+# Every model settles in a finite number of passes; more than this many points to a fault.
+MAX_PASSES = 10_000
+
+
 @dataclass
 class KMeansModel:
     """One fitted model: its k, start, centres (z-space) and total squared distance."""
@@ -225,7 +231,6 @@ class KMeansModel:
     cost: float = float("inf")
     converged: bool = False
     iterations: int = 0
-    history: list = field(default_factory=list)
 
 
 def _first_centres(points: DataFrame, models: dict[int, int], seed: int) -> dict[int, np.ndarray]:
@@ -335,14 +340,15 @@ def fit_many(
     ks: Sequence[int],
     starts: int = 10,
     seed: int = 42,
-    max_iter: int = 300,
-    tol: float = 1e-12,
+    max_iter: int = MAX_PASSES,
+    tol: float = SETTLED,
 ) -> list[KMeansModel]:
     """Fit every (k, start) model on weighted z-points until its centres stop moving.
 
     A model is done when no centre moves by more than ``tol`` (so its labels are a stable
     partition: each point is nearest to the mean of its own cluster). A cluster that loses
-    all points is moved to the point farthest from its centre.
+    all points is moved to the point farthest from its centre. Fails when a model has not settled
+    after ``max_iter`` passes, rather than return an unstable partition.
     """
     specs = {i: (k, s) for i, (k, s) in enumerate((k, s) for k in ks for s in range(starts))}
     seeded = _seed(points, specs, seed)
@@ -368,6 +374,9 @@ def fit_many(
             mod.converged = not empty and shift <= tol
             mod.centres = new
             mod.iterations = it + 1
+    unsettled = [m for m in models.values() if not m.converged]
+    if unsettled:
+        raise RuntimeError(f"{len(unsettled)} of {len(models)} K-means models still move after {max_iter} passes")
     return list(models.values())
 
 
@@ -406,7 +415,7 @@ def fit_sites(
     sweep: Sequence[int] = tuple(range(1, 15)),
     starts: int = 10,
     seed: int = 42,
-    max_iter: int = 300,
+    max_iter: int = MAX_PASSES,
 ) -> tuple[np.ndarray, dict[int, float]]:
     """Fit the sweep and the final k; return the final centres (ordered) and inertia per k.
 

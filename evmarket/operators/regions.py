@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from evmarket.functions.missing import MISSING_TOKENS, null_if_missing, strip_ws
 from evmarket.functions.numbers import round2
 from evmarket.functions.text import text_key, title_case
+from evmarket.operators.cleaning import UNKNOWN_CITY
 from evmarket.operators.ranking import top_n, with_global_rank
 from evmarket.session import broadcast_if_small, materialize
 
@@ -134,9 +135,40 @@ def _measures(rows: DataFrame) -> DataFrame:
     )
 
 
-def state_metrics_of_rows(rows: DataFrame) -> DataFrame:
-    """Per state of ``rows``: stations (non-null ids), distinct cities, mean power, percent fast."""
-    return _measures(rows)
+def _known_or_all(measured: DataFrame) -> DataFrame:
+    """Drop the unknown state's row, unless it is the only one."""
+    flag = measured.agg(F.max((F.col("state") != F.lit(UNKNOWN_STATE)).cast("int")).alias("__any_known"))
+    return (
+        measured.crossJoin(F.broadcast(flag))
+        .filter((F.col("state") != F.lit(UNKNOWN_STATE)) | (F.col("__any_known") == 0))
+        .drop("__any_known")
+    )
+
+
+def region_sums(features: DataFrame, code: str = "BR") -> DataFrame:
+    """Sums of the country's stations per region text and city; works on a stream as well."""
+    return country_filter(features, code).groupBy("state_province", "city").agg(
+        F.count("id").alias("stations"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("power_kw").alias("power_sum"),
+        F.sum(F.col("is_fast_dc").cast("long")).alias("fast_rows"),
+    )
+
+
+def metrics_from_sums(sums: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Per-state metrics from :func:`region_sums`; only the region texts of these few rows are named."""
+    named = canonicalize_states(sums, aliases, "state_province", "state", tokens=())
+    return _known_or_all(materialize(named.groupBy("state").agg(
+        F.sum("stations").alias("stations"),
+        F.countDistinct("city").alias("cities"),
+        (F.sum("power_sum") / F.sum("rows")).alias("avg_power_kw"),
+        (F.sum("fast_rows") / F.sum("rows") * 100).alias("fast_dc_rate"),
+    )))
+
+
+def measure_states(features: DataFrame, aliases: DataFrame, code: str = "BR") -> DataFrame:
+    """:func:`state_metrics` of stations whose regions are not yet named, in one scan without Python."""
+    return metrics_from_sums(region_sums(features, code), aliases)
 
 
 def state_metrics(stations: DataFrame, code: str = "BR") -> DataFrame:
@@ -148,13 +180,7 @@ def state_metrics(stations: DataFrame, code: str = "BR") -> DataFrame:
     per-state result is checkpointed so the scoring steps that read it twice do not scan the
     station table again.
     """
-    measured = materialize(_measures(country_filter(stations, code)))
-    flag = measured.agg(F.max((F.col("state") != F.lit(UNKNOWN_STATE)).cast("int")).alias("__any_known"))
-    return (
-        measured.crossJoin(F.broadcast(flag))
-        .filter((F.col("state") != F.lit(UNKNOWN_STATE)) | (F.col("__any_known") == 0))
-        .drop("__any_known")
-    )
+    return _known_or_all(materialize(_measures(country_filter(stations, code))))
 
 
 def max_normalize(metrics: DataFrame) -> DataFrame:
@@ -257,19 +283,22 @@ def top_cities(stations: DataFrame, code: str = "BR", n: int = 3) -> DataFrame:
     Shows how concentrated each state's network is, and so where inside a state stations are
     missing. Stations are counted as in :func:`state_metrics` (non-null ids); ties go to the
     city first in name order. Rows are counted per (state, city) before the shuffle, so a hot
-    city costs one row per partition; the window then sees one row per city.
+    city costs one row per partition; the window then sees one row per city. Stations without a
+    city count for their state but are not ranked.
     """
     rows = known_or_all_filter(country_filter(stations, code))
     per_city = rows.groupBy("state", "city").agg(F.count("id").alias("stations"))
     by_state = Window.partitionBy("state")
+    unnamed = F.trim("city").isin("", UNKNOWN_CITY)
     ranked = per_city.select(
         "state",
-        F.row_number().over(by_state.orderBy(F.col("stations").desc(), F.col("city").asc())).cast("int").alias("city_rank"),
+        F.row_number().over(
+            by_state.orderBy(unnamed.asc(), F.col("stations").desc(), F.col("city").asc())).cast("int").alias("city_rank"),
         "city",
         "stations",
         F.sum("stations").over(by_state).alias("state_stations"),
     )
-    return ranked.filter(F.col("city_rank") <= n).withColumn(
+    return ranked.filter((F.col("city_rank") <= n) & ~unnamed).withColumn(
         "share_pct",
         F.when(F.col("state_stations") > 0, round2(F.col("stations") / F.col("state_stations") * 100)),
     )

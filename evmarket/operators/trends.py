@@ -144,21 +144,22 @@ def series_growth_summary(prepared: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
+def one_total_per_year(prepared: DataFrame, key: str = KEY) -> DataFrame:
+    """(series, year, total): repeated and revised rows of a year count once, with the largest total."""
+    return prepared.groupBy(key, "year").agg(F.max(F.coalesce("total", F.lit(0.0))).alias("total"))
+
+
 def powertrain_split(prepared: DataFrame, key: str = KEY) -> DataFrame:
     """(region_code, year, powertrain, units, series) summed over the series of each code.
 
     Series keys read ``<country>-<region>-<powertrain>-<number>``; the region and the
     lower-cased powertrain are taken from the key. The national series (region ``ALL``) and
-    keys without both parts are left out, so no unit is counted twice. Totals are summed as
-    given (null counts as 0); ``series`` counts the distinct series behind each sum.
+    keys without both parts are left out, and a year given more than once in a series counts with its
+    largest total, so no unit is counted twice. ``series`` counts the distinct series behind each sum.
     """
     parts = F.split(F.col(key), "-")
-    keyed = prepared.select(
-        F.get(parts, 1).alias("region_code"),
-        F.lower(F.get(parts, 2)).alias("powertrain"),
-        key,
-        "year",
-        F.coalesce("total", F.lit(0.0)).alias("total"),
+    keyed = one_total_per_year(prepared, key).select(
+        F.get(parts, 1).alias("region_code"), F.lower(F.get(parts, 2)).alias("powertrain"), key, "year", "total",
     )
     return (
         keyed.filter(

@@ -60,10 +60,10 @@ def preview_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 def vehicles_per_station(spark: SparkSession, root: str, code: str = "BR") -> DataFrame:
     """Vehicles in circulation per station row of the country."""
-    from evmarket.plans.stations import prepared_stations
+    from evmarket.plans.stations import station_count
 
     totals = market.fleet_totals(prepared_fleet(spark, root)).select("total_units")
-    count = regions.station_count(prepared_stations(spark, root), code)
+    count = station_count(spark, root, code)
     return totals.crossJoin(count).select(
         "total_units",
         "br_station_count",

@@ -9,6 +9,7 @@ from evmarket.functions.missing import MISSING_TOKENS, strip_ws
 from evmarket.functions.numbers import coerce_numeric, parse_flag, parse_percent, round0, round2, truncate_long
 from evmarket.functions.text import text_key, title_case
 from evmarket.operators import cleaning, profiling, regions
+from evmarket.session import new_run_dir
 from evmarket.sources import tables as src
 
 
@@ -115,7 +116,6 @@ def input_validation(spark: SparkSession, root: str, out_dir: str | None = None)
     counts = profiling.input_validation(
         src.scan_fleet(spark, root), src.scan_sales(spark, root), src.scan_stations(spark, root)
     )
-    if out_dir is None:
-        return counts
+    out_dir = out_dir or new_run_dir(spark, "input_validation")
     counts.coalesce(1).write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)

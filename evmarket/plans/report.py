@@ -48,7 +48,7 @@ class Inputs:
     def metrics(self) -> DataFrame:
         """Per-state station metrics, computed once per run and shared by every report part."""
         if self._metrics is None:
-            self._metrics = regions.state_metrics(self.stations)
+            self._metrics = regions.measure_states(cleaning.station_features(self.raw[src.STATIONS]), self.raw[src.ALIASES])
         return self._metrics
 
 
@@ -57,13 +57,18 @@ def _series_sales(sales: DataFrame, series: str) -> DataFrame:
 
 
 def kpi_frame(
-    fleet: DataFrame, sales: DataFrame, stations: DataFrame, series: str = NATIONAL_SERIES, metrics: DataFrame | None = None
+    fleet: DataFrame, sales: DataFrame, stations: DataFrame, series: str = NATIONAL_SERIES,
+    metrics: DataFrame | None = None, station_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """The thirteen headline figures as exactly one row, also for empty inputs."""
+    """The thirteen headline figures as exactly one row, also for empty inputs.
+
+    ``station_rows`` may name a cheaper frame to count stations from, one with country_code alone.
+    """
     one_series = _series_sales(sales, series)
     months = trends.month_columns(one_series)
+    # No sales rows: no growth, 0.0. An undefined rate of existing rows stays null.
     cagr = trends.sales_cagr(trends.yearly_sales(one_series)).agg(
-        F.coalesce(F.first("cagr_pct"), F.lit(0.0)).alias("growth_cagr")
+        F.when(F.count(F.lit(1)) == 0, 0.0).otherwise(F.first("cagr_pct")).alias("growth_cagr")
     )
     first_month = months[0] if months else trends.NO_MONTH
     if months:
@@ -82,7 +87,7 @@ def kpi_frame(
         market.top_model(fleet),
         cagr,
         peak,
-        regions.station_count(stations),
+        regions.station_count(station_rows if station_rows is not None else stations),
         regions.recommended_state(metrics),
     ]
     out = parts[0]
@@ -161,7 +166,11 @@ def narrative() -> list[Column]:
                         F.col("top_manufacturer"), _fmt_int("top_manufacturer_units"), _fmt_2("top_manufacturer_share")),
         F.format_string("The best-selling model is %s with %s units.",
                         F.coalesce(F.col("top_model"), F.lit(NO_DATA)), _fmt_int("top_model_units")),
-        F.format_string("Yearly sales grew at a compound rate of %s%% over the series.", _fmt_2("growth_cagr")),
+        F.coalesce(
+            F.when(F.col("growth_cagr").isNotNull(), F.format_string(
+                "Yearly sales grew at a compound rate of %s%% over the series.", _fmt_2("growth_cagr"))),
+            F.lit("Yearly sales have no defined compound growth rate over the series."),
+        ),
         F.format_string("%s is the strongest month, with %s units summed over all years.",
                         F.col("best_month"), _fmt_int("best_month_units")),
         F.format_string("There are %s charging station records in Brazil.", _fmt_int("br_station_count")),
@@ -183,7 +192,7 @@ def analysis_report(
 ) -> DataFrame:
     """The whole report as one row of nested structs and arrays."""
     fleet, sales, stations = inputs.fleet, inputs.sales, inputs.stations
-    kpis = kpi_frame(fleet, sales, stations, series, inputs.metrics)
+    kpis = kpi_frame(fleet, sales, stations, series, inputs.metrics, cleaning.station_features(inputs.raw[src.STATIONS]))
     chart_rows = chart_frame(fleet, sales, stations, series, inputs.metrics)
     charts = chart_rows.agg(
         F.struct(
@@ -250,7 +259,8 @@ def analysis_report(
 def kpi_summary(spark: SparkSession, root: str, series: str = NATIONAL_SERIES) -> DataFrame:
     """The thirteen headline figures of the report, as one row."""
     inputs = Inputs(spark, root)
-    return kpi_frame(inputs.fleet, inputs.sales, inputs.stations, series, inputs.metrics)
+    return kpi_frame(inputs.fleet, inputs.sales, inputs.stations, series, inputs.metrics,
+                     cleaning.station_features(inputs.raw[src.STATIONS]))
 
 
 def chart_series(spark: SparkSession, root: str, series: str = NATIONAL_SERIES) -> DataFrame:

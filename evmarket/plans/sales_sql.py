@@ -55,8 +55,8 @@ FROM cagr_rate c JOIN spans s USING (series) JOIN best b USING (series)"""
 SALES_BY_POWERTRAIN_SQL = f"""WITH {PREPARED_SALES}, {ALIAS_KEYS},
 keyed AS (
     SELECT split_part(series, '-', 2) AS region_code, lower(split_part(series, '-', 3)) AS powertrain,
-           series, year, coalesce(total, 0.0) AS total
-    FROM prepared_sales
+           series, year, max(coalesce(total, 0.0)) AS total
+    FROM prepared_sales GROUP BY series, year
 ),
 by_code AS (
     SELECT region_code, year, powertrain, sum(total) AS units, count(DISTINCT series) AS series

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evmarket.operators import cleaning, regions
+from evmarket.operators import cleaning, regions, trends
 from evmarket.sources import tables as src
 
 
@@ -25,12 +25,13 @@ def known_state_stations(spark: SparkSession, root: str, code: str = "BR") -> Da
 
 def station_count(spark: SparkSession, root: str, code: str = "BR") -> DataFrame:
     """The number of station rows of one country."""
-    return regions.station_count(prepared_stations(spark, root), code)
+    return regions.station_count(cleaning.station_features(src.scan_stations(spark, root)), code)
 
 
 def state_metrics(spark: SparkSession, root: str, code: str = "BR") -> DataFrame:
     """Per state: stations, cities, mean power and percent fast-charging."""
-    return regions.state_metrics(prepared_stations(spark, root), code)
+    return regions.measure_states(
+        cleaning.station_features(src.scan_stations(spark, root)), src.scan_aliases(spark, root), code)
 
 
 def max_normalize(spark: SparkSession, root: str, code: str = "BR") -> DataFrame:
@@ -65,8 +66,7 @@ def state_detail(spark: SparkSession, root: str, name: str = "Sao Paulo") -> Dat
 
 def top_state_share(spark: SparkSession, root: str, n: int = 10, code: str = "BR") -> DataFrame:
     """Percent of the country's station rows in its ``n`` states with most stations."""
-    prepared = prepared_stations(spark, root)
-    return regions.top_state_share(regions.state_metrics(prepared, code), regions.station_count(prepared, code), n)
+    return regions.top_state_share(state_metrics(spark, root, code), station_count(spark, root, code), n)
 
 
 def stations_per_city(spark: SparkSession, root: str, code: str = "BR") -> DataFrame:
@@ -101,17 +101,18 @@ def state_sales_per_station(spark: SparkSession, root: str, code: str = "BR") ->
     """Vehicles sold per station row in each state: where demand outruns charging supply.
 
     Sales series keys carry the state code (``BR-<state>-<powertrain>-<n>``); their yearly
-    totals are summed per canonical state and set against the state's station count. The
-    national series is left out. States without stations get a null ratio.
+    totals, each year of a series once, are summed per canonical state and set against the state's
+    station count. The national series and keys without a state are left out. States without
+    stations get a null ratio.
     """
     from pyspark.sql import functions as F
 
     from evmarket.operators import cleaning as clean
 
-    sales = clean.prepare_sales(src.scan_sales(spark, root))
+    sales = trends.one_total_per_year(clean.prepare_sales(src.scan_sales(spark, root)))
     by_code = (
-        sales.withColumn("state_code", F.split(F.col("series"), "-").getItem(1))
-        .filter(F.col("state_code").isNotNull() & (F.col("state_code") != F.lit("ALL")))
+        sales.withColumn("state_code", F.get(F.split(F.col("series"), "-"), 1))
+        .filter((F.col("state_code") != "") & (F.col("state_code") != F.lit("ALL")))
         .groupBy("state_code")
         .agg(F.sum("total").alias("units_sold"), F.countDistinct("series").alias("series"))
     )

@@ -54,11 +54,6 @@ SELECT id, latitude, longitude, power_kw,
        (power_kw - m2) / CASE WHEN s2 > 0 THEN s2 ELSE 1 END AS z_power
 FROM f CROSS JOIN s"""
 
-CURRENT_STATIONS = """current_rows AS (
-    SELECT * FROM charging_stations WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1
-)"""
-
 CSV_SCAN_COLUMNS_SQL = (
     "SELECT "
     + ", ".join(f"{missing(c)} AS {c}" for c in ("id", "city", "country_code", "state_province", "power_kw", "is_fast_dc"))
@@ -78,7 +73,8 @@ CSV_SCAN_SQL = (
 STATE_SALES_PER_STATION_SQL = f"""WITH {STATE_METRICS}, {PREPARED_SALES},
 by_code AS (
     SELECT split_part(series, '-', 2) AS state_code, sum(total) AS units_sold
-    FROM prepared_sales WHERE split_part(series, '-', 2) NOT IN ('', 'ALL') GROUP BY 1
+    FROM (SELECT series, year, max(coalesce(total, 0.0)) AS total FROM prepared_sales GROUP BY series, year)
+    WHERE split_part(series, '-', 2) NOT IN ('', 'ALL') GROUP BY 1
 ),
 named AS (
     SELECT {canonical('b.state_code')} AS state, sum(b.units_sold) AS units_sold
@@ -93,10 +89,10 @@ FROM named n FULL JOIN state_metrics m ON n.state = m.state"""
 TOP_CITIES_BY_STATE_SQL = f"""WITH {STATE_METRICS},
 per_city AS (SELECT state, city, count(id) AS stations FROM known GROUP BY state, city),
 ranked AS (
-    SELECT state, CAST(row_number() OVER (PARTITION BY state ORDER BY stations DESC, city ASC) AS INTEGER) AS city_rank,
+    SELECT state, CAST(row_number() OVER (PARTITION BY state ORDER BY trim(city) IN ('', 'Nao informada'), stations DESC, city ASC) AS INTEGER) AS city_rank,
            city, stations, sum(stations) OVER (PARTITION BY state) AS state_stations
     FROM per_city
 )
 SELECT state, city_rank, city, stations, CAST(state_stations AS BIGINT) AS state_stations,
        CASE WHEN state_stations > 0 THEN {round2('stations / CAST(state_stations AS DOUBLE) * 100')} END AS share_pct
-FROM ranked WHERE city_rank <= 3"""
+FROM ranked WHERE city_rank <= 3 AND trim(city) NOT IN ('', 'Nao informada')"""

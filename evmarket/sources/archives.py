@@ -115,6 +115,7 @@ def read_zip_csv(
     Columns are the union of the members' header names, in order of first appearance
     (archives and members taken in path order). ``with_origin`` adds ``source_archive``,
     ``source_member`` and ``record_no`` (1 for a member's first data record).
+    A record with more fields than its header, or a header name given twice, fails.
     """
     # Headers first, in a pass that inflates only the start of each member: one small row per
     # member, read on the driver to fix the column list before the records are planned.
@@ -124,12 +125,17 @@ def read_zip_csv(
     header_rows = headers.orderBy("archive", "member").collect()
     seen: list[str] = []
     for row in header_rows:
+        if len(set(row["header"])) < len(row["header"]):
+            raise ValueError(f"{row['archive']}, {row['member']}: a header name occurs twice")
         for name in row["header"]:
             if name not in seen:
                 seen.append(name)
     member_headers = spark.createDataFrame(header_rows, HEADER_SCHEMA)
     records = zip_records(spark, path, sep, suffix, encoding).filter(F.col("record_no") > 0)
     data = records.join(broadcast_if_small(member_headers), ["archive", "member"])
+    surplus = F.raise_error(F.format_string(
+        "%s, %s: record %d has more fields than its header", "archive", "member", "record_no"))
+    data = data.withColumn("fields", F.when(F.size("fields") > F.size("header"), surplus.cast("array<string>")).otherwise(F.col("fields")))
     cols = [
         F.get(F.col("fields"), F.array_position("header", F.lit(name)).cast("int") - 1).alias(name)
         for name in seen

@@ -51,6 +51,7 @@ class _GridParser(HTMLParser):
                 self.line_starts.append(i + 1)
         self.stack: list[tuple[str, dict | None, dict | None]] = []  # (tag, row, cell)
         self.rows: list[dict] = []
+        self.text: list[str] = []  # since the last tag; the tokenizer may cut a text into several parts
 
     def _offset(self) -> int:
         line, col = self.getpos()
@@ -65,6 +66,7 @@ class _GridParser(HTMLParser):
         return s.row_class is None or s.row_class in _classes(attrs)
 
     def handle_starttag(self, tag, attrs):
+        self._end_text()
         a = dict(attrs)
         row = cell = None
         if self._is_row(tag, a):
@@ -72,8 +74,6 @@ class _GridParser(HTMLParser):
             self.rows.append(row)
         if tag == self.sel.cell_tag and self.sel.cell_class in _classes(a):
             open_rows = [r for _, r, _ in self.stack if r is not None]
-            if row is not None:
-                open_rows.append(row)
             if open_rows:
                 cell = {"pieces": []}
                 for r in open_rows:
@@ -87,6 +87,7 @@ class _GridParser(HTMLParser):
             self._close(tag, self._offset() + len(self.get_starttag_text() or ""))
 
     def handle_endtag(self, tag):
+        self._end_text()
         if tag not in (self.sel.row_tag, self.sel.cell_tag):
             return
         start = self._offset()
@@ -103,7 +104,14 @@ class _GridParser(HTMLParser):
                 return
 
     def handle_data(self, data):
-        piece = data.strip()
+        self.text.append(data)
+
+    def handle_comment(self, data):
+        self._end_text()
+
+    def _end_text(self) -> None:
+        piece = "".join(self.text).strip()
+        self.text.clear()
         if not piece:
             return
         for _, _, cell in self.stack:
@@ -116,6 +124,7 @@ def parse_grid(html: str, selector: GridSelector = DEFAULT_SELECTOR) -> list[tup
     parser = _GridParser(html, selector)
     parser.feed(html)
     parser.close()
+    parser._end_text()
     out = []
     for row in parser.rows:
         end = row["end"] if row["end"] is not None else len(html)

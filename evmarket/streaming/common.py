@@ -42,24 +42,28 @@ def version_path(table_dir: str, batch_id: int) -> str:
     return path_join(table_dir, f"v={batch_id:012d}")
 
 
-def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
-    """The newest committed version folder of ``table_dir`` (below ``before`` when given)."""
+def version_number(path: str) -> int:
+    return int(posixpath.basename(path).removeprefix("v="))
+
+
+def versions_after(spark: SparkSession, table_dir: str, after: int = -1) -> list[str]:
+    """Committed version folders of ``table_dir`` with a number above ``after``, oldest first."""
     if not exists(spark, table_dir):
-        return None
+        return []
     fs, jpath = _fs(spark, table_dir)
-    best = None
+    numbers = []
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("v=")):
-            continue
-        n = int(name[2:])
-        if before is not None and n >= before:
-            continue
-        if not fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        if best is None or n > best:
-            best = n
-    return None if best is None else version_path(table_dir, best)
+        done = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if status.isDirectory() and name.startswith("v=") and int(name[2:]) > after and fs.exists(done):
+            numbers.append(int(name[2:]))
+    return [version_path(table_dir, n) for n in sorted(numbers)]
+
+
+def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
+    """The newest committed version folder of ``table_dir`` (below ``before`` when given)."""
+    found = [p for p in versions_after(spark, table_dir) if before is None or version_number(p) < before]
+    return found[-1] if found else None
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema) -> DataFrame:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from evmarket.operators import cleaning, regions, versions
 from evmarket.operators.ranking import with_global_rank
 from evmarket.session import new_run_dir, path_join
 from evmarket.sources import tables as src
-from evmarket.streaming.common import latest_version, read_latest, run_to_end, stream_table, version_path
+from evmarket.streaming.common import (
+    latest_version, read_latest, run_to_end, stream_table, version_number, version_path, versions_after,
+)
+
+
+COMPACT_EVERY = 20  # batches
 
 
 def upsert_stations(
@@ -21,21 +24,29 @@ def upsert_stations(
 ) -> DataFrame:
     """Merge station versions arriving as files under ``source`` into the current table.
 
-    ``table_dir`` holds ``current/`` (one version folder per micro-batch, each the full
-    current table), ``quarantine/`` (rows with a null id, one folder per batch) and
-    ``_checkpoint/``. Returns the newest current table.
+    ``table_dir`` holds ``changes/`` (each micro-batch's latest versions), ``current/`` (the full table
+    after every COMPACT_EVERY batches), ``quarantine/`` (rows with a null id, one folder per batch) and
+    ``_checkpoint/``. A batch is written in proportion to its own size; the changes since the last full
+    table are merged on reading. Returns the current table.
     """
     schema = spark.read.parquet(source).schema
-    current_dir = path_join(table_dir, "current")
+    current_dir, changes_dir = path_join(table_dir, "current"), path_join(table_dir, "changes")
     quarantine_dir = path_join(table_dir, "quarantine")
 
+    def merged(upto: int | None = None) -> DataFrame:
+        """The latest versions of the last full table below ``upto`` and all changes after it."""
+        full = latest_version(spark, current_dir, before=upto)
+        parts = [full] if full else []
+        parts += versions_after(spark, changes_dir, version_number(full) if full else -1)
+        rows = spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+        return versions.latest_versions(rows)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*schema.fieldNames())
         versions.quarantined(batch).write.mode("overwrite").parquet(version_path(quarantine_dir, batch_id))
-        previous = latest_version(spark, current_dir, before=batch_id)
-        stored = spark.read.schema(schema).parquet(previous) if previous else spark.createDataFrame([], schema)
-        merged = versions.latest_versions(stored.unionByName(batch))
-        merged.write.mode("overwrite").parquet(version_path(current_dir, batch_id))
+        versions.latest_versions(batch).write.mode("overwrite").parquet(version_path(changes_dir, batch_id))
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            merged(batch_id).write.mode("overwrite").parquet(version_path(current_dir, batch_id))
 
     query = (
         stream_table(spark, source, schema, max_files_per_trigger)
@@ -45,7 +56,7 @@ def upsert_stations(
         .start()
     )
     run_to_end(query)
-    return read_latest(spark, current_dir, schema)
+    return merged()
 
 
 def station_upsert(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
@@ -57,37 +68,11 @@ def station_upsert(spark: SparkSession, root: str, table_dir: str | None = None)
 def current_state_ranking(spark: SparkSession, root: str, code: str = "BR") -> DataFrame:
     """The state ranking over current stations only, one version per station id."""
     current = versions.latest_versions(src.scan_stations(spark, root), keep=src.STATION_COLUMNS)
-    prepared = cleaning.prepare_stations(current, src.scan_aliases(spark, root))
-    return regions.state_attractiveness(regions.state_metrics(prepared, code))
-
-
-PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField("state", T.StringType()),
-        T.StructField("city", T.StringType()),
-        T.StructField("stations", T.LongType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("power_sum", T.DoubleType()),
-        T.StructField("fast_rows", T.LongType()),
-    ]
-)
+    return regions.state_attractiveness(
+        regions.measure_states(cleaning.station_features(current), src.scan_aliases(spark, root), code))
 
 
-def ranking_from_partials(partials: DataFrame) -> DataFrame:
-    """The state ranking from per-(state, city) partial sums."""
-    measured = partials.groupBy("state").agg(
-        F.sum("stations").alias("stations"),
-        F.count(F.lit(1)).alias("cities"),
-        (F.sum("power_sum") / F.sum("rows")).alias("avg_power_kw"),
-        (F.sum("fast_rows") / F.sum("rows") * 100).alias("fast_dc_rate"),
-    )
-    flag = measured.agg(F.max((F.col("state") != F.lit(regions.UNKNOWN_STATE)).cast("int")).alias("__k"))
-    metrics = (
-        measured.crossJoin(F.broadcast(flag))
-        .filter((F.col("state") != F.lit(regions.UNKNOWN_STATE)) | (F.col("__k") == 0))
-        .drop("__k")
-    )
-    return with_global_rank(regions.scored_states(metrics), regions.rank_order(), "rank")
+SUMS_SCHEMA = "state_province string, city string, stations long, rows long, power_sum double, fast_rows long"
 
 
 def stream_state_ranking(
@@ -98,22 +83,16 @@ def stream_state_ranking(
     max_files_per_trigger: int | None = None,
     source: str | None = None,
 ) -> DataFrame:
-    """Keep per-(state, city) partial sums of the arriving stations; return the ranking.
+    """Keep sums of the arriving stations per region text and city; return the ranking.
 
-    No watermark: late rows always count. The streaming aggregate keeps one state row per
-    (state, city); each micro-batch writes the full partial table as a new version.
+    No watermark: late rows always count. Regions are named when the ranking is read, so no Python
+    runs on arriving rows. Each micro-batch writes the small table of sums as a new version.
     """
     source = source or src.table_path(root, src.STATIONS)
     schema = spark.read.parquet(source).schema
     partial_dir = path_join(work, "partials")
     stream = stream_table(spark, source, schema, max_files_per_trigger)
-    prepared = regions.country_filter(cleaning.prepare_stations(stream, src.scan_aliases(spark, root)), code)
-    partials = prepared.groupBy("state", "city").agg(
-        F.count("id").alias("stations"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("power_kw").alias("power_sum"),
-        F.sum(F.col("is_fast_dc").cast("long")).alias("fast_rows"),
-    )
+    partials = regions.region_sums(cleaning.station_features(stream), code)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(version_path(partial_dir, batch_id))
@@ -126,7 +105,8 @@ def stream_state_ranking(
         .start()
     )
     run_to_end(query)
-    return ranking_from_partials(read_latest(spark, partial_dir, PARTIAL_SCHEMA)).select(
+    metrics = regions.metrics_from_sums(read_latest(spark, partial_dir, SUMS_SCHEMA), src.scan_aliases(spark, root))
+    return with_global_rank(regions.scored_states(metrics), regions.rank_order(), "rank").select(
         *regions.METRIC_COLUMNS, "score", "rank"
     )
 

@@ -1,6 +1,8 @@
 import os
 import zipfile
 
+import pytest
+
 from evmarket.sources import archives
 
 
@@ -42,8 +44,8 @@ def test_members_line_up_by_header_name(spark, tmp_dir):
         "x/folder/": "",
     })
     _zip(os.path.join(tmp_dir, "deeper", "two.zip"), {
-        # A byte-order mark, a short record and a record with an extra field.
-        "c.csv": "\ufeffModelo,Quantidade\nIX3\nID.4,3,surplus\n".encode("utf-8"),
+        # A byte-order mark and a short record.
+        "c.csv": "\ufeffModelo,Quantidade\nIX3\nID.4,3\n".encode("utf-8"),
     })
     df = archives.read_zip_csv(spark, tmp_dir)
     assert df.columns == ["Modelo", "Quantidade", "Extra"]
@@ -55,6 +57,15 @@ def test_members_line_up_by_header_name(spark, tmp_dir):
     ])
 
 
+def test_surplus_fields_and_repeated_names_fail(spark, tmp_dir):
+    _zip(os.path.join(tmp_dir, "a", "s.zip"), {"m.csv": "a,b\n1,2,3\n"})
+    with pytest.raises(Exception, match="m.csv: record 1 has more fields"):
+        archives.read_zip_csv(spark, os.path.join(tmp_dir, "a")).collect()
+    _zip(os.path.join(tmp_dir, "b", "s.zip"), {"m.csv": "a,a\n1,2\n"})
+    with pytest.raises(ValueError, match="m.csv: a header name occurs twice"):
+        archives.read_zip_csv(spark, os.path.join(tmp_dir, "b"))
+
+
 def test_origin_columns_and_semicolons(spark, tmp_dir):
     _zip(os.path.join(tmp_dir, "s.zip"), {"m.csv": "a;b\n1;2\n3;4\n"})
     df = archives.read_zip_csv(spark, tmp_dir, sep=";", with_origin=True)

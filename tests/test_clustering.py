@@ -98,3 +98,8 @@ def test_local_seeding_picks_k_weighted_centres():
     assert sorted(np.round(centres[:, 0], 6)) == [0.170732, 10.05]
     # Fewer distinct candidates than k: the set is padded to k centres.
     assert km._local_kmeans_pp(cand[:1], weight[:1], 3, np.random.default_rng(1)).shape == (3, 3)
+
+
+def test_unsettled_models_fail(spark):
+    with pytest.raises(RuntimeError, match="still move"):
+        km.fit_sites(km.standardize_features(blobs(spark)), k=6, sweep=(6,), starts=2, max_iter=1)

@@ -5,7 +5,6 @@ from evmarket.functions import (
     coerce_numeric, null_if_missing, parse_flag, parse_percent, round0, round2, strip_ws, text_key, title_case,
     truncate_long,
 )
-from evmarket.functions.text import key_of
 from evmarket.operators.cleaning import city_or_default
 
 
@@ -43,8 +42,8 @@ def test_parse_flag(spark):
     [("Sao-Paulo 123", "saopaulo123"), ("SÃO PAULO", "saopaulo"), ("Rio de Janeiro", "riodejaneiro"), ("S.P.", "sp"),
      ("--", ""), ("   ", ""), ("ﬁ Paraná", "fiparana")],
 )
-def test_key_of(raw, key):
-    assert key_of(raw) == key
+def test_text_key_of_spellings(spark, raw, key):
+    assert one_column(spark, [raw], text_key) == {raw: key}
 
 
 def test_text_key_column(spark):

@@ -47,3 +47,9 @@ def test_menu_selector():
     html = '<ul><li class="item"><span>Home</span></li><li class="item">About</li></ul>'
     sel = html_grid.GridSelector(row_tag="ul", row_role=None, row_class=None, cell_tag="li", cell_class="item")
     assert [cells for _, cells in parse_grid(html, sel)] == [["Home", "About"]]
+
+
+def test_a_row_is_not_its_own_cell_and_a_bare_sign_keeps_its_blanks():
+    cells = "".join(f'<div class="pivotTableCellWrap">{c}</div>' for c in ("a < b", "c", "d"))
+    [(_, found)] = parse_grid(f'<div role="row" class="row pivotTableCellWrap">{cells}</div>')
+    assert found == ["a < b", "c", "d"]

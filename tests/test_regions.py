@@ -102,9 +102,18 @@ def test_top_state_share(spark):
     assert tuple(row) == (2, 3, 66.67)
 
 
-def test_ranking_uses_no_row_at_a_time_udf(spark):
-    plan = regions.state_attractiveness(regions.state_metrics(prepared(spark, EXAMPLE_STATIONS)))._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan
+def test_station_rows_are_summed_without_python(spark):
+    features = cleaning.station_features(stations_df(spark, EXAMPLE_STATIONS))
+    assert "Python" not in regions.region_sums(features)._jdf.queryExecution().executedPlan().toString()
+    by_sums = regions.measure_states(features, aliases_df(spark))
+    by_rows = regions.state_metrics(prepared(spark, EXAMPLE_STATIONS))
+    assert sorted(map(tuple, by_sums.select(*by_rows.columns).collect())) == sorted(map(tuple, by_rows.collect()))
+
+
+def test_places_without_a_city_are_not_ranked(spark):
+    rows = [station(str(i), city, "BR", "SP", "50", "true") for i, city in enumerate([None, None, " ", "Santos"])]
+    [r] = regions.top_cities(prepared(spark, rows)).collect()
+    assert (r.city, r.city_rank, r.stations, r.state_stations) == ("Santos", 1, 1, 4)
 
 
 def test_lookup_keeps_every_row_and_matches_per_row_states(spark):

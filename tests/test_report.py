@@ -85,3 +85,12 @@ def test_market_report_fails_on_missing_column(spark, tmp_dir):
     stations_df(spark, EXAMPLE_STATIONS).drop("is_fast_dc").write.mode("overwrite").parquet(os.path.join(root, "charging_stations.parquet"))
     with pytest.raises(MissingColumnError, match="is_fast_dc"):
         report.market_report(spark, root, os.path.join(tmp_dir, "out"))
+
+
+def test_undefined_growth_stays_null(spark):
+    # Made-up totals that end below zero, so no compound rate exists.
+    sales = [("S", "2022", "", "", "100"), ("S", "2023", "", "", "50"), ("S", "2024", "", "", "-10")]
+    kpis = report.kpi_frame(*inputs(spark, EXAMPLE_FLEET, sales, EXAMPLE_STATIONS), series="S")
+    [row] = kpis.select("growth_cagr", *report.narrative()).collect()
+    assert row.growth_cagr is None
+    assert "no defined" in row.insights[2]

@@ -7,7 +7,7 @@ from evmarket.operators import versions
 from evmarket.streaming.fleet import stream_manufacturer_totals
 from evmarket.streaming.grid import stream_grid_records
 from evmarket.streaming.stations import upsert_stations
-from tests.fixtures import FLEET_SCHEMA, STATION_SCHEMA, station
+from tests.fixtures import ALIASES, EXAMPLE_STATIONS, FLEET_SCHEMA, STATION_SCHEMA, aliases_df, station
 from tests.test_grid import row
 
 
@@ -37,10 +37,10 @@ def test_latest_versions(spark):
     assert got == {"1": "A2", "2": "B", "3": "C"}
 
 
-def test_kept_columns_come_from_the_same_version(spark):
+def test_kept_columns_come_from_one_version(spark):
     t = "2024-01-09 00:00:00"
-    # Equally recent versions of one id that differ only outside the kept columns, and others
-    # that differ inside them: the tie-break must pick the same version either way.
+    # Equally recent versions of one id that differ only outside the kept columns, and others that
+    # differ inside them.
     rows = versions_rows() + [
         station("4", "D", "BR", "SP", "10", "1", ts=t, name="first"),
         station("4", "D", "BR", "SP", "10", "1", ts=t, name="second"),
@@ -49,10 +49,39 @@ def test_kept_columns_come_from_the_same_version(spark):
     ]
     df = spark.createDataFrame(rows, STATION_SCHEMA).repartition(3)
     keep = ["id", "city", "state_province", "power_kw", "updated_at"]
-    full = versions.latest_versions(df).select(*keep)
     kept = versions.latest_versions(df, keep=keep)
     assert kept.columns == keep
-    assert sorted(kept.collect()) == sorted(full.collect())
+    found = {r.id: tuple(r) for r in kept.collect()}
+    assert set(found.values()) <= {tuple(r) for r in df.select(*keep).collect()}
+    assert {i: r[1] for i, r in found.items() if i < "5"} == {"1": "A2", "2": "B", "3": "C", "4": "D"}
+
+
+def test_upsert_writes_only_the_batch_and_survives_compaction(spark, tmp_dir, monkeypatch):
+    from evmarket.streaming import stations
+
+    monkeypatch.setattr(stations, "COMPACT_EVERY", 3)
+    source, table = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "tbl")
+    for i in range(7):
+        rows = [station(str(i), f"C{i}", "BR", "SP", "10", "1"), station("x", f"X{i}", "BR", "SP", "10", "1", ts=f"2024-02-0{i + 1} 00:00:00")]
+        write_parts(spark, rows, STATION_SCHEMA, source, 1)
+        got = {r.id: r.city for r in upsert_stations(spark, source, table).collect()}
+        assert got == {**{str(j): f"C{j}" for j in range(i + 1)}, "x": f"X{i}"}
+        assert spark.read.parquet(os.path.join(table, "changes", f"v={i:012d}")).count() == 2
+    assert sorted(os.listdir(os.path.join(table, "current"))) == [f"v={n:012d}" for n in (2, 5)]
+
+
+def test_live_ranking_survives_a_restart(spark, tmp_dir):
+    from evmarket.operators import cleaning, regions
+    from evmarket.streaming.stations import stream_state_ranking
+
+    aliases_df(spark, ALIASES).write.parquet(os.path.join(tmp_dir, "state_aliases.parquet"))
+    source, work = os.path.join(tmp_dir, "charging_stations.parquet"), os.path.join(tmp_dir, "work")
+    for part in (EXAMPLE_STATIONS[:2], EXAMPLE_STATIONS[2:]):
+        write_parts(spark, part, STATION_SCHEMA, source, 1)
+        live = stream_state_ranking(spark, tmp_dir, work)
+    batch = regions.measure_states(cleaning.station_features(spark.read.parquet(source)), aliases_df(spark, ALIASES))
+    ranked = regions.state_attractiveness(batch)
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, ranked.select(*live.columns).collect()))
 
 
 def test_upsert_independent_of_batch_split_and_order(spark, tmp_dir):

@@ -84,3 +84,9 @@ def test_powertrain_split_by_region_code(spark):
     assert sorted(tuple(r) for r in got.collect()) == [
         ("SP", 2024, "bev", 42.0, 2), ("SP", 2024, "phev", 2.0, 1), ("SP", 2025, "bev", 0.0, 1),
     ]
+
+
+def test_a_year_given_twice_counts_once(spark):
+    rows = [("BR-SP-bev-1", 2024, 10.0), ("BR-SP-bev-1", 2024, 10.0), ("BR-SP-bev-1", 2024, 12.0), ("plain", 2024, 5.0)]
+    prepared = spark.createDataFrame(rows, "series string, year int, total double")
+    assert [tuple(r) for r in trends.powertrain_split(prepared).collect()] == [("SP", 2024, "bev", 12.0, 1)]
