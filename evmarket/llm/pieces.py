@@ -29,7 +29,7 @@ SAMPLES = 2
 TEMPERATURE = 2.0  # above 1 the samples differ more
 SEED = 5
 # Text per lattice; its arrays take some two hundred times as much memory.
-BLOCK_BYTES = 1 << 17
+BLOCK_BYTES = 1 << 19
 BLANK = "▁"
 
 _U = np.uint64
@@ -196,7 +196,7 @@ class Sampler:
 
     def _chance(self, word: np.ndarray, at: np.ndarray, turn: int, use: int) -> np.ndarray:
         """Random numbers that depend on the row's key, the place in its text, the sample and the use."""
-        return _uniform(self.key[self.text[word]] + _U(turn), self.place[word] + at - self.first[word], use)
+        return _uniform(self.word_key[word] + _U(turn), self.shift[word] + at, use)
 
     def _walk(self, word: np.ndarray, at: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
         """Finish each word from a lattice byte: (word, edge) of the tokens, in order."""
@@ -267,7 +267,9 @@ class Sampler:
         self.lattice = Lattice(buffer[_ragged(starts[one], sizes)], word_ends - sizes, word_ends, self.vocabulary,
                                self.trie, self.temperature)
         self.first = (word_ends - sizes)[back]
+        self.shift = self.place - self.first
         self.key = mix(keys[filled] + _U(SEED))
+        self.word_key = self.key[self.text]
         root = -np.log(-np.log(_uniform(self.key, np.zeros(len(filled)), 2)))
 
         word, edge = self._walk(np.arange(len(starts)), self.first, 0)
@@ -323,7 +325,7 @@ class Sampler:
         edges, owner = edges[free], owner[free]
         with np.errstate(divide="ignore"):
             nth = (edges - low[owner]).astype(_U)
-            chance = _uniform(mix(self.key[live][owner] + _U(turn)) + nth, (self.place[word] + at - self.first[word])[owner], 3)
+            chance = _uniform(mix(self.key[live][owner] + _U(turn)) + nth, (self.shift[word] + at)[owner], 3)
         perturbed = x.log[edges] - np.log(-np.log(chance))
         order = np.lexsort((perturbed, owner))
         chosen = edges[order[np.searchsorted(owner[order], np.arange(len(live)), "right") - 1]]
