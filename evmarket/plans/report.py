@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evmarket.operators import cleaning, market, regions, trends
-from evmarket.session import new_run_dir, path_join
+from evmarket.session import materialize, new_run_dir, path_join
 from evmarket.sources import tables as src
 from evmarket.sources.sinks import snapshot_tables, write_json
 
@@ -30,14 +30,16 @@ KPI_COLUMNS = (
 
 
 class Inputs:
-    """The three prepared inputs of one report run, with the root each table came from."""
+    """The three prepared inputs of one report run, with the root and path each table came from."""
 
     def __init__(self, spark: SparkSession, roots: Sequence[str] | str):
         roots = [roots] if isinstance(roots, str) else list(roots)
         self.origins: dict[str, str] = {}
+        self.paths: dict[str, str] = {}
         raw = {}
         for name in (src.FLEET, src.SALES, src.STATIONS, src.ALIASES):
-            raw[name], self.origins[name] = src.first_source(spark, roots, name)
+            self.origins[name], self.paths[name] = src.locate_table(spark, roots, name)
+            raw[name] = src.read_located(spark, self.paths[name])
         self.raw = raw
         self.fleet = cleaning.prepare_fleet(raw[src.FLEET])
         self.sales = cleaning.prepare_sales(raw[src.SALES])
@@ -51,6 +53,10 @@ class Inputs:
             self._metrics = regions.measure_states(cleaning.station_features(self.raw[src.STATIONS]), self.raw[src.ALIASES])
         return self._metrics
 
+    def series_sales(self, series: str) -> DataFrame:
+        """The sales of one series, a row per year, computed once for all figures that need them."""
+        return materialize(_series_sales(self.sales, series))
+
 
 def _series_sales(sales: DataFrame, series: str) -> DataFrame:
     return sales.filter(F.col(trends.KEY) == F.lit(series))
@@ -145,43 +151,67 @@ def _series_struct(charts: DataFrame, name: str, with_rate: bool = False) -> Col
     return F.struct(*fields).alias(name)
 
 
-def _fmt_int(c: str) -> Column:
-    return F.format_number(F.col(c).cast("double"), 0)
+def nested_charts(chart_rows: DataFrame) -> DataFrame:
+    """One row with all chart series in the struct ``charts``."""
+    return chart_rows.agg(
+        F.struct(
+            _series_struct(chart_rows, "manufacturer_share"),
+            _series_struct(chart_rows, "yearly_sales"),
+            _series_struct(chart_rows, "yoy_growth"),
+            _series_struct(chart_rows, "monthly_sales"),
+            _series_struct(chart_rows, "state_stations", with_rate=True),
+        ).alias("charts")
+    )
 
 
-def _fmt_2(c: str) -> Column:
-    return F.format_number(F.col(c), 2)
+def _count(c: str) -> Column:
+    return F.coalesce(F.col(c), F.lit(0)).cast("string")
 
 
-def narrative() -> list[Column]:
-    """Executive summary, five insights and four recommendations, written from the KPI columns."""
-    summary = F.format_string(
-        "%s electric vehicles are in circulation across %s models from %s manufacturers; "
-        "%s leads with %s%% of units and %s is the recommended state for new charging stations.",
-        _fmt_int("total_units"), _fmt_int("total_models"), _fmt_int("total_manufacturers"),
-        F.col("top_manufacturer"), _fmt_2("top_manufacturer_share"), F.col("recommended_state"),
-    )
-    insights = F.array(
-        F.format_string("%s is the market leader with %s units (%s%% of the fleet).",
-                        F.col("top_manufacturer"), _fmt_int("top_manufacturer_units"), _fmt_2("top_manufacturer_share")),
-        F.format_string("The best-selling model is %s with %s units.",
-                        F.coalesce(F.col("top_model"), F.lit(NO_DATA)), _fmt_int("top_model_units")),
-        F.coalesce(
-            F.when(F.col("growth_cagr").isNotNull(), F.format_string(
-                "Yearly sales grew at a compound rate of %s%% over the series.", _fmt_2("growth_cagr"))),
-            F.lit("Yearly sales have no defined compound growth rate over the series."),
-        ),
-        F.format_string("%s is the strongest month, with %s units summed over all years.",
-                        F.col("best_month"), _fmt_int("best_month_units")),
-        F.format_string("There are %s charging station records in Brazil.", _fmt_int("br_station_count")),
+def _units(c: str) -> Column:
+    return F.format_number(F.coalesce(F.col(c), F.lit(0)).cast("double"), 0)
+
+
+def _percent(c: str) -> Column:
+    """'66.67%' or '60.0%'; an undefined rate is 'n/a'."""
+    digits = F.regexp_replace(F.format_string("%.2f", F.col(c).cast("double")), "0$", "")
+    return F.when(F.col(c).isNull(), "n/a").otherwise(F.concat(digits, F.lit("%")))
+
+
+def _line(kind: str, position: int, template: str, *figures: Column) -> Column:
+    return F.struct(
+        F.lit(kind).alias("kind"), F.lit(position).alias("position"),
+        (F.format_string(template, *figures) if figures else F.lit(template)).alias("text"),
+        F.array(*figures).cast("array<string>").alias("figures"),
     )
-    recommendations = F.array(
-        F.format_string("Prioritise %s for the next charging stations.", F.col("recommended_state")),
-        F.lit("Favour fast DC chargers where the fast-charging share is still low."),
-        F.format_string("Follow the %s fleet closely: its growth drives charging demand.", F.col("top_manufacturer")),
-        F.format_string("Plan capacity ahead of %s, the peak sales month.", F.col("best_month")),
+
+
+def narrative_lines() -> Column:
+    """The summary, five insights and four recommendations, written from the columns of ``narrative_facts``."""
+    state, leader = F.col("recommended_state"), F.col("top_manufacturer")
+    return F.array(
+        _line("summary", 1, "%s is the recommended state for new charging stations.", state),
+        _line("insight", 1, "%s electric vehicles are in circulation, of %s models from %s manufacturers.",
+              _units("total_units"), _count("total_models"), _count("total_manufacturers")),
+        _line("insight", 2, "%s leads the market with %s of the fleet, or %s units.",
+              leader, _percent("top_manufacturer_share"), _units("top_manufacturer_units")),
+        _line("insight", 3, "The five largest manufacturers hold %s of the fleet.", _percent("share_pct")),
+        _line("insight", 4, "Yearly sales went from %s to %s units, a compound growth rate of %s.",
+              _units("first_units"), _units("last_units"), _percent("growth_cagr")),
+        _line("insight", 5, "Brazil has %s charging station records, and %s is the most attractive state.",
+              _count("br_station_count"), state),
+        _line("recommendation", 1, "Build the next charging stations in %s.", state),
+        _line("recommendation", 2, "Plan connectors and partnerships around the leading manufacturers, whose fleets drive demand."),
+        _line("recommendation", 3, "Add charging capacity ahead of the peak sales months."),
+        _line("recommendation", 4, "Look for sites in states with many cities but few stations."),
     )
-    return [summary.alias("executive_summary"), insights.alias("insights"), recommendations.alias("recommendations")]
+
+
+def narrative_facts(kpis: DataFrame, fleet: DataFrame, sales: DataFrame, series: str = NATIONAL_SERIES) -> DataFrame:
+    """The headline figures with share_pct of the five largest manufacturers, and first_units and last_units sold."""
+    yearly = trends.yearly_sales(_series_sales(sales, series)).agg(
+        F.min_by("units", "position").alias("first_units"), F.max_by("units", "position").alias("last_units"))
+    return kpis.crossJoin(market.top_n_concentration(fleet, 5).select("share_pct")).crossJoin(yearly)
 
 
 def analysis_report(
@@ -191,18 +221,10 @@ def analysis_report(
     dataset_origin: str | None = None,
 ) -> DataFrame:
     """The whole report as one row of nested structs and arrays."""
-    fleet, sales, stations = inputs.fleet, inputs.sales, inputs.stations
+    fleet, sales, stations = inputs.fleet, inputs.series_sales(series), inputs.stations
     kpis = kpi_frame(fleet, sales, stations, series, inputs.metrics, cleaning.station_features(inputs.raw[src.STATIONS]))
     chart_rows = chart_frame(fleet, sales, stations, series, inputs.metrics)
-    charts = chart_rows.agg(
-        F.struct(
-            _series_struct(chart_rows, "manufacturer_share"),
-            _series_struct(chart_rows, "yearly_sales"),
-            _series_struct(chart_rows, "yoy_growth"),
-            _series_struct(chart_rows, "monthly_sales"),
-            _series_struct(chart_rows, "state_stations", with_rate=True),
-        ).alias("charts")
-    )
+    charts = nested_charts(chart_rows)
     model_rows = market.top_models(fleet, 50)
     models = model_rows.agg(
         _ordered(
@@ -229,8 +251,8 @@ def analysis_report(
     origin = dataset_origin or ", ".join(sorted(set(inputs.origins.values())))
     sources = F.array(
         *[
-            F.struct(F.lit(name).alias("table"), F.lit(src.table_path(root, name)).alias("path"))
-            for name, root in inputs.origins.items()
+            F.struct(F.lit(name).alias("table"), F.lit(path).alias("path"))
+            for name, path in inputs.paths.items()
         ]
     )
     meta = F.struct(
@@ -239,19 +261,21 @@ def analysis_report(
         sources.alias("source_files"),
         F.lit(series).alias("sales_series"),
     )
+    texts = lambda kind: F.filter("lines", lambda line: line["kind"] == kind)["text"]
     return (
-        kpis.select(F.struct(*KPI_COLUMNS).alias("kpis"), *narrative())
+        narrative_facts(kpis, fleet, sales, series)
+        .select(F.struct(*KPI_COLUMNS).alias("kpis"), narrative_lines().alias("lines"))
         .crossJoin(charts)
         .crossJoin(models)
         .crossJoin(states)
         .select(
             meta.alias("meta"),
-            "executive_summary",
+            texts("summary")[0].alias("executive_summary"),
             "kpis",
             "charts",
             F.struct("top_models", "top_states").alias("tables"),
-            "insights",
-            "recommendations",
+            texts("insight").alias("insights"),
+            texts("recommendation").alias("recommendations"),
         )
     )
 
@@ -259,14 +283,23 @@ def analysis_report(
 def kpi_summary(spark: SparkSession, root: str, series: str = NATIONAL_SERIES) -> DataFrame:
     """The thirteen headline figures of the report, as one row."""
     inputs = Inputs(spark, root)
-    return kpi_frame(inputs.fleet, inputs.sales, inputs.stations, series, inputs.metrics,
+    return kpi_frame(inputs.fleet, inputs.series_sales(series), inputs.stations, series, inputs.metrics,
+                     cleaning.station_features(inputs.raw[src.STATIONS]))
+
+
+def report_narrative(spark: SparkSession, root: str, series: str = NATIONAL_SERIES) -> DataFrame:
+    """The report's sentences, one row each: kind, position, text and the figures it holds as written."""
+    inputs = Inputs(spark, root)
+    sales = inputs.series_sales(series)
+    kpis = kpi_frame(inputs.fleet, sales, inputs.stations, series, inputs.metrics,
                      cleaning.station_features(inputs.raw[src.STATIONS]))
+    return narrative_facts(kpis, inputs.fleet, sales, series).select(F.inline(narrative_lines()))
 
 
 def chart_series(spark: SparkSession, root: str, series: str = NATIONAL_SERIES) -> DataFrame:
     """The five ordered chart series of the report."""
     inputs = Inputs(spark, root)
-    return chart_frame(inputs.fleet, inputs.sales, inputs.stations, series, inputs.metrics)
+    return chart_frame(inputs.fleet, inputs.series_sales(series), inputs.stations, series, inputs.metrics)
 
 
 def input_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -285,8 +318,8 @@ def market_report(
 ) -> DataFrame:
     """The batch job: clean the inputs, build and write the report, keep a copy of the inputs.
 
-    ``root`` may be a list of folders; each table is read from the first that holds it and
-    its origin is recorded in the report. Outputs under ``out_dir`` replace earlier ones.
+    ``root`` may be a list of folders; each table is read, as Parquet or CSV, from the first that
+    holds it at any depth, and its origin is recorded in the report. Outputs under ``out_dir`` replace earlier ones.
     Returns (output, rows) of what was written.
     """
     out_dir = out_dir or new_run_dir(spark, "market_report")

@@ -22,6 +22,7 @@ FLEET = "fleet_models"
 SALES = "sales_monitor"
 GRID = "grid_snapshots"
 ALIASES = "state_aliases"
+TABLE_SUFFIXES = (".parquet", ".csv")
 
 # The six station columns the state ranking reads.
 STATION_COLUMNS = ("id", "city", "country_code", "state_province", "power_kw", "is_fast_dc")
@@ -124,17 +125,44 @@ def scan_aliases(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, ALIASES)
 
 
+def find_table(spark: SparkSession, root: str, name: str) -> str | None:
+    """The path of table ``name`` at any depth under ``root``: ``<name>.parquet``, or else ``<name>.csv``.
+
+    The shallowest match wins, then Parquet, then the first path in order. Folders that are tables
+    themselves, and hidden ones, are not searched.
+    """
+    start = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = start.getFileSystem(spark._jsc.hadoopConfiguration())
+    level = [start] if files.exists(start) else []
+    while level:
+        found = sorted((entry for folder in level for entry in files.listStatus(folder)), key=lambda e: e.getPath().toString())
+        for suffix in TABLE_SUFFIXES:
+            for entry in found:
+                if entry.getPath().getName() == name + suffix:
+                    return entry.getPath().toString()
+        level = [e.getPath() for e in found if e.isDirectory() and not e.getPath().getName().startswith((".", "_"))
+                 and not e.getPath().getName().endswith(TABLE_SUFFIXES)]
+    return None
+
+
+def locate_table(spark: SparkSession, roots: Sequence[str], name: str) -> tuple[str, str]:
+    """(root, path) of table ``name`` in the first of ``roots`` that holds it; fails listing every root searched."""
+    for root in roots:
+        path = find_table(spark, root, name)
+        if path:
+            return root, path
+    raise FileNotFoundError(f"table {name} ({' or '.join(TABLE_SUFFIXES)}) not found under: {', '.join(roots)}")
+
+
+def read_located(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table that ``locate_table`` found, Parquet or headed CSV."""
+    return read_delimited(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+
+
 def first_source(spark: SparkSession, roots: Sequence[str], name: str) -> tuple[DataFrame, str]:
     """Load table ``name`` from the first of ``roots`` that holds it, with the root it came from.
 
-    Each table is looked up on its own, so one run may mix origins; the origin is returned per
-    table. Fails listing every root tried.
+    Each table is looked up on its own, so one run may mix origins and formats.
     """
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    conf = spark._jsc.hadoopConfiguration()
-    for root in roots:
-        candidate = table_path(root, name)
-        path = hadoop_path(candidate)
-        if path.getFileSystem(conf).exists(path):
-            return spark.read.parquet(candidate), root
-    raise FileNotFoundError(f"table {name} not found under: {', '.join(roots)}")
+    root, path = locate_table(spark, roots, name)
+    return read_located(spark, path), root

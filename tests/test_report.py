@@ -2,6 +2,8 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from evmarket.operators import cleaning
 from evmarket.plans import report
 from tests.fixtures import EXAMPLE_FLEET, EXAMPLE_SALES, EXAMPLE_STATIONS, aliases_df, fleet_df, sales_df, stations_df
@@ -90,7 +92,46 @@ def test_market_report_fails_on_missing_column(spark, tmp_dir):
 def test_undefined_growth_stays_null(spark):
     # Made-up totals that end below zero, so no compound rate exists.
     sales = [("S", "2022", "", "", "100"), ("S", "2023", "", "", "50"), ("S", "2024", "", "", "-10")]
-    kpis = report.kpi_frame(*inputs(spark, EXAMPLE_FLEET, sales, EXAMPLE_STATIONS), series="S")
-    [row] = kpis.select("growth_cagr", *report.narrative()).collect()
+    tables = inputs(spark, EXAMPLE_FLEET, sales, EXAMPLE_STATIONS)
+    facts = report.narrative_facts(report.kpi_frame(*tables, series="S"), *tables[:2], series="S")
+    [row] = facts.select("growth_cagr", report.narrative_lines().alias("lines")).collect()
     assert row.growth_cagr is None
-    assert "no defined" in row.insights[2]
+    [growth] = [line for line in row.lines if (line.kind, line.position) == ("insight", 4)]
+    assert growth.figures == ["100", "-10", "n/a"] and "rate of n/a" in growth.text
+
+
+def test_narrative_of_empty_and_example_inputs(spark):
+    figures = []
+    for rows in (([], [], []), (EXAMPLE_FLEET, EXAMPLE_SALES, EXAMPLE_STATIONS)):
+        tables = inputs(spark, *rows)
+        facts = report.narrative_facts(report.kpi_frame(*tables, series="S"), *tables[:2], series="S")
+        lines = facts.select(F.inline(report.narrative_lines())).collect()
+        assert len(lines) == 10 and all(figure in line.text for line in lines for figure in line.figures)
+        figures.append([line.figures for line in lines if line.kind == "insight"])
+    assert figures[0] == [["0", "0", "0"], ["Sem dados", "0.0%", "0"], ["0.0%"], ["0", "0", "0.0%"], ["0", "Sem dados"]]
+    assert figures[1] == [["600", "3", "2"], ["BrandX", "66.67%", "400"], ["100.0%"], ["30", "60", "100.0%"], ["3", "Sao Paulo"]]
+
+
+def read_report(out):
+    [name] = [f for f in os.listdir(os.path.join(out, "report")) if f.endswith(".json")]
+    with open(os.path.join(out, "report", name)) as file:
+        return json.load(file)
+
+
+def test_csv_inputs_in_nested_folders_give_the_same_report(spark, tmp_dir):
+    root, downloads = os.path.join(tmp_dir, "in"), os.path.join(tmp_dir, "downloads")
+    write_inputs(spark, root)
+    for i, name in enumerate(("fleet_models", "sales_monitor", "charging_stations", "state_aliases")):
+        table = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+        table.select(*(F.col(c).cast("string") for c in table.columns)).write.option("header", True).option("escape", '"').csv(
+            os.path.join(downloads, "2025", str(i), f"{name}.csv"))
+    docs = []
+    for folder in (root, downloads):
+        out = os.path.join(tmp_dir, "out-" + os.path.basename(folder))
+        report.market_report(spark, [os.path.join(tmp_dir, "missing"), folder], out, generated_at=dt.datetime(2025, 1, 1))
+        docs.append(read_report(out))
+    origins = [doc.pop("meta")["dataset_origin"] for doc in docs]
+    assert origins == [root, downloads]
+    assert docs[0] == docs[1]
+    assert "hold 100.0%" in docs[0]["insights"][2]
+    assert "from 30 to 60 units" in docs[0]["insights"][3]
