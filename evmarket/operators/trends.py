@@ -126,6 +126,40 @@ def drop_last_period(prepared: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
+def year_end_projection(prepared: DataFrame, key: str = KEY) -> DataFrame:
+    """Each series' latest year carried on to its end, one row per series.
+
+    Repeated and revised rows of a year count once: a month has the largest value given for it. The
+    months of both the latest and the previous calendar year give a growth factor, and each month not yet
+    reported is taken to be last year's times that factor. Without a factor an incomplete year has no
+    projection.
+    """
+    months = month_columns(prepared, key)
+    yearly = prepared.groupBy(key, "year").agg(*(F.max(f"`{m}`").alias(m) for m in months))
+    yearly = yearly.select(key, "year", F.array(*(F.col(f"`{m}`").cast("double") for m in months)).alias("now"))
+    years = Window.partitionBy(key).orderBy("year")
+    latest = yearly.select(
+        key, "year", "now", F.when(F.lag("year").over(years) == F.col("year") - 1, F.lag("now").over(years)).alias("before"),
+        F.lead("year").over(years).alias("later"),
+    ).where(F.col("later").isNull())
+
+    def total(cells, field):
+        return F.aggregate(cells, F.lit(0.0), lambda units, cell: units + cell[field])
+
+    cells = F.arrays_zip("now", F.coalesce("before", F.transform("now", lambda _: F.lit(None).cast("double"))).alias("before"))
+    both = F.filter("cells", lambda cell: cell["now"].isNotNull() & cell["before"].isNotNull())
+    open_months = F.filter("cells", lambda cell: cell["now"].isNull() & cell["before"].isNotNull())
+    reported = F.filter("cells", lambda cell: cell["now"].isNotNull())
+    return latest.withColumn("cells", cells).select(
+        key, "year", F.size(reported).alias("months_reported"), total(reported, "now").alias("units_reported"),
+        F.try_divide(total(both, "now"), total(both, "before")).alias("growth_factor"), total(open_months, "before").alias("open_units"),
+    ).select(
+        key, "year", "months_reported", "units_reported", "growth_factor",
+        F.when(F.col("months_reported") == len(months), F.col("units_reported")).otherwise(
+            F.col("units_reported") + F.col("open_units") * F.col("growth_factor")).alias("units_projected"),
+    )
+
+
 def series_growth_summary(prepared: DataFrame, key: str = KEY) -> DataFrame:
     """One row per series: span, first and last units, CAGR, latest YoY and peak month."""
     yoy = yoy_growth(yearly_sales(prepared, key), key)

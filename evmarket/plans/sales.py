@@ -55,6 +55,11 @@ def series_growth_summary(spark: SparkSession, root: str) -> DataFrame:
     return trends.series_growth_summary(prepared_sales(spark, root))
 
 
+def year_end_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Each series' incomplete latest year projected to a full one, to compare it fairly with the year before."""
+    return trends.year_end_projection(prepared_sales(spark, root))
+
+
 def sales_by_powertrain(spark: SparkSession, root: str) -> DataFrame:
     """Units sold per state, year and powertrain, with each powertrain's share of the state-year.
 

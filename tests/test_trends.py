@@ -90,3 +90,22 @@ def test_a_year_given_twice_counts_once(spark):
     rows = [("BR-SP-bev-1", 2024, 10.0), ("BR-SP-bev-1", 2024, 10.0), ("BR-SP-bev-1", 2024, 12.0), ("plain", 2024, 5.0)]
     prepared = spark.createDataFrame(rows, "series string, year int, total double")
     assert [tuple(r) for r in trends.powertrain_split(prepared).collect()] == [("SP", 2024, "bev", 12.0, 1)]
+
+
+def test_year_end_projection(spark):
+    names = ("series", "ano", *trends.MONTHS, "Total")
+    full, part = ["10"] * 12, ["20"] * 8 + [None] * 4
+    rows = [
+        ("A", "2024", *full, None), ("A", "2025", *part, None),
+        ("A", "2025", "15", *[None] * 11, None), ("A", "2025", *part, "999"),  # an older version and a repeat
+        ("B", "2023", *full, None), ("B", "2025", *part, None),  # the year before is missing
+        ("C", "2025", *full, None),
+        ("D", "2024", *["0"] * 12, None), ("D", "2025", *part, None),
+        ("E", "2025", *[None] * 12, None),
+    ]
+    got = {r.series: tuple(r)[1:] for r in trends.year_end_projection(prepared(spark, rows, names)).collect()}
+    assert got == {
+        "A": (2025, 8, 160.0, 2.0, 240.0), "B": (2025, 8, 160.0, None, None), "C": (2025, 12, 120.0, None, 120.0),
+        "D": (2025, 8, 160.0, None, None), "E": (2025, 0, 0.0, None, None),
+    }
+    assert trends.year_end_projection(prepared(spark, [], names)).count() == 0
