@@ -29,6 +29,9 @@ WINDOW = 5
 BAND_BELOW, BAND_ABOVE = 2.0, 4.0
 # A text of so many words has a band wider by half (root two); longer texts approach the plain band.
 SETTLED_WORDS = 300
+# The quartiles count as at least this share of the median apart, about what prose has in any language, so
+# that many near copies of one text cannot close the band for all others.
+LEAST_SPREAD = 0.04
 
 STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -179,22 +182,23 @@ def _text_stats(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
 
 def document_statistics(docs: DataFrame, model: NgramModel, id: str = "doc_id", text: str = "text",
                         lang: str = "lang") -> DataFrame:
-    """Per document: id, lang, the text statistics and bits (mean bits per word)."""
+    """Per document: id, lang, text_hash, the text statistics and bits (mean bits per word)."""
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = NgramModel(**shared.value)
-        for rows, data, offsets in blocks(batches, 2):
+        for rows, data, offsets in blocks(batches, 3):
             logs = np.concatenate([[0.0], np.cumsum(model.log_probability(_trigrams(data, offsets)))])
             stats = _text_stats(data, offsets)
             bits = (logs[offsets[:-1]] - logs[offsets[1:]]) / np.maximum(stats[0], 1)
-            arrays = [rows.column(0), rows.column(1), *map(pa.array, [*stats, bits])]
+            arrays = [*rows.columns[:3], *map(pa.array, [*stats, bits])]
             yield pa.RecordBatch.from_arrays(arrays, names)
 
     kind = docs.schema[id].dataType.simpleString()
-    schema = f"id {kind}, lang string, {STATS}, bits double"
+    schema = f"id {kind}, lang string, text_hash long, {STATS}, bits double"
     names = [part.split()[0] for part in schema.split(", ")]
-    picked = docs.select(F.col(id).alias("id"), F.col(lang).cast("string").alias("lang"), F.col(text).alias("t"))
+    picked = docs.select(F.col(id).alias("id"), F.col(lang).cast("string").alias("lang"),
+                         F.xxhash64(text).alias("text_hash"), F.col(text).alias("t"))
     return picked.mapInArrow(score, schema)
 
 
@@ -205,7 +209,7 @@ def judge_quality(docs: DataFrame, id: str = "doc_id", text: str = "text", lang:
     and perplexity (per word), one row per input row. ``base_failed``: fewer than 10 words, or over 20
     percent of the words in five-word windows that the text repeats. ``kept``: not base_failed, and
     the perplexity lies in the band of the document's language. The band reaches two quartile
-    distances below and four above the middle half of the language's documents (those not
+    distances below and four above the middle half of the language's distinct texts (those not
     base_failed) and is wider for short texts. Documents without a language form a group of their own. A null or empty text has
     no words and fails. Repeated rows are judged alike; other columns are not read.
     """
@@ -214,10 +218,11 @@ def judge_quality(docs: DataFrame, id: str = "doc_id", text: str = "text", lang:
         (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
     ))
     quartiles = F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000)
-    bands = stats.where(~F.col("base_failed")).groupBy("lang").agg(quartiles.alias("q"))
+    distinct = stats.where(~F.col("base_failed")).groupBy("lang", "text_hash").agg(F.min("bits").alias("bits"))
+    bands = distinct.groupBy("lang").agg(quartiles.alias("q"))
     bands = bands.select(F.col("lang").alias("of"), "q")
     wider = F.sqrt(1 + SETTLED_WORDS / F.greatest(F.col("n_words"), F.lit(1)))
-    spread = (F.col("q")[2] - F.col("q")[0]) * wider
+    spread = F.greatest(F.col("q")[2] - F.col("q")[0], LEAST_SPREAD * F.col("q")[1]) * wider
     inside = F.col("bits").between(F.col("q")[0] - BAND_BELOW * spread, F.col("q")[2] + BAND_ABOVE * spread)
     return stats.join(broadcast_if_small(bands), F.col("lang").eqNullSafe(F.col("of")), "left").select(
         F.col("id").alias(id), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

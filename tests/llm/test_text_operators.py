@@ -31,6 +31,15 @@ def test_perplexity_rejects_symbol_noise_and_keeps_prose(spark):
     assert all(judged.values())
 
 
+@pytest.mark.parametrize("change", ["", " {}"])
+def test_many_copies_do_not_reject_the_rest_of_a_small_language(spark, change):
+    """A third of all rows are copies, or near copies, of one text of a language with few others."""
+    rows = [(i, prose(i, 200), "en") for i in range(140)] + [(1000 + i, prose(1000 + i, 200), "fr") for i in range(40)]
+    rows += [(2000 + i, prose(1000, 200) + change.format(prose(i, 1)), "fr") for i in range(90)]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert [r.doc_id for r in judged if not r.kept] == []
+
+
 def test_ngram_probabilities_sum_to_one():
     draw = np.random.default_rng(0).zipf(1.3, 3000) % 40 + 1
     codes, counts = np.unique((draw[:-2] << 14) | (draw[1:-1] << 7) | draw[2:], return_counts=True)
