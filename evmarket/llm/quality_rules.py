@@ -188,7 +188,7 @@ def document_statistics(docs: DataFrame, model: NgramModel, id: str = "doc_id",
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = NgramModel(**shared.value)
         for rows, data, offsets in blocks(batches, 3):
-            logs = np.concatenate([[0.0], np.cumsum(model.log_probability(_trigrams(data, offsets)))])
+            logs = np.concatenate([[0.0], np.cumsum(model.log_probability(_trigrams(data, offsets)), dtype=float)])
             stats = _text_stats(data, offsets)
             bits = (logs[offsets[:-1]] - logs[offsets[1:]]) / np.maximum(stats[0], 1)
             arrays = [*rows.columns[:3], *map(pa.array, [*stats, bits])]

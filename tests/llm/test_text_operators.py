@@ -40,6 +40,13 @@ def test_many_copies_do_not_reject_the_rest_of_a_small_language(spark, change):
     assert [r.doc_id for r in judged if not r.kept] == []
 
 
+def test_a_long_text_is_as_perplexing_as_its_part(spark):
+    part = prose(5, 20_000) + " "
+    rows = spark.createDataFrame([(0, part, "en"), (1, part * 60, "en")], "doc_id long, text string, lang string")
+    short, long = (r.perplexity for r in judge_quality(rows).orderBy("doc_id").collect())
+    assert long == pytest.approx(short, rel=1e-4)
+
+
 def test_ngram_probabilities_sum_to_one():
     draw = np.random.default_rng(0).zipf(1.3, 3000) % 40 + 1
     codes, counts = np.unique((draw[:-2] << 14) | (draw[1:-1] << 7) | draw[2:], return_counts=True)
