@@ -4,8 +4,9 @@ A modified Kneser-Ney model over character n-grams is counted by Spark from ever
 corpus. UTF-8 bytes are first mapped to 128 symbol classes (ASCII keeps its own classes, the rest
 share 32), so a trigram is a 21-bit code: the model has at most two million entries whatever the
 corpus size, which bounds both its collection and its broadcast. It is stored as arrays sorted by
-n-gram code. A document is rejected when its perplexity lies outside the band of its language;
-texts too short or too repetitive are rejected beforehand.
+n-gram code. It judges how words are spelt; their order is judged by a model of word pairs, which grows
+with the corpus. A document is rejected when its spelling lies outside the band of its language or
+its word order above it; texts too short or too repetitive are rejected beforehand.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evmarket.llm.textblocks import SpanHasher, blocks, per_text, repeated, spans, words
+from evmarket.llm.textblocks import SpanHasher, blocks, mix, per_text, repeated, spans, words
+from evmarket.llm.word_order import word_order
 from evmarket.session import broadcast_if_small, materialize
 
 SYMBOL_BITS = 7
@@ -33,7 +35,7 @@ SETTLED_WORDS = 300
 # that many near copies of one text cannot close the band for all others.
 LEAST_SPREAD = 0.04
 
-STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, passage long"
 
 
 def _symbols() -> np.ndarray:
@@ -161,6 +163,7 @@ def _text_stats(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     _, later = repeated(hashes(line_starts, line_ends), line_owner)
 
     covered = np.zeros(len(starts) + 1, np.int64)
+    passage = np.full(n, np.iinfo(np.uint64).max)
     if len(starts) >= WINDOW:
         word = hashes(starts, ends)
         m = len(starts) - WINDOW + 1
@@ -168,6 +171,7 @@ def _text_stats(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         for k in range(WINDOW):
             window = window * np.uint64(0xD6E8FEB86659FD93) + word[k:k + m]
         whole = np.flatnonzero(owner[:m] == owner[WINDOW - 1:])
+        np.minimum.at(passage, owner[whole], mix(window[whole]))
         found = whole[repeated(window[whole], owner[whole])[0]]
         np.add.at(covered, found, 1)
         np.add.at(covered, found + WINDOW, -1)
@@ -177,18 +181,26 @@ def _text_stats(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         per_text(np.searchsorted(offsets, symbols, "right") - 1, n),
         per_text(line_owner[later], n),
         per_text(owner[np.cumsum(covered)[:-1] > 0], n),
+        passage.view(np.int64),
     ]
 
 
+def _running_logs(model: NgramModel, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0.0], np.cumsum(model.log_probability(_trigrams(data, offsets)), dtype=float)])
+
+
 def document_statistics(docs: DataFrame, model: NgramModel, id: str = "doc_id", text: str = "text",
                         lang: str = "lang") -> DataFrame:
-    """Per document: id, lang, text_hash, the text statistics and bits (mean bits per word)."""
+    """Per document: id, lang, text_hash, the text statistics and bits (mean bits per word).
+
+    ``passage`` is the smallest hash of five words in a row. Near copies mostly share it.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = NgramModel(**shared.value)
         for rows, data, offsets in blocks(batches, 3):
-            logs = np.concatenate([[0.0], np.cumsum(model.log_probability(_trigrams(data, offsets)), dtype=float)])
+            logs = _running_logs(model, data, offsets)
             stats = _text_stats(data, offsets)
             bits = (logs[offsets[:-1]] - logs[offsets[1:]]) / np.maximum(stats[0], 1)
             arrays = [*rows.columns[:3], *map(pa.array, [*stats, bits])]
@@ -205,29 +217,38 @@ def document_statistics(docs: DataFrame, model: NgramModel, id: str = "doc_id",
 def judge_quality(docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """Judge every document by its words and by its perplexity within its language.
 
-    Returns ``id``, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept
-    and perplexity (per word), one row per input row. ``base_failed``: fewer than 10 words, or over 20
-    percent of the words in five-word windows that the text repeats. ``kept``: not base_failed, and
-    the perplexity lies in the band of the document's language. The band reaches two quartile
-    distances below and four above the middle half of the language's distinct texts (those not
-    base_failed) and is wider for short texts. Documents without a language form a group of their own. A null or empty text has
-    no words and fails. Repeated rows are judged alike; other columns are not read.
+    Returns ``id``, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept,
+    perplexity and order_perplexity (both per word), one row per input row. ``base_failed``: fewer than 10
+    words, or over 20 percent of the words in five-word windows that the text repeats. ``kept``: not
+    base_failed, perplexity in the band of the document's language, and order_perplexity not above its band. A band
+    reaches two quartile distances below and four above the middle half of the language's texts (those not
+    base_failed, copies and near copies counted once) and is wider for short texts. Word order has no lower limit,
+    as copies predict each other. Documents without a language form a group of their own. A null or
+    empty text has no words and fails. Repeated rows are judged alike; other columns are not read.
     """
-    stats = materialize(document_statistics(docs, fit_ngram_model(docs, text), id, text, lang).withColumn(
+    model = fit_ngram_model(docs, text)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    texts = docs.select(F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    order = word_order(texts, lambda data, offsets: _running_logs(NgramModel(**shared.value), data, offsets))
+    stats = materialize(document_statistics(docs, model, id, text, lang).join(order, "text_hash", "left").withColumn(
+        "order_bits", F.coalesce(-F.col("logs") / F.greatest("n_words", F.lit(1)), F.lit(0.0))).withColumn(
         "base_failed",
         (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
     ))
-    quartiles = F.percentile_approx("bits", [0.25, 0.5, 0.75], 10_000)
-    distinct = stats.where(~F.col("base_failed")).groupBy("lang", "text_hash").agg(F.min("bits").alias("bits"))
-    bands = distinct.groupBy("lang").agg(quartiles.alias("q"))
-    bands = bands.select(F.col("lang").alias("of"), "q")
+    one = F.min(F.struct("text_hash", "bits", "order_bits")).alias("one")
+    distinct = stats.where(~F.col("base_failed")).groupBy("lang", "passage").agg(one).select("lang", "one.*")
+    quartiles = lambda name: F.percentile_approx(name, [0.25, 0.5, 0.75], 10_000)
+    bands = distinct.groupBy("lang").agg(quartiles("bits").alias("q"), quartiles("order_bits").alias("order_q"))
+    bands = bands.select(F.col("lang").alias("of"), "q", "order_q")
     wider = F.sqrt(1 + SETTLED_WORDS / F.greatest(F.col("n_words"), F.lit(1)))
-    spread = F.greatest(F.col("q")[2] - F.col("q")[0], LEAST_SPREAD * F.col("q")[1]) * wider
-    inside = F.col("bits").between(F.col("q")[0] - BAND_BELOW * spread, F.col("q")[2] + BAND_ABOVE * spread)
+    spread = lambda q: F.greatest(q[2] - q[0], LEAST_SPREAD * q[1]) * wider
+    q, order_q = F.col("q"), F.col("order_q")
+    inside = F.col("bits").between(q[0] - BAND_BELOW * spread(q), q[2] + BAND_ABOVE * spread(q)) & (
+        F.col("order_bits") <= order_q[2] + BAND_ABOVE * spread(order_q))
     return stats.join(broadcast_if_small(bands), F.col("lang").eqNullSafe(F.col("of")), "left").select(
         F.col("id").alias(id), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"),
-        F.pow(2.0, "bits").alias("perplexity"),
+        F.pow(2.0, "bits").alias("perplexity"), F.pow(2.0, "order_bits").alias("order_perplexity"),
     )
 
 

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 
@@ -47,6 +49,25 @@ def test_a_long_text_is_as_perplexing_as_its_part(spark):
     assert long == pytest.approx(short, rel=1e-4)
 
 
+def test_well_spelt_words_in_random_order_are_rejected(spark):
+    """Made-up sentences of which every word allows three next words; one text has its words shuffled."""
+    draw = random.Random(4)
+    names = list(dict.fromkeys(prose(8, 900).replace(".", "").split()))[:400]
+
+    def chain(n):
+        at = [draw.randrange(400)]
+        while len(at) < n:
+            at.append((at[-1] * 7 + draw.randrange(3)) % 400)
+        return [names[i] for i in at]
+
+    texts = [chain(400) for _ in range(600)]
+    shuffled = chain(400)
+    draw.shuffle(shuffled)
+    rows = [(i, " ".join(t), "en") for i, t in enumerate([*texts, shuffled])]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert [r.doc_id for r in judged if not r.kept] == [600]
+
+
 def test_ngram_probabilities_sum_to_one():
     draw = np.random.default_rng(0).zipf(1.3, 3000) % 40 + 1
     codes, counts = np.unique((draw[:-2] << 14) | (draw[1:-1] << 7) | draw[2:], return_counts=True)
