@@ -100,15 +100,8 @@ class _Flow:
 def route_words(patterns: Mapping[Members, int], targets: Mapping[str | None, float],
                 max_repeats: int = MAX_REPEATS) -> dict[Members, int]:
     """Words each membership pattern gives so that sources meet their targets with the fewest repetitions."""
-    users = defaultdict(int)
-    for members in patterns:
-        for source in members:
-            users[source] += 1
-    given, flow, slots = {}, _Flow(), defaultdict(list)
+    flow, slots = _Flow(), defaultdict(list)
     for members, size in patterns.items():
-        if len(members) == 1 and users[members[0]] == 1:  # nothing to choose
-            given[members] = min(round(targets[members[0]]), max_repeats * size)
-            continue
         for repeat in range(max_repeats):
             slots[members].append(flow.edge("start", ("pattern", members), size, repeat))
         for source in members:
@@ -116,7 +109,7 @@ def route_words(patterns: Mapping[Members, int], targets: Mapping[str | None, fl
     for source in {s for members in slots for s in members}:
         flow.edge(("source", source), "end", round(targets[source]), 0)
     flow.run("start", "end")
-    return given | {members: sum(flow.edges[i ^ 1][1] for i in own) for members, own in slots.items()}
+    return {members: sum(flow.edges[i ^ 1][1] for i in own) for members, own in slots.items()}
 
 
 def word_count(text: Column) -> Column:
@@ -124,6 +117,14 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def _members(docs: DataFrame, source: str) -> Column:
+    """The sorted set of sources of each row; no source is one null."""
+    if not docs.schema[source].dataType.simpleString().startswith("array"):
+        return F.array(F.col(source).cast("string"))
+    return F.array_sort(F.array_distinct(
+        F.when(F.size(source) > 0, F.col(source).cast("array<string>")).otherwise(F.array(F.lit(None).cast("string")))))
+
+
 def _order(id: Column) -> Column:
     return F.xxhash64(id, F.lit(SEED))
 
@@ -189,10 +190,7 @@ def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", source:
     ``source`` holds a name or an array of names; a null one is a source of its own, and so is an empty
     array. Sizes are word counts; a null or empty text has none and is never taken.
     """
-    plain = not docs.schema[source].dataType.simpleString().startswith("array")
-    members = F.array(F.col(source).cast("string")) if plain else F.array_sort(F.array_distinct(
-        F.when(F.size(source) > 0, F.col(source)).otherwise(F.array(F.lit(None).cast("string")))))
-    sizes = materialize(docs.select(F.col(id).alias("id"), members.alias("members"), word_count(F.col(text)).alias("size")))
+    sizes = materialize(docs.select(F.col(id).alias("id"), _members(docs, source).alias("members"), word_count(F.col(text)).alias("size")))
     totals = {tuple(r.members): r.words for r in sizes.groupBy("members").agg(F.sum("size").alias("words")).collect()}
     of_source: dict[str | None, int] = defaultdict(int)
     for names, words in totals.items():
@@ -213,7 +211,7 @@ def mixed_rows(docs: DataFrame, id: str = "doc_id", text: str = "text", source:
     """The mix itself: the columns of ``docs``, each document as often as it is taken."""
     _, plan, _, _ = mix_sources(docs, id, text, source)
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id).alias("id"),
-                       F.array(F.col(source).cast("string")).alias("members"), word_count(F.col(text)).alias("size"))
+                       _members(docs, source).alias("members"), word_count(F.col(text)).alias("size"))
     rows = with_repeats(rows, plan).where("repeats > 0")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "repeats"))).select("row.*")
 

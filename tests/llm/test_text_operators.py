@@ -151,6 +151,14 @@ def test_overlapping_sources_repeat_as_little_as_possible():
     assert route_words({("a",): 10}, {"a": 25}) == {("a",): 25}
 
 
+def test_rows_of_several_sources_are_in_the_mix(spark):
+    sources = [["a"], ["b", "a"], ["b"], [], None]
+    docs = spark.createDataFrame([(i, prose(i, 50), sources[i % 5]) for i in range(100)], "doc_id long, text string, source array<string>")
+    want = {r.id: r.repeats for r in with_repeats(*mix_sources(docs)[:2]).collect() if r.repeats}
+    found = {r.doc_id: r["count"] for r in mixed_rows(docs).groupBy("doc_id").count().collect()}
+    assert found == want and {i % 5 for i in found} == set(range(5))
+
+
 def test_votes_tell_held_out_texts_apart(spark):
     good = [(i, prose(i, 150), 1) for i in range(80)]
     bad = [(100 + i, " | ".join(prose(200 + i, 150).split()), 0) for i in range(80)]
