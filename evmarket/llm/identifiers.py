@@ -29,7 +29,7 @@ _MATCH = "array<struct<kind:string,nth:int,gap:int,match:string,before:string>>"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 
 ROUNDS = 3
-MIN_SEEDS = 5  # distinct known identifiers that a pattern needs
+MIN_SEEDS = 5  # distinct known identifiers, seeds or raised ones, that a pattern needs
 MIN_CONFIDENCE = 0.8
 
 
@@ -72,27 +72,24 @@ def _discover(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
     """Candidates raised to identifiers: (row, start, stop, kind), by scoring patterns and instances in turn.
 
     A pattern is a preceding word and a kind. Its confidence is the summed score of its instances over
-    the number of everything identifier-like after that word; it counts only with MIN_SEEDS distinct seeds
-    or more. An instance scores 1 as a seed and else the confidence of its best pattern.
+    the number of everything identifier-like after that word; it counts only with MIN_SEEDS distinct
+    instances or more that are seeds or were raised before. An instance scores 1 as a seed and else the confidence of its best pattern.
     """
     known = seeds.select("before", "match", "kind", F.lit(1.0).alias("score")).distinct()
     others = candidates.select("before", "match").distinct()
     follow = materialize(known.select("before", "match").union(others).distinct().groupBy("before").count())
-    kinds = known.groupBy("before", "kind").agg(F.count("*").alias("seeds"), F.sum("score").alias("sure"))
-    kinds = materialize(kinds.where(F.col("seeds") >= MIN_SEEDS))
-    raised = None
+    kinds = materialize(known.groupBy("before", "kind").agg(F.count("*").alias("known"), F.sum("score").alias("sure")))
+    total = kinds
     for _ in range(ROUNDS):
-        total = kinds
-        if raised is not None:
-            more = others.join(raised, "match").groupBy("before", "kind").agg(F.sum("score").alias("extra"))
-            total = kinds.join(more, ["before", "kind"], "left").withColumn(
-                "sure", F.col("sure") + F.coalesce("extra", F.lit(0.0)))
-        patterns = total.join(follow, "before").select(
+        patterns = total.where(F.col("known") >= MIN_SEEDS).join(follow, "before").select(
             "before", "kind", (F.col("sure") / F.col("count")).alias("score")
         ).where(F.col("score") >= MIN_CONFIDENCE)
         scored = others.join(broadcast_if_small(patterns), "before")
         raised = materialize(scored.groupBy("match").agg(F.max(F.struct("score", "kind")).alias("best")).select(
             "match", "best.kind", "best.score"))
+        more = others.join(broadcast_if_small(raised), "match").groupBy("before", "kind").agg(
+            F.count("*").alias("known"), F.sum("score").alias("sure"))
+        total = kinds.unionByName(more).groupBy("before", "kind").agg(F.sum("known").alias("known"), F.sum("sure").alias("sure"))
     return candidates.drop("kind").join(broadcast_if_small(raised), "match").select("row", "start", "stop", "kind")
 
 

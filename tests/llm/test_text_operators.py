@@ -123,6 +123,16 @@ def test_contexts_discover_unseen_identifiers(spark):
     assert masked[len(rows) - 1] == rows[-1]
 
 
+def test_discovered_identifiers_lead_to_more(spark):
+    """Made-up numbers: those after "debit" are known only from "charge", which is known from valid cards."""
+    cards = [c for c in (f"{4111111111110000 + i}" for i in range(600)) if brute.luhn(c)]
+    found = [f"4999-{i}" for i in range(6)]
+    rows = [f"charge {c} now" for c in cards] + [f"{w} {c} now" for c in found for w in ("charge", "debit")] + ["debit 4998-1 now"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    last = find_identifiers(docs).where(f"doc_id = {len(rows) - 1}").first()
+    assert [(s.kind, s.start, s.stop) for s in last.found] == [("card", 6, 12)]
+
+
 def test_mix_meets_targets_and_agrees_between_runs(spark):
     docs = documents(spark)
     sizes, plan, of_source, targets = mix_sources(docs)
