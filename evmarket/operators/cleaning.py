@@ -45,6 +45,18 @@ def prepare_fleet(raw: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> Dat
     )
 
 
+def prepare_scraped(rows: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """Rows of a scraped grid as (model, manufacturer, quantity), with dots in the units as thousands separators.
+
+    The grid redraws rows in other markup, so rows equal in all their texts count once.
+    """
+    return rows.distinct().select(
+        null_if_missing("Modelo", tokens).alias("model"),
+        null_if_missing("Fabricante", tokens).alias("manufacturer"),
+        coerce_numeric(F.replace("Quantidade", F.lit("."), F.lit("")), default=0.0, tokens=tokens).alias("quantity"),
+    )
+
+
 def sales_layout(columns: Sequence[str], key: str = "series", year: str = "ano") -> tuple[list[str], str | None]:
     """Month columns in header order and the total column of a stripped sales header.
 
@@ -118,15 +130,19 @@ def city_or_default(c, tokens: Sequence[str] = MISSING_TOKENS):
     return F.coalesce(strip_ws(null_if_missing(c, tokens)), F.lit(UNKNOWN_CITY))
 
 
-def station_features(raw: DataFrame, tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
-    """Stations as (id, city, country_code, state_province, power_kw, is_fast_dc), the region as typed."""
-    return csv_scan_columns(raw, STATION_COLUMNS, tokens).select(
+def station_features(raw: DataFrame, tokens: Sequence[str] = MISSING_TOKENS, keep: Sequence[str] = ()) -> DataFrame:
+    """Stations as (id, city, country_code, state_province, power_kw, is_fast_dc), the region as typed.
+
+    Columns named in ``keep`` follow as stored.
+    """
+    return csv_scan_columns(raw, (*STATION_COLUMNS, *keep), tokens).select(
         "id",
         city_or_default("city", ()).alias("city"),
         F.upper("country_code").alias("country_code"),
         "state_province",
         coerce_numeric("power_kw", default=0.0, tokens=()).alias("power_kw"),
         parse_flag("is_fast_dc").alias("is_fast_dc"),
+        *keep,
     )
 
 
@@ -134,8 +150,9 @@ def prepare_stations(
     raw: DataFrame,
     aliases: DataFrame,
     tokens: Sequence[str] = MISSING_TOKENS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Stations as (id, city, country_code, state, power_kw, is_fast_dc); one row per input row.
+    """Stations as (id, city, country_code, state, power_kw, is_fast_dc) and the ``keep`` columns; one row per input row.
 
     A batch table has its states worked out once per distinct region text; a stream keys each
     micro-batch's rows directly, as a lookup over a stream cannot be computed up front.
@@ -143,6 +160,6 @@ def prepare_stations(
     from evmarket.operators.regions import canonicalize_states
 
     df = canonicalize_states(
-        station_features(raw, tokens), aliases, "state_province", "state", tokens=(), per_distinct_text=not raw.isStreaming,
+        station_features(raw, tokens, keep), aliases, "state_province", "state", tokens=(), per_distinct_text=not raw.isStreaming,
     )
-    return df.select("id", "city", "country_code", "state", "power_kw", "is_fast_dc")
+    return df.select("id", "city", "country_code", "state", "power_kw", "is_fast_dc", *keep)

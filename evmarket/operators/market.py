@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from evmarket.functions.missing import strip_ws
 from evmarket.functions.numbers import round2, truncate_long
 from evmarket.operators.ranking import top_n, with_global_rank
 from evmarket.session import materialize
@@ -152,3 +153,20 @@ def distinct_values(fleet: DataFrame, columns: tuple[str, ...] = ("manufacturer"
 def preview_rows(fleet: DataFrame, n: int = 5) -> DataFrame:
     """A few rows of the table, as a preview."""
     return fleet.limit(n)
+
+
+def fleet_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Units of each manufacturer and model in two listings, and whether it was added, removed or changed.
+
+    Names are compared stripped and in upper case, missing ones as empty text. Units are null where a model is absent.
+    """
+
+    def units(listing: DataFrame, name: str) -> DataFrame:
+        names = [F.upper(strip_ws(F.coalesce(c, F.lit("")))).alias(c) for c in ("manufacturer", "model")]
+        return listing.groupBy(*names).agg(F.sum("quantity").alias(name))
+
+    status = (
+        F.when(F.col("old_units").isNull(), "added").when(F.col("new_units").isNull(), "removed")
+        .when(F.col("old_units") == F.col("new_units"), "unchanged").otherwise("changed")
+    )
+    return units(old, "old_units").join(units(new, "new_units"), ["manufacturer", "model"], "full").withColumn("status", status)

@@ -31,6 +31,14 @@ def kmeans_assign(spark: SparkSession, root: str, k: int = 10, starts: int = 10)
     return labelled.select("id", "latitude", "longitude", "power_kw", "cluster")
 
 
+def kmeans_elbow(spark: SparkSession, root: str, sweep: Sequence[int] = SWEEP, starts: int = 10) -> DataFrame:
+    """(k, inertia): the clustering cost for every number of clusters, to choose how many sites to propose."""
+    z = standardize_features(spark, root)
+    _, inertia = km.fit_sites(z, k=min(sweep), sweep=sweep, starts=starts)
+    rows = [] if z.isEmpty() else sorted(inertia.items())
+    return spark.createDataFrame(rows, "k int, inertia double")
+
+
 def cluster_centers(spark: SparkSession, root: str, k: int = 10, starts: int = 10) -> DataFrame:
     """Cluster centres in original units with their member counts."""
     labelled, _ = _labelled(spark, root, k, starts, ())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from evmarket.operators import cleaning, market
 from evmarket.session import new_run_dir
 from evmarket.sources import html_grid
 from evmarket.sources import tables as src
@@ -43,3 +44,9 @@ def csv_sink(spark: SparkSession, root: str, out_dir: str | None = None) -> Data
     out_dir = out_dir or new_run_dir(spark, "csv_sink")
     rows = html_grid.distinct_fleet_rows(html_grid.grid_rows(src.scan_grid(spark, root)))
     return write_fleet_csv(spark, rows, out_dir)
+
+
+def fleet_refresh_diff(spark: SparkSession, root: str) -> DataFrame:
+    """What a newly scraped grid would change in the fleet listing: models added, removed or changed in units."""
+    scraped = html_grid.distinct_fleet_rows(html_grid.grid_rows(src.scan_grid(spark, root)))
+    return market.fleet_changes(cleaning.prepare_fleet(src.scan_fleet(spark, root)), cleaning.prepare_scraped(scraped))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evmarket.functions.missing import MISSING_TOKENS, strip_ws
+from evmarket.functions.missing import MISSING_TOKENS, null_if_missing, strip_ws
 from evmarket.functions.numbers import coerce_numeric, parse_flag, parse_percent, round0, round2, truncate_long
 from evmarket.functions.text import text_key, title_case
 from evmarket.operators import cleaning, profiling, regions
@@ -119,3 +122,20 @@ def input_validation(spark: SparkSession, root: str, out_dir: str | None = None)
     out_dir = out_dir or new_run_dir(spark, "input_validation")
     counts.coalesce(1).write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+def delivered_inputs(spark: SparkSession, roots: Sequence[str | src.Folder],
+                     names: Sequence[str] = (src.FLEET, src.SALES, src.STATIONS), tokens=MISSING_TOKENS) -> DataFrame:
+    """Where each input of the report was found: (table, origin, path, rows, missing).
+
+    ``roots`` are searched in order and the first that holds a table wins; the search fails on a table that none
+    holds. ``missing`` counts the null, NaN and missing-value texts over all columns.
+    """
+    parts = []
+    for name in names:
+        origin, path = src.locate_table(spark, roots, name)
+        table = src.read_located(spark, path)
+        gaps = [F.count_if(null_if_missing(F.col(f"`{c}`").cast("string"), tokens).isNull()) for c in table.columns]
+        parts.append(table.agg(F.count(F.lit(1)).alias("rows"), sum(gaps, F.lit(0)).cast("long").alias("missing")).select(
+            F.lit(name).alias("table"), F.lit(origin).alias("origin"), F.lit(path).alias("path"), "rows", "missing"))
+    return reduce(DataFrame.unionByName, parts)

@@ -30,10 +30,14 @@ KPI_COLUMNS = (
 
 
 class Inputs:
-    """The three prepared inputs of one report run, with the root and path each table came from."""
+    """The three inputs of one report run, with the root and path each table came from.
 
-    def __init__(self, spark: SparkSession, roots: Sequence[str] | str):
-        roots = [roots] if isinstance(roots, str) else list(roots)
+    Fleet and sales are prepared; stations keep their regions as typed, as only the few sums behind ``metrics``
+    need canonical names.
+    """
+
+    def __init__(self, spark: SparkSession, roots: Sequence[str | src.Folder] | str | src.Folder):
+        roots = [roots] if isinstance(roots, (str, src.Folder)) else list(roots)
         self.origins: dict[str, str] = {}
         self.paths: dict[str, str] = {}
         raw = {}
@@ -43,14 +47,14 @@ class Inputs:
         self.raw = raw
         self.fleet = cleaning.prepare_fleet(raw[src.FLEET])
         self.sales = cleaning.prepare_sales(raw[src.SALES])
-        self.stations = cleaning.prepare_stations(raw[src.STATIONS], raw[src.ALIASES])
+        self.stations = cleaning.station_features(raw[src.STATIONS])
         self._metrics: DataFrame | None = None
 
     @property
     def metrics(self) -> DataFrame:
         """Per-state station metrics, computed once per run and shared by every report part."""
         if self._metrics is None:
-            self._metrics = regions.measure_states(cleaning.station_features(self.raw[src.STATIONS]), self.raw[src.ALIASES])
+            self._metrics = regions.measure_states(self.stations, self.raw[src.ALIASES])
         return self._metrics
 
     def series_sales(self, series: str) -> DataFrame:
@@ -64,11 +68,11 @@ def _series_sales(sales: DataFrame, series: str) -> DataFrame:
 
 def kpi_frame(
     fleet: DataFrame, sales: DataFrame, stations: DataFrame, series: str = NATIONAL_SERIES,
-    metrics: DataFrame | None = None, station_rows: DataFrame | None = None,
+    metrics: DataFrame | None = None,
 ) -> DataFrame:
     """The thirteen headline figures as exactly one row, also for empty inputs.
 
-    ``station_rows`` may name a cheaper frame to count stations from, one with country_code alone.
+    With ``metrics`` given, ``stations`` are only counted and need no more than a country_code.
     """
     one_series = _series_sales(sales, series)
     months = trends.month_columns(one_series)
@@ -93,7 +97,7 @@ def kpi_frame(
         market.top_model(fleet),
         cagr,
         peak,
-        regions.station_count(station_rows if station_rows is not None else stations),
+        regions.station_count(stations),
         regions.recommended_state(metrics),
     ]
     out = parts[0]
@@ -222,7 +226,7 @@ def analysis_report(
 ) -> DataFrame:
     """The whole report as one row of nested structs and arrays."""
     fleet, sales, stations = inputs.fleet, inputs.series_sales(series), inputs.stations
-    kpis = kpi_frame(fleet, sales, stations, series, inputs.metrics, cleaning.station_features(inputs.raw[src.STATIONS]))
+    kpis = kpi_frame(fleet, sales, stations, series, inputs.metrics)
     chart_rows = chart_frame(fleet, sales, stations, series, inputs.metrics)
     charts = nested_charts(chart_rows)
     model_rows = market.top_models(fleet, 50)
@@ -283,16 +287,14 @@ def analysis_report(
 def kpi_summary(spark: SparkSession, root: str, series: str = NATIONAL_SERIES) -> DataFrame:
     """The thirteen headline figures of the report, as one row."""
     inputs = Inputs(spark, root)
-    return kpi_frame(inputs.fleet, inputs.series_sales(series), inputs.stations, series, inputs.metrics,
-                     cleaning.station_features(inputs.raw[src.STATIONS]))
+    return kpi_frame(inputs.fleet, inputs.series_sales(series), inputs.stations, series, inputs.metrics)
 
 
 def report_narrative(spark: SparkSession, root: str, series: str = NATIONAL_SERIES) -> DataFrame:
     """The report's sentences, one row each: kind, position, text and the figures it holds as written."""
     inputs = Inputs(spark, root)
     sales = inputs.series_sales(series)
-    kpis = kpi_frame(inputs.fleet, sales, inputs.stations, series, inputs.metrics,
-                     cleaning.station_features(inputs.raw[src.STATIONS]))
+    kpis = kpi_frame(inputs.fleet, sales, inputs.stations, series, inputs.metrics)
     return narrative_facts(kpis, inputs.fleet, sales, series).select(F.inline(narrative_lines()))
 
 
@@ -311,15 +313,15 @@ def input_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -
 
 def market_report(
     spark: SparkSession,
-    root: str | Sequence[str],
+    root: str | src.Folder | Sequence[str | src.Folder],
     out_dir: str | None = None,
     series: str = NATIONAL_SERIES,
     generated_at: dt.datetime | None = None,
 ) -> DataFrame:
     """The batch job: clean the inputs, build and write the report, keep a copy of the inputs.
 
-    ``root`` may be a list of folders; each table is read, as Parquet or CSV, from the first that
-    holds it at any depth, and its origin is recorded in the report. Outputs under ``out_dir`` replace earlier ones.
+    ``root`` may be a list of folders, each with or without its subfolders (``Folder``); every table is read, as
+    Parquet or CSV, from the first that holds it, and its origin is recorded in the report. Outputs under ``out_dir`` replace earlier ones.
     Returns (output, rows) of what was written.
     """
     out_dir = out_dir or new_run_dir(spark, "market_report")

@@ -85,3 +85,14 @@ def materialize(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path_join(work_dir(df.sparkSession), "rdd-checkpoints"))
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and read it back.
+
+    Like :func:`materialize`, but the plan behind ``df`` is forgotten with all it says about the values. Loops
+    need that, since a checkpoint keeps those facts and the optimiser combines them anew in every round.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -9,6 +9,7 @@ cleaned by the operators, never type-inferred.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,41 +126,61 @@ def scan_aliases(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, ALIASES)
 
 
-def find_table(spark: SparkSession, root: str, name: str) -> str | None:
-    """The path of table ``name`` at any depth under ``root``: ``<name>.parquet``, or else ``<name>.csv``.
+@dataclass(frozen=True)
+class Folder:
+    """A place where inputs are delivered; ``subfolders`` also searches below it, at any depth."""
 
-    The shallowest match wins, then Parquet, then the first path in order. Folders that are tables
-    themselves, and hidden ones, are not searched.
+    path: str
+    subfolders: bool = False
+
+    def __str__(self) -> str:
+        return f"{self.path} and its subfolders" if self.subfolders else self.path
+
+
+def find_table(spark: SparkSession, folder: Folder, name: str) -> str | None:
+    """The path of table ``name`` in ``folder``: ``<name>.parquet``, or else ``<name>.csv``.
+
+    Among subfolders the shallowest match wins, then Parquet, then the first path in order. Folders that
+    are tables themselves, and hidden ones, are not searched.
     """
-    start = spark._jvm.org.apache.hadoop.fs.Path(root)
+    start = spark._jvm.org.apache.hadoop.fs.Path(folder.path)
     files = start.getFileSystem(spark._jsc.hadoopConfiguration())
     level = [start] if files.exists(start) else []
     while level:
-        found = sorted((entry for folder in level for entry in files.listStatus(folder)), key=lambda e: e.getPath().toString())
+        found = sorted((entry for path in level for entry in files.listStatus(path)), key=lambda e: e.getPath().toString())
         for suffix in TABLE_SUFFIXES:
             for entry in found:
                 if entry.getPath().getName() == name + suffix:
                     return entry.getPath().toString()
         level = [e.getPath() for e in found if e.isDirectory() and not e.getPath().getName().startswith((".", "_"))
-                 and not e.getPath().getName().endswith(TABLE_SUFFIXES)]
+                 and not e.getPath().getName().endswith(TABLE_SUFFIXES)] if folder.subfolders else []
     return None
 
 
-def locate_table(spark: SparkSession, roots: Sequence[str], name: str) -> tuple[str, str]:
-    """(root, path) of table ``name`` in the first of ``roots`` that holds it; fails listing every root searched."""
-    for root in roots:
-        path = find_table(spark, root, name)
+def locate_table(spark: SparkSession, roots: Sequence[str | Folder], name: str) -> tuple[str, str]:
+    """(root, path) of table ``name`` in the first of ``roots`` that holds it; fails listing every place searched.
+
+    A root given as a plain path is searched without its subfolders.
+    """
+    folders = [root if isinstance(root, Folder) else Folder(root) for root in roots]
+    for folder in folders:
+        path = find_table(spark, folder, name)
         if path:
-            return root, path
-    raise FileNotFoundError(f"table {name} ({' or '.join(TABLE_SUFFIXES)}) not found under: {', '.join(roots)}")
+            return folder.path, path
+    raise FileNotFoundError(
+        f"table {name} ({' or '.join(name + suffix for suffix in TABLE_SUFFIXES)}) not found in: {', '.join(map(str, folders))}")
 
 
 def read_located(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table that ``locate_table`` found, Parquet or headed CSV."""
-    return read_delimited(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    """Read a table that ``locate_table`` found, Parquet or headed CSV.
+
+    CSV values may hold line breaks, so each file is read by one task; a large table is delivered as a folder
+    of several files, ``<name>.csv/``.
+    """
+    return read_delimited(spark, path, multi_line=True) if path.endswith(".csv") else spark.read.parquet(path)
 
 
-def first_source(spark: SparkSession, roots: Sequence[str], name: str) -> tuple[DataFrame, str]:
+def first_source(spark: SparkSession, roots: Sequence[str | Folder], name: str) -> tuple[DataFrame, str]:
     """Load table ``name`` from the first of ``roots`` that holds it, with the root it came from.
 
     Each table is looked up on its own, so one run may mix origins and formats.

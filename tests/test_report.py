@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from evmarket.operators import cleaning
 from evmarket.plans import report
+from evmarket.sources.tables import Folder
 from tests.fixtures import EXAMPLE_FLEET, EXAMPLE_SALES, EXAMPLE_STATIONS, aliases_df, fleet_df, sales_df, stations_df
 
 
@@ -128,7 +129,8 @@ def test_csv_inputs_in_nested_folders_give_the_same_report(spark, tmp_dir):
     docs = []
     for folder in (root, downloads):
         out = os.path.join(tmp_dir, "out-" + os.path.basename(folder))
-        report.market_report(spark, [os.path.join(tmp_dir, "missing"), folder], out, generated_at=dt.datetime(2025, 1, 1))
+        roots = [os.path.join(tmp_dir, "missing"), Folder(folder, subfolders=True)]
+        report.market_report(spark, roots, out, generated_at=dt.datetime(2025, 1, 1))
         docs.append(read_report(out))
     origins = [doc.pop("meta")["dataset_origin"] for doc in docs]
     assert origins == [root, downloads]
