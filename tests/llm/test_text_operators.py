@@ -185,3 +185,13 @@ def test_operators_accept_an_empty_table(spark):
     docs = documents(spark).limit(0)
     assert judge_quality(docs).count() == near_duplicates(docs).count() == find_identifiers(docs).count() == 0
     assert mixed_rows(docs).count() == 0
+
+
+def test_a_long_text_of_identifier_like_words_and_secrets(spark):
+    """200,000 words with digits in one text; the keys are made up. Reading it takes time in proportion to its length."""
+    key = "9f3A" * 10
+    text = " ".join(f"w{i}" for i in range(200_000)) + f' token = "{key}" ' + "7" * 40
+    [row] = find_identifiers(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    start = text.index(key)
+    assert [(s.kind, s.start, s.stop) for s in row.found] == [("secret", start, start + 40)]
+    assert row.base == [] and row.n_card == 0

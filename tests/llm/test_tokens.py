@@ -1,12 +1,15 @@
+import base64
 import os
 from collections import Counter
 
 import numpy as np
 import pytest
+import tiktoken
 
+from evmarket.llm import token_files
 from evmarket.llm.pieces import TEMPERATURE, Sampler, Vocabulary, decode_pieces, sample_pieces
 from evmarket.llm.token_scan import document_tokens
-from tests.llm.rows import documents
+from tests.llm.rows import documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +66,29 @@ def test_token_scan_stitches_blocks(spark, tmp_dir, block):
     found = document_tokens(spark, tmp_dir, 9, "<u4", block_tokens=block)
     found = sorted((os.path.basename(r.file), r.document, r.start, r.n_tokens) for r in found.collect())
     assert found == [("part-0", 0, 0, 0), ("part-0", 1, 1, 0), ("part-0", 2, 2, 2), ("part-0", 3, 5, 1), ("part-1", 0, 0, 4)]
+
+
+@pytest.mark.parametrize("cores", [1, 3, 16])
+def test_counts_hold_however_the_table_is_cut(spark, tmp_dir, cores):
+    """The table is written, encoded and counted with different numbers of tasks; texts may be null and ids repeat."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(ranks, "rb") as lines:
+        table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.read().splitlines())}
+    coder = tiktoken.Encoding("test", pat_str=token_files.PATTERN, mergeable_ranks=table, special_tokens={})
+    texts = [None, "", "\n", *(prose(i, i) for i in range(400))]
+    rows = [(None if i % 50 == 7 else i % 300, text) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(5).write.option("parquet.block.size", 4096).parquet(f"{tmp_dir}/docs")
+    settings = {"spark.sql.leafNodeDefaultParallelism": "2", "spark.sql.files.maxPartitionBytes": "30000", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        docs = spark.read.parquet(f"{tmp_dir}/docs")
+        token_files.write_token_files(docs, f"{tmp_dir}/tokens", ranks)
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", str(cores))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(7000 * cores))
+        found = token_files.count_tokens(spark.read.parquet(f"{tmp_dir}/docs"), f"{tmp_dir}/tokens").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
+    assert sorted(map(tuple, found), key=str) == sorted(((i, len(coder.encode_ordinary(t or ""))) for i, t in rows), key=str)
