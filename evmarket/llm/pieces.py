@@ -29,7 +29,7 @@ SAMPLES = 2
 TEMPERATURE = 2.0  # above 1 the samples differ more
 SEED = 5
 # Text per lattice; its arrays take some two hundred times as much memory.
-BLOCK_BYTES = 1 << 19
+BLOCK_BYTES = 1 << 18
 BLANK = "▁"
 
 _U = np.uint64

@@ -27,7 +27,7 @@ WINDOW_WORDS = 13
 # holds. A fuller map lets more windows through to the exact comparison and never changes a result.
 FILTER_BITS = 28
 # Words whose hashes a task gathers before it sends them, and bytes of text per bucket of the hash range.
-GROUP_WORDS = 4_000_000
+GROUP_WORDS = 2_000_000
 BUCKET_TEXT_BYTES = 16 << 20
 
 _U = np.uint64
@@ -170,7 +170,7 @@ def _send_windows(shared, window: int, block: int, bucket_bits: int):
             mark = rows.column(2).to_numpy(zero_copy_only=False)[owner[at]]
             parts.append((doc, mark, place[at].astype(np.int32), _rolling(word_hashes, window)[at], low[at]))
             held += len(at)
-            if held >= GROUP_WORDS // 4:
+            if held >= GROUP_WORDS // 2:
                 yield from packed(parts)
                 parts, held = [], 0
         if held:

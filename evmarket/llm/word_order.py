@@ -116,8 +116,11 @@ def _packed(numbers: np.ndarray) -> bytes:
     return (even[::2] | even[1::2] << 4).tobytes()
 
 
-def _count_range(table: pa.Table) -> pa.Table:
-    """Count the pairs of one hash range and sum their log-probabilities by text."""
+def _count_range(table: pa.Table, n_parts: int) -> pa.Table:
+    """Count the pairs of one hash range and sum their log-probabilities by text.
+
+    The sums are packed by ranges of texts, as every text has pairs in most ranges.
+    """
 
     def column(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(table[name].to_pylist()), kind)
@@ -143,8 +146,20 @@ def _count_range(table: pa.Table) -> pa.Table:
         sums -= np.bincount((first & _U((1 << 28) - 1)).astype(np.int64), np.log2(others + PRIOR), len(texts))
         sums /= copies
     known, at = np.unique(column("known_texts", np.int64), return_index=True)
-    return pa.table({"text_hash": np.concatenate([texts, known]),
-                     "logs": np.concatenate([sums, column("known", float)[at]])})
+    texts, sums = np.concatenate([texts, known]), np.concatenate([sums, column("known", float)[at]])
+    home = texts % n_parts
+    order = np.argsort(home, kind="stable")
+    edges = np.searchsorted(home[order], np.arange(n_parts + 1))
+    packed = [(texts[own].tobytes(), sums[own].astype(np.float32).tobytes())
+              for own in (order[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True))]
+    return pa.table({"home": pa.array(range(n_parts), pa.int32()), "texts": [t for t, _ in packed], "logs": [x for _, x in packed]})
+
+
+def _sum_texts(table: pa.Table) -> pa.Table:
+    """Add up the sums that all ranges found for one range of texts."""
+    texts, at = np.unique(np.frombuffer(b"".join(table["texts"].to_pylist()), np.int64), return_inverse=True)
+    logs = np.frombuffer(b"".join(table["logs"].to_pylist()), np.float32)
+    return pa.table({"text_hash": texts, "logs": np.bincount(at, logs, len(texts)).astype(float)})
 
 
 def word_order(texts: DataFrame, spelling: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
@@ -196,5 +211,6 @@ def word_order(texts: DataFrame, spelling: Callable[[np.ndarray, np.ndarray], np
             yield pa.RecordBatch.from_arrays([pa.array(part_numbers, pa.int32()), *(pa.array(x, pa.binary()) for x in binary)],
                                              [field.split()[0] for field in _DEALT.split(", ")])
 
-    return texts.mapInArrow(deal, _DEALT).groupBy("part").applyInArrow(_count_range, "text_hash long, logs double").groupBy(
-        "text_hash").agg(F.sum("logs").alias("logs"))
+    counted = texts.mapInArrow(deal, _DEALT).groupBy("part").applyInArrow(
+        lambda table: _count_range(table, n_parts), "home int, texts binary, logs binary")
+    return counted.groupBy("home").applyInArrow(_sum_texts, "text_hash long, logs double")
