@@ -41,7 +41,8 @@ _INLINE = {
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
 _MAIN = {"article", "main"}
-# Elements and words of class, id and role that name a part outside the article.
+# Elements and names of class, id and role that mark a part outside the article. A name counts when all its words
+# are listed here or merely say what kind of box it is, or whose: "ad-slot" does, "share-price" and "with-sidebar" don't.
 _BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog"}
 _BOILERPLATE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
@@ -49,6 +50,11 @@ _BOILERPLATE_NAMES = {
     "newsletter", "notice", "pagination", "popup", "promo", "related", "search", "share", "sidebar", "signup", "social",
     "sponsor", "sponsored", "subscribe", "widget",
 }
+_BOX_NAMES = {
+    "area", "article", "bar", "block", "bottom", "box", "buttons", "container", "content", "form", "inner", "item", "items", "left",
+    "link", "links", "list", "main", "outer", "page", "panel", "post", "reader", "right", "section", "site", "slot", "top", "unit",
+    "user", "wrap", "wrapper",
+}
 
 
 @dataclass
@@ -73,11 +79,14 @@ class Block:
 
 def _open(tag: str, rest: str, parent: _Element) -> _Element:
     names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(rest)) if "=" in rest else ""
-    words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+    names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower().split()
+    parts = [set(re.split(r"[^a-z]+", name)) - {""} for name in names]
+    words = set().union(*parts)
     main = parent.main or tag in _MAIN or "role" in rest and "main" in words
     # A header within an article holds its title.
-    named = tag in _BOILERPLATE_TAGS or bool(words & _BOILERPLATE_NAMES) or not parent.main and (tag == "header" or "header" in words)
-    label = f"{tag}.{'.'.join(sorted(words - {''}))}" if words - {""} else tag
+    named = tag in _BOILERPLATE_TAGS or any(
+        part & _BOILERPLATE_NAMES and part <= _BOILERPLATE_NAMES | _BOX_NAMES for part in parts) or not parent.main and (tag == "header" or "header" in words)
+    label = f"{tag}.{'.'.join(sorted(words))}" if words else tag
     return _Element(tag, f"{parent.path}/{label}", main, parent.boilerplate or named and tag not in ("html", "body", "article", "main"))
 
 

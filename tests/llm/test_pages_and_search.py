@@ -59,3 +59,10 @@ def test_nearest_codes_match_brute_force(spark):
     for r in nearest_codes(codes, codes.where("id % 50 = 0"), k=7).orderBy("query_id", "rank").collect():
         found.setdefault(r.query_id, []).append((r.distance, r.id))
     assert found == {q: sorted(((known[q] ^ c).bit_count(), i) for i, c in known.items() if i != q)[:7] for q in range(0, 400, 50)}
+
+
+def test_names_mark_a_part_only_as_a_whole():
+    """Words such as search and sidebar within longer names drop nothing; names that are nothing else do."""
+    page = ('<div id="page" class="with-sidebar"><article><p>one</p><div class="share-price">two</div><p class="search-results">three</p>'
+            '<div class="social-share-buttons">off</div><div class="adSlot">off</div></article><div class="sidebar">off</div></div>')
+    assert [b.text for b in parse(page) if not b.boilerplate] == ["one", "two", "three"]
