@@ -51,7 +51,8 @@ def km_chord(km: float) -> float:
     return 2 * math.sin(min(km / EARTH_RADIUS_KM, math.pi) / 2)
 
 
-def _cube(point: Column, width: float) -> Column:
+def cube(point: Column, width: float) -> Column:
+    """The cube of the given width that holds a point."""
     return F.struct(*(F.floor(point[axis] / width).alias(axis) for axis in "xyz"))
 
 
@@ -59,14 +60,14 @@ def _cubes_around(point: Column, width: float) -> Column:
     """The point's cube and its 26 neighbours."""
     steps = F.array(*(F.struct(*(F.lit(step).alias(axis) for axis, step in zip("xyz", (i, j, k))))
                       for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)))
-    own = _cube(point, width)
+    own = cube(point, width)
     return F.transform(steps, lambda step: F.struct(*((own[axis] + step[axis]).alias(axis) for axis in "xyz")))
 
 
 def _first_width(places: DataFrame) -> float:
     """The widest cube, in steps of four, of which none holds more than CUBE_PLACES of the distinct places."""
     widths = [_DIAMETER / 4 ** i for i in range(1, 13)]
-    cubes = F.array(*(F.struct(F.lit(w).alias("width"), _cube(F.col("point"), w).alias("cube")) for w in widths))
+    cubes = F.array(*(F.struct(F.lit(w).alias("width"), cube(F.col("point"), w).alias("cube")) for w in widths))
     fullest = places.select(F.explode(cubes).alias("c")).groupBy("c.width", "c.cube").count().groupBy("width").agg(
         F.max("count").alias("most"))
     fit = fullest.where(F.col("most") <= CUBE_PLACES).agg(F.max("width")).first()[0]
@@ -86,7 +87,7 @@ def nearest_km(places: DataFrame, others: DataFrame) -> DataFrame:
     width = _first_width(targets.withColumnRenamed("target", "point"))
     while True:
         near = waiting.select(*PLACE, "point", F.explode(_cubes_around(F.col("point"), width)).alias("cube")).join(
-            targets.select(_cube(F.col("target"), width).alias("cube"), "target"), "cube")
+            targets.select(cube(F.col("target"), width).alias("cube"), "target"), "cube")
         found = near.groupBy(*PLACE).agg(F.min(chord(F.col("point"), F.col("target"))).alias("straight"))
         last = width >= _DIAMETER
         tried = stored(waiting.join(found, list(PLACE), "left"), "places")
@@ -106,7 +107,7 @@ def within_km(left: DataFrame, right: DataFrame, km: float) -> DataFrame:
     """
     width = max(km_chord(km) * (1 + 1e-9), 1e-9)
     pairs = left.withColumn("cube", F.explode(_cubes_around(F.col("point"), width))).join(
-        right.withColumnRenamed("point", "target").withColumn("cube", _cube(F.col("target"), width)), "cube")
+        right.withColumnRenamed("point", "target").withColumn("cube", cube(F.col("target"), width)), "cube")
     return pairs.withColumn("km", chord_km(chord(F.col("point"), F.col("target")))).where(F.col("km") <= km).drop(
         "cube", "point", "target")
 

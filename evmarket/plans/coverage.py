@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evmarket.operators import cleaning, geography, history, regions
+from evmarket.operators import cleaning, geography, history, networks, regions
 from evmarket.operators.geography import PLACE
 from evmarket.session import broadcast_if_small, stored
 from evmarket.sources import tables as src
 
 SITE_RADIUS_KM, SITES = 10.0, 10
 DEMAND_RADIUS_KM = 100.0
+HOP_KM = 50.0
 
 
 def located_stations(spark: SparkSession, root: str, code: str = "BR") -> DataFrame:
@@ -91,3 +92,17 @@ def connector_gaps(spark: SparkSession, root: str, code: str = "BR") -> DataFram
     return states.crossJoin(connectors).join(counted, ["state", "connector"], "left").select(
         "state", "connector", F.coalesce("stations", F.lit(0)).alias("stations"),
         F.try_divide(100.0 * F.coalesce("stations", F.lit(0)), F.col("equipped").cast("double")).alias("share_pct"))
+
+
+def charging_networks(spark: SparkSession, root: str, hop: float = HOP_KM, code: str = "BR") -> DataFrame:
+    """Areas an electric car can cross by driving at most ``hop`` km from one fast charger to the next.
+
+    One row per network, with its southernmost place, its number of places and stations, and its known states.
+    """
+    fast = stored(located_stations(spark, root, code).where("is_fast_dc").select("id", "state", *PLACE).distinct(), "networks")
+    members = fast.join(networks.place_networks(fast, hop), list(PLACE))
+    place = F.struct(*PLACE)
+    return members.groupBy("network").agg(
+        F.min(place).alias("south"), F.countDistinct(place).alias("places"), F.countDistinct("id").alias("stations"),
+        F.sort_array(F.collect_set(F.when(F.col("state") != regions.UNKNOWN_STATE, F.col("state")))).alias("states"),
+    ).select("south.*", "places", "stations", "states")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from evmarket.operators import cleaning, market
+from evmarket.operators import cleaning, market, matching
 from evmarket.session import new_run_dir
 from evmarket.sources import html_grid
 from evmarket.sources import tables as src
@@ -50,3 +50,10 @@ def fleet_refresh_diff(spark: SparkSession, root: str) -> DataFrame:
     """What a newly scraped grid would change in the fleet listing: models added, removed or changed in units."""
     scraped = html_grid.distinct_fleet_rows(html_grid.grid_rows(src.scan_grid(spark, root)))
     return market.fleet_changes(cleaning.prepare_fleet(src.scan_fleet(spark, root)), cleaning.prepare_scraped(scraped))
+
+
+def model_matching(spark: SparkSession, root: str, threshold: float = matching.THRESHOLD) -> DataFrame:
+    """Every car of the fleet listing with the most similar car of the scraped grid, whatever way each is written."""
+    scraped = html_grid.distinct_fleet_rows(html_grid.grid_rows(src.scan_grid(spark, root)))
+    return matching.most_similar(
+        matching.car_keys(cleaning.prepare_fleet(src.scan_fleet(spark, root))), matching.car_keys(cleaning.prepare_scraped(scraped)), threshold)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from evmarket.functions.numbers import round2
-from evmarket.operators import cleaning, regions, trends
+from evmarket.operators import cleaning, forecast, regions, trends
+from evmarket.session import new_run_dir, stored
 from evmarket.sources import tables as src
 
 
@@ -81,3 +82,14 @@ def sales_by_powertrain(spark: SparkSession, root: str) -> DataFrame:
         "series",
         F.when(state_year != 0, round2(F.col("units") / state_year * 100)).alias("share_pct"),
     )
+
+
+def sales_forecast(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly units of each series for its latest, incomplete year, to plan charging capacity ahead.
+
+    ``out_dir`` receives a one-row table with the forecast's error in the months already reported.
+    """
+    prepared = prepared_sales(spark, root)
+    months = stored(forecast.next_year_months(prepared), "sales_forecast")
+    forecast.forecast_error(months, prepared).write.parquet(out_dir or new_run_dir(spark, "sales_forecast_error"))
+    return months

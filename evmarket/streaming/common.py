@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -80,3 +81,40 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+def keep_merged(
+    stream: DataFrame,
+    table_dir: str,
+    merge: Callable[[DataFrame], DataFrame],
+    each_batch: Callable[[DataFrame, int], None] | None = None,
+) -> DataFrame:
+    """Merge the arriving rows of ``stream`` into a stored table until all have been taken; return the table.
+
+    ``merge`` reduces rows to rows with the same columns. It must not matter in which order and in how many parts
+    it sees them, nor whether it sees some twice. ``table_dir`` holds ``changes/`` (each micro-batch merged by itself),
+    ``current/`` (the whole table, written once at the end of every run that took something) and ``_checkpoint/``.
+    A run that stopped before its end leaves its changes to the next one. ``each_batch`` sees every batch first.
+    """
+    spark, schema = stream.sparkSession, stream.schema
+    changes_dir, current_dir = path_join(table_dir, "changes"), path_join(table_dir, "current")
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        if each_batch:
+            each_batch(batch, batch_id)
+        merge(batch).write.mode("overwrite").parquet(version_path(changes_dir, batch_id))
+
+    run_to_end(
+        stream.writeStream.foreachBatch(take)
+        .option("checkpointLocation", path_join(table_dir, "_checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    stored = latest_version(spark, current_dir)
+    changes = versions_after(spark, changes_dir, version_number(stored) if stored else -1)
+    if changes:
+        parts = [stored, *changes] if stored else changes
+        rows = spark.read.schema(schema).parquet(*parts)
+        whole = merge(rows) if len(parts) > 1 else rows
+        whole.write.mode("overwrite").parquet(version_path(current_dir, version_number(changes[-1])))
+    return read_latest(spark, current_dir, schema)

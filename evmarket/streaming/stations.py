@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evmarket.operators import cleaning, regions, versions
 from evmarket.operators.ranking import with_global_rank
 from evmarket.session import new_run_dir, path_join
 from evmarket.sources import tables as src
-from evmarket.streaming.common import (
-    latest_version, read_latest, run_to_end, stream_table, version_number, version_path, versions_after,
-)
-
-
-COMPACT_EVERY = 20  # batches
+from evmarket.streaming.common import keep_merged, read_latest, run_to_end, stream_table, version_path
 
 
 def upsert_stations(
@@ -22,41 +18,18 @@ def upsert_stations(
     table_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Merge station versions arriving as files under ``source`` into the current table.
+    """Merge station versions arriving as files under ``source`` into the current table, and return it.
 
-    ``table_dir`` holds ``changes/`` (each micro-batch's latest versions), ``current/`` (the full table
-    after every COMPACT_EVERY batches), ``quarantine/`` (rows with a null id, one folder per batch) and
-    ``_checkpoint/``. A batch is written in proportion to its own size; the changes since the last full
-    table are merged on reading. Returns the current table.
+    ``table_dir`` is laid out as :func:`keep_merged` says, with ``quarantine/`` beside it for rows with a null id,
+    one folder per batch.
     """
-    schema = spark.read.parquet(source).schema
-    current_dir, changes_dir = path_join(table_dir, "current"), path_join(table_dir, "changes")
     quarantine_dir = path_join(table_dir, "quarantine")
 
-    def merged(upto: int | None = None) -> DataFrame:
-        """The latest versions of the last full table below ``upto`` and all changes after it."""
-        full = latest_version(spark, current_dir, before=upto)
-        parts = [full] if full else []
-        parts += versions_after(spark, changes_dir, version_number(full) if full else -1)
-        rows = spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
-        return versions.latest_versions(rows)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*schema.fieldNames())
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
         versions.quarantined(batch).write.mode("overwrite").parquet(version_path(quarantine_dir, batch_id))
-        versions.latest_versions(batch).write.mode("overwrite").parquet(version_path(changes_dir, batch_id))
-        if (batch_id + 1) % COMPACT_EVERY == 0:
-            merged(batch_id).write.mode("overwrite").parquet(version_path(current_dir, batch_id))
 
-    query = (
-        stream_table(spark, source, schema, max_files_per_trigger)
-        .writeStream.foreachBatch(merge)
-        .option("checkpointLocation", path_join(table_dir, "_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(query)
-    return merged()
+    stream = stream_table(spark, source, spark.read.parquet(source).schema, max_files_per_trigger)
+    return keep_merged(stream, table_dir, versions.latest_versions, set_aside)
 
 
 def station_upsert(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
@@ -114,3 +87,35 @@ def stream_state_ranking(
 def stations_stream_ranking(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """The state ranking kept up to date from the station stream."""
     return stream_state_ranking(spark, root, work or new_run_dir(spark, "stations_stream_ranking"))
+
+
+def first_seen(rows: DataFrame) -> DataFrame:
+    """(state_province, id, updated_at): when each station was first published under each region text."""
+    return rows.groupBy("state_province", "id").agg(F.min(versions.STAMP).alias(versions.STAMP))
+
+
+def stream_stations_added(
+    spark: SparkSession,
+    root: str,
+    work: str,
+    code: str = "BR",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """(state, month, stations): stations newly added per state and month, from the arriving station rows.
+
+    A station is added in the month of its earliest version in a state, so later versions and repeated rows add
+    nothing. There is no watermark: a late row moves its station to the older month however late it is. Rows
+    without an id are left out. Regions are named when the counts are read, so no Python runs on arriving rows.
+    """
+    source = src.table_path(root, src.STATIONS)
+    stream = stream_table(spark, source, spark.read.parquet(source).schema, max_files_per_trigger)
+    rows = regions.country_filter(cleaning.station_features(stream, keep=(versions.STAMP,)), code).where("id IS NOT NULL")
+    seen = keep_merged(rows.select("state_province", "id", versions.STAMP), work, first_seen)
+    named = regions.canonicalize_states(seen, src.scan_aliases(spark, root), tokens=(), per_distinct_text=True)
+    added = named.groupBy("state", "id").agg(F.min(versions.STAMP).alias("since"))
+    return added.groupBy("state", F.trunc("since", "month").alias("month")).agg(F.count(F.lit(1)).alias("stations"))
+
+
+def stations_added_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """How many stations each state gained in each month, kept up to date from the station stream."""
+    return stream_stations_added(spark, root, work or new_run_dir(spark, "stations_added_stream"))

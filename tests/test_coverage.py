@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from evmarket.operators import geography
+from evmarket.operators import geography, networks
 from evmarket.plans import coverage
 from tests.fixtures import aliases_df, sales_df, station, stations_df
 
@@ -136,3 +136,45 @@ def test_connector_gaps(spark, tmp_dir):
         ("Sao Paulo", "CCS2"): (1, 50.0), ("Sao Paulo", "Type 2"): (1, 50.0), ("Rio de Janeiro", "CCS2"): (1, 100.0),
         ("Rio de Janeiro", "Type 2"): (0, 0.0), ("Maranhao", "CCS2"): (0, None), ("Maranhao", "Type 2"): (0, None),
         ("Rio Grande do Sul", "CCS2"): (1, 100.0), ("Rio Grande do Sul", "Type 2"): (1, 100.0)}
+
+
+def plain_networks(places, hop):
+    """Groups of places joined by hops, found place by place."""
+    open_, groups = set(places), set()
+    while open_:
+        group = waiting = {open_.pop()}
+        while waiting:
+            waiting = {o for o in open_ if any(km(o, p) <= hop for p in waiting)}
+            open_ -= waiting
+            group = group | waiting
+        groups.add(frozenset(group))
+    return groups
+
+
+@pytest.mark.parametrize("n,hop", [(150, 5.0), (150, 12.0), (150, 900.0), (150, 30000.0), (0, 50.0)])
+def test_networks_equal_a_plain_search(spark, n, hop):
+    given = places(4, n)
+    found = {}
+    for r in networks.place_networks(frame(spark, given + given[:9]), hop).collect():
+        found.setdefault(str(r.network), []).append((r.latitude, r.longitude))
+    assert sum(map(len, found.values())) == len(set(given))
+    assert set(map(frozenset, found.values())) == plain_networks(given, hop)
+
+
+def test_groups_of_a_long_chain_and_a_hub(spark):
+    draw = random.Random(1)
+    names = draw.sample(range(1000), 200)
+    links = [*zip(names[:100], names[1:101], strict=True), *((names[101], n) for n in names[102:]), (5000, 5000), (names[0], names[1])]
+    found = dict(map(tuple, networks.connected_groups(spark.createDataFrame(links, "node long, top long")).collect()))
+    chain, hub = names[:101], names[101:]
+    assert found == {n: min(group) for group in (chain, hub) for n in group if n != min(group)}
+
+
+def test_charging_networks(spark, tmp_dir):
+    fast = [station("1", "a", "BR", "SP", "7", "1", -23.0, -46.0), station("1", "a", "BR", "SP", "7", "1", -23.0, -46.0),
+            station("2", "a", "BR", "RJ", "7", "1", -23.3, -46.1), station(None, "a", "BR", None, "7", "1", -23.3, -46.2),
+            station("3", "a", "BR", "N/A", "7", "1", 1.0, 179.9), station("4", "a", "BR", None, "7", "1", 1.0, -179.9),
+            station("5", "a", "BR", "SP", "7", "0", -23.2, -46.0), station("6", "a", "US", "SP", "7", "1", -23.2, -46.0)]
+    store(spark, tmp_dir, fast)
+    assert sorted(map(tuple, coverage.charging_networks(spark, tmp_dir).collect())) == [
+        (-23.3, -46.2, 3, 2, ["Rio de Janeiro", "Sao Paulo"]), (1.0, -179.9, 2, 2, [])]

@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from evmarket.operators import versions
@@ -56,18 +57,52 @@ def test_kept_columns_come_from_one_version(spark):
     assert {i: r[1] for i, r in found.items() if i < "5"} == {"1": "A2", "2": "B", "3": "C", "4": "D"}
 
 
-def test_upsert_writes_only_the_batch_and_survives_compaction(spark, tmp_dir, monkeypatch):
-    from evmarket.streaming import stations
-
-    monkeypatch.setattr(stations, "COMPACT_EVERY", 3)
+def test_every_run_stores_the_current_table(spark, tmp_dir):
     source, table = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "tbl")
-    for i in range(7):
+    for i in range(3):
         rows = [station(str(i), f"C{i}", "BR", "SP", "10", "1"), station("x", f"X{i}", "BR", "SP", "10", "1", ts=f"2024-02-0{i + 1} 00:00:00")]
-        write_parts(spark, rows, STATION_SCHEMA, source, 1)
-        got = {r.id: r.city for r in upsert_stations(spark, source, table).collect()}
-        assert got == {**{str(j): f"C{j}" for j in range(i + 1)}, "x": f"X{i}"}
+        write_parts(spark, rows, STATION_SCHEMA, source, 2)
+        want = {**{str(j): f"C{j}" for j in range(i + 1)}, "x": f"X{i}"}
+        for _ in range(2):
+            assert {r.id: r.city for r in upsert_stations(spark, source, table).collect()} == want
+        stored = spark.read.parquet(os.path.join(table, "current", f"v={i:012d}"))
+        assert {r.id: r.city for r in stored.collect()} == want
         assert spark.read.parquet(os.path.join(table, "changes", f"v={i:012d}")).count() == 2
-    assert sorted(os.listdir(os.path.join(table, "current"))) == [f"v={n:012d}" for n in (2, 5)]
+    assert len(os.listdir(os.path.join(table, "current"))) == 3
+
+
+def test_changes_of_a_run_that_stopped_reach_the_table(spark, tmp_dir, monkeypatch):
+    from evmarket.streaming import common
+
+    source, table = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "tbl")
+    write_parts(spark, versions_rows()[:4], STATION_SCHEMA, source, 2)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(common, "latest_version", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            upsert_stations(spark, source, table, max_files_per_trigger=1)
+    assert not os.path.exists(os.path.join(table, "current"))
+    assert {r.id: r.city for r in upsert_stations(spark, source, table).collect()} == {"1": "A2", "2": "B"}
+
+
+def test_stations_added_whatever_the_batches(spark, tmp_dir):
+    from evmarket.streaming.stations import stream_stations_added
+
+    t = "2023-{:02d}-15 12:00:00".format
+    rows = [
+        station("1", "a", "br", "SP", "7", "1", ts=t(5)), station("1", "a", "BR", " sao paulo", "9", "1", ts=t(3)),
+        station("1", "a", "BR", "RJ", "7", "1", ts=t(6)), station("2", "a", "BR", "SP", "7", "1", ts=t(3)),
+        station("2", "a", "BR", "SP", "7", "1", ts=t(3)), station("3", "a", "BR", None, "7", "1", ts=t(4)),
+        station(None, "a", "BR", "SP", "7", "1", ts=t(1)), station("4", "a", "US", "SP", "7", "1", ts=t(1)),
+        station("5", "a", " BR", "SP", "7", "1", ts=t(1)), station("3", "a", "BR", "N/A", "7", "1", ts=t(2)),
+    ]
+    want = {("Sao Paulo", dt.date(2023, 3, 1), 2), ("Rio de Janeiro", dt.date(2023, 6, 1), 1), ("Nao informado", dt.date(2023, 2, 1), 1)}
+    for name, order in (("one", rows), ("two", rows[::-1])):
+        root, work = os.path.join(tmp_dir, name), os.path.join(tmp_dir, f"{name}-work")
+        aliases_df(spark, ALIASES).write.parquet(os.path.join(root, "state_aliases.parquet"))
+        for part in (order[:4], order[4:]):
+            write_parts(spark, part, STATION_SCHEMA, os.path.join(root, "charging_stations.parquet"), 2)
+            added = stream_stations_added(spark, root, work, max_files_per_trigger=1)
+        assert sorted(map(tuple, added.collect())) == sorted(want)
 
 
 def test_live_ranking_survives_a_restart(spark, tmp_dir):
