@@ -7,6 +7,10 @@ points for all models with numpy and emits per-(model, cluster) partial sums, wh
 shuffle reduces to the new centres. Seeding is k-means|| run the same batched way: a few
 oversampling passes give O(k) candidates per model, which k-means++ reduces to k on the driver.
 Only model parameters and candidates - O(models x k) points - travel to the driver.
+
+Where there are many points, the models first settle on the means of small cells, then on the points
+themselves. By then centres hardly move, so most cells, and most points of the others, cannot change their
+cluster any more: they are summed once, and only the points between two clusters take part in every pass.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from evmarket.functions.numbers import coerce_numeric
@@ -104,6 +108,7 @@ STEP_SCHEMA = (
     "model int, cluster int, w double, s0 double, s1 double, s2 double, cost double, "
     "far double, f0 double, f1 double, f2 double"
 )
+STEP_COLUMNS = tuple(column.split()[0] for column in STEP_SCHEMA.split(", "))
 
 
 def _seed_step(models: dict[int, np.ndarray], step: int, seed: int):
@@ -167,47 +172,149 @@ def _sample_step(models: dict[int, np.ndarray], sizes: dict[int, int], step: int
     return run
 
 
-def _lloyd_step(models: dict[int, np.ndarray]):
-    """Per partition, per (model, cluster): weight, weighted sums and cost.
+class _Sums:
+    """Per (model, cluster): weight, weighted sums and cost of the points added.
 
     The point farthest from its centre (the replacement for a cluster that empties) is
     reported on the row of its own cluster; other clusters report -1.
     """
 
+    def __init__(self):
+        self.parts: dict[int, list[np.ndarray]] = {}
+
+    def add(self, model: int, k: int, x: np.ndarray, w: np.ndarray, label: np.ndarray, dmin: np.ndarray, spread=0.0) -> None:
+        """``dmin`` is the squared distance to the own centre, ``spread`` the cost within each of ``x`` if it stands for several."""
+        if not len(x):
+            return
+        part = [
+            np.bincount(label, weights=w, minlength=k),
+            *[np.bincount(label, weights=w * x[:, j], minlength=k) for j in range(3)],
+            np.bincount(label, weights=w * dmin + spread, minlength=k),
+        ]
+        far = np.full(k, -1.0)
+        far_pt = np.zeros((k, 3))
+        i = int(np.argmax(dmin))
+        far[label[i]] = dmin[i]
+        far_pt[label[i]] = x[i]
+        if model in self.parts:
+            old = self.parts[model]
+            sums = [old[i] + part[i] for i in range(5)]
+            better = far > old[5]
+            self.parts[model] = sums + [np.where(better, far, old[5]), np.where(better[:, None], far_pt, old[6])]
+        else:
+            self.parts[model] = part + [far, far_pt]
+
+    def frame(self, *others: str) -> pd.DataFrame:
+        """A row per (model, cluster), with nulls in the columns ``others``."""
+        rows = []
+        for model, a in self.parts.items():
+            for c in np.nonzero(a[0] > 0)[0]:
+                rows.append((model, int(c), a[0][c], a[1][c], a[2][c], a[3][c], a[4][c], a[5][c], *a[6][c]))
+        return pd.DataFrame(rows, columns=STEP_COLUMNS).assign(**dict.fromkeys(others))
+
+
+def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each point's nearest centre, its squared distance, and all squared distances."""
+    d = _sq_dist(x, centres)
+    label = d.argmin(axis=1)
+    return label, d[np.arange(len(x)), label], d
+
+
+def _lead(label: np.ndarray, dmin: np.ndarray, d: np.ndarray) -> np.ndarray:
+    """How much nearer the nearest centre is than the second. ``d`` is used up."""
+    d[np.arange(len(d)), label] = np.inf
+    return np.sqrt(d.min(axis=1)) - np.sqrt(dmin)
+
+
+def _lloyd_step(models: dict[int, np.ndarray]):
+    """The sums of each partition's points for every model."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict[int, list[np.ndarray]] = {}
+        sums = _Sums()
         for pdf in batches:
             if pdf.empty:
                 continue
             x, w, _ = _points(pdf)
-            wx = w[:, None] * x
             for model, centres in models.items():
-                k = len(centres)
-                d = _sq_dist(x, centres)
-                label = d.argmin(axis=1)
-                dmin = np.take_along_axis(d, label[:, None], axis=1)[:, 0]
-                part = [
-                    np.bincount(label, weights=w, minlength=k),
-                    *[np.bincount(label, weights=wx[:, j], minlength=k) for j in range(3)],
-                    np.bincount(label, weights=w * dmin, minlength=k),
-                ]
-                far = np.full(k, -1.0)
-                far_pt = np.zeros((k, 3))
-                i = int(np.argmax(dmin))
-                far[label[i]] = dmin[i]
-                far_pt[label[i]] = x[i]
-                if model in acc:
-                    old = acc[model]
-                    sums = [old[i] + part[i] for i in range(5)]
-                    better = far > old[5]
-                    acc[model] = sums + [np.where(better, far, old[5]), np.where(better[:, None], far_pt, old[6])]
-                else:
-                    acc[model] = part + [far, far_pt]
-        rows = []
-        for model, a in acc.items():
-            for c in np.nonzero(a[0] > 0)[0]:
-                rows.append((model, int(c), a[0][c], a[1][c], a[2][c], a[3][c], a[4][c], a[5][c], *a[6][c]))
-        yield pd.DataFrame(rows, columns=["model", "cluster", "w", "s0", "s1", "s2", "cost", "far", "f0", "f1", "f2"])
+                label, dmin, _ = _nearest(x, centres)
+                sums.add(model, len(centres), x, w, label, dmin)
+        yield sums.frame()
+
+    return run
+
+
+def _cell_step(models: dict[int, np.ndarray], reach: dict[int, float]):
+    """The sums of the cells that stay in one cluster, and the other cells with a bit for each model that needs their points.
+
+    A cell stays if none of its points can change its cluster while no centre of the model moves by more than its ``reach``.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = _Sums()
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x, w, _ = _points(pdf)
+            low, high = (pdf[[f"{end}{j}" for j in range(3)]].to_numpy(dtype=np.float64) for end in ("low", "high"))
+            middle, radius = (low + high) / 2, np.sqrt(((high - low) ** 2).sum(axis=1)) / 2
+            split = np.zeros((len(x), len(models)), bool)
+            for i, (model, centres) in enumerate(models.items()):
+                label, dmin, d = _nearest(middle, centres)
+                split[:, i] = _lead(label, dmin, d) <= 2 * (radius + reach[model])
+                whole = ~split[:, i]
+                own = ((x[whole] - centres[label[whole]]) ** 2).sum(axis=1)
+                sums.add(model, len(centres), x[whole], w[whole], label[whole], own, pdf["spread"].to_numpy()[whole])
+            some = split.any(axis=1)
+            bits = np.packbits(split[some], axis=1)
+            cells = {"cell": pdf["cell"].to_numpy()[some], "models": [row.tobytes() for row in bits]}
+            yield pd.DataFrame(dict.fromkeys(STEP_COLUMNS) | cells)
+        yield sums.frame("cell", "models")
+
+    return run
+
+
+def _point_step(models: dict[int, np.ndarray], reach: dict[int, float]):
+    """The sums of the points that stay in their cluster while no centre of the model moves by more than its ``reach``, and the other points.
+
+    Each model takes the points whose cell has its bit set. The points left open come as blocks of coordinates and weight.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = _Sums()
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x, w, _ = _points(pdf)
+            bits = np.frombuffer(b"".join(pdf["models"]), np.uint8).reshape(len(x), -1)
+            takes = np.unpackbits(bits, axis=1, count=len(models)).astype(bool)
+            blocks = []
+            for i, (model, centres) in enumerate(models.items()):
+                here = np.flatnonzero(takes[:, i])
+                px, pw = x[here], w[here]
+                label, dmin, d = _nearest(px, centres)
+                still = _lead(label, dmin, d) > 2 * reach[model]
+                sums.add(model, len(centres), px[still], pw[still], label[still], dmin[still])
+                if not still.all():
+                    blocks.append((model, np.column_stack([px[~still], pw[~still]]).tobytes()))
+            found = pd.DataFrame(blocks, columns=["model", "points"])
+            yield found.assign(**dict.fromkeys(STEP_COLUMNS[1:]))
+        yield sums.frame("points")
+
+    return run
+
+
+def _open_step(models: dict[int, np.ndarray]):
+    """The sums of the points left open, for every model."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = _Sums()
+        for pdf in batches:
+            for model, block in zip(pdf["model"], pdf["points"]):
+                if model in models:
+                    points = np.frombuffer(block).reshape(-1, 4)
+                    label, dmin, _ = _nearest(points[:, :3], models[model])
+                    sums.add(model, len(models[model]), points[:, :3], points[:, 3], label, dmin)
+        yield sums.frame()
 
     return run
 
@@ -219,6 +326,14 @@ def _lloyd_step(models: dict[int, np.ndarray]):
 SETTLED = 1e-7
 # Every model settles in a finite number of passes; more than this many points to a fault.
 MAX_PASSES = 10_000
+# Points beyond this number are put in cells, at most about this many, whose widths are powers of two.
+MOST_CELLS = 30_000
+CELL_WIDTHS = tuple(2.0 ** -i for i in range(-2, 11))
+# On the cells' means, centres need only come close to where they settle on the points.
+NEAR, NEAR_PASSES = 1e-5, 200
+# How far a model's centres may move, in standard deviations, before all points are looked at again,
+# and how much farther after each time they did.
+REACH, MORE_REACH = 5e-3, 4.0
 
 
 @dataclass
@@ -314,10 +429,9 @@ def _seed(
     return centres
 
 
-def _step(points: DataFrame, models: dict[int, np.ndarray]) -> dict[int, list]:
-    rows = (
-        points.mapInPandas(_lloyd_step(models), STEP_SCHEMA)
-        .groupBy("model", "cluster")
+def _collect_sums(rows: DataFrame) -> dict[int, list]:
+    found = (
+        rows.groupBy("model", "cluster")
         .agg(
             F.sum("w").alias("w"),
             F.sum("s0").alias("s0"),
@@ -330,11 +444,114 @@ def _step(points: DataFrame, models: dict[int, np.ndarray]) -> dict[int, list]:
         .collect()
     )
     out: dict[int, list] = {}
-    for r in rows:
+    for r in found:
         out.setdefault(r.model, []).append(r)
     return out
 
 
+def _step(points: DataFrame, models: dict[int, np.ndarray]) -> dict[int, list]:
+    return _collect_sums(points.mapInPandas(_lloyd_step(models), STEP_SCHEMA))
+
+
+def _move(mod: KMeansModel, rows: list, tol: float) -> None:
+    """Move the centres to the means of their clusters, and an empty cluster's to the farthest point."""
+    new = mod.centres.copy()
+    seen = set()
+    for r in rows:
+        new[r.cluster] = [r.s0 / r.w, r.s1 / r.w, r.s2 / r.w]
+        seen.add(r.cluster)
+    mod.cost = float(sum(r.cost for r in rows))
+    empty = [c for c in range(len(new)) if c not in seen]
+    if empty:
+        far = max(rows, key=lambda r: r.far)
+        new[empty[0]] = [far.f.f0, far.f.f1, far.f.f2]
+    shift = float(np.abs(new - mod.centres).max()) if len(new) else 0.0
+    mod.converged = not empty and shift <= tol
+    mod.centres = new
+    mod.iterations += 1
+
+
+def _active(models: dict[int, KMeansModel], max_iter: int) -> dict[int, np.ndarray]:
+    return {m: mod.centres for m, mod in models.items() if not mod.converged and mod.iterations < max_iter}
+
+
+def _settle(points: DataFrame, models: dict[int, KMeansModel], max_iter: int, tol: float) -> None:
+    """Lloyd passes over all points until every model's centres stop moving."""
+    while active := _active(models, max_iter):
+        for m, rows in _step(points, active).items():
+            _move(models[m], rows, tol)
+
+
+def _with_cell(points: DataFrame) -> DataFrame:
+    """Add the cell of each point: the smallest of the widths that gives about MOST_CELLS cells or fewer."""
+    cell = lambda width: F.xxhash64(*(F.floor(F.col(z) / width) for z in Z_FEATURES))
+    counts = points.agg(*(F.approx_count_distinct(cell(width)) for width in CELL_WIDTHS)).first()
+    fit = [width for width, n in zip(CELL_WIDTHS, counts) if n <= MOST_CELLS]
+    return points.withColumn("cell", cell(min(fit, default=CELL_WIDTHS[0])))
+
+
+def _cells(points: DataFrame) -> DataFrame:
+    """One weighted point per cell, the mean of its points, with their extent and their cost around the mean."""
+    total = points.groupBy("cell").agg(
+        F.sum("w").alias("w"),
+        *(F.sum(F.col("w") * F.col(z)).alias(f"s{j}") for j, z in enumerate(Z_FEATURES)),
+        F.sum(F.col("w") * sum(F.col(z) * F.col(z) for z in Z_FEATURES)).alias("squares"),
+        *(end(z).alias(f"{name}{j}") for name, end in (("low", F.min), ("high", F.max)) for j, z in enumerate(Z_FEATURES)))
+    around = F.col("squares") - sum(F.col(f"s{j}") * F.col(f"s{j}") for j in range(3)) / F.col("w")
+    return total.select(
+        "cell", "w", *((F.col(f"s{j}") / F.col("w")).alias(z) for j, z in enumerate(Z_FEATURES)),
+        F.greatest(around, F.lit(0.0)).alias("spread"), F.col("cell").alias("h"), *(f"{end}{j}" for end in ("low", "high") for j in range(3)))
+
+
+def _add_sums(fixed: list, moving: list, start: np.ndarray, centres: np.ndarray) -> list:
+    """Both parts of a model's sums; the cost of the ``fixed`` one is carried from the centres at ``start`` to ``centres``."""
+    both = {}
+    for r in fixed:
+        by = centres[r.cluster] - start[r.cluster]
+        off = np.array([r.s0, r.s1, r.s2]) - r.w * start[r.cluster]
+        both[r.cluster] = r.asDict() | {"cost": r.cost - 2 * float(by @ off) + r.w * float(by @ by)}
+    for r in moving:
+        if r.cluster not in both:
+            both[r.cluster] = r.asDict()
+            continue
+        old = both[r.cluster]
+        farther = r if r.far > old["far"] else Row(**old)
+        both[r.cluster] = old | {name: old[name] + r[name] for name in ("w", "s0", "s1", "s2", "cost")} | {
+            "far": farther.far, "f": farther.f}
+    return [Row(**r) for r in both.values()]
+
+
+def _settle_from_near(points: DataFrame, cells: DataFrame, models: dict[int, KMeansModel], max_iter: int, tol: float) -> None:
+    """Lloyd passes as in :func:`_settle`, for centres that hardly move.
+
+    All points are looked at once. What can't change its cluster while centres stay within reach is summed, and the passes
+    go on over the other points. Models whose centres leave their reach begin again from where they are, with a longer one.
+    """
+    reach = dict.fromkeys(models, REACH)
+    while start := _active(models, max_iter):
+        sorted_cells = cells.mapInPandas(_cell_step(start, reach), f"{STEP_SCHEMA}, cell long, models binary").persist()
+        split = F.broadcast(sorted_cells.where("cell IS NOT NULL").select("cell", "models"))
+        sorted_points = points.join(split, "cell").mapInPandas(
+            _point_step(start, reach), f"{STEP_SCHEMA}, points binary").persist()
+        try:
+            fixed = _collect_sums(sorted_cells.where("cell IS NULL").select(*STEP_COLUMNS).union(
+                sorted_points.where("points IS NULL").select(*STEP_COLUMNS)))
+            # Few points are left and passes are many, so a task per core does.
+            moving = sorted_points.where("points IS NOT NULL").select("model", "points").coalesce(
+                points.sparkSession.sparkContext.defaultParallelism)
+            near = start
+            while near:
+                sums = _collect_sums(moving.mapInPandas(_open_step(near), STEP_SCHEMA))
+                for m, centres in near.items():
+                    _move(models[m], _add_sums(fixed.get(m, []), sums.get(m, []), start[m], centres), tol)
+                near = {m: centres for m, centres in _active(models, max_iter).items()
+                        if m in near and np.sqrt(((centres - start[m]) ** 2).sum(axis=1)).max() < reach[m] * (1 - 1e-6)}
+        finally:
+            sorted_points.unpersist()
+            sorted_cells.unpersist()
+        reach = {m: length * MORE_REACH if m in start else length for m, length in reach.items()}
+
+
 def fit_many(
     points: DataFrame,
     ks: Sequence[int],
@@ -351,29 +568,25 @@ def fit_many(
     after ``max_iter`` passes, rather than return an unstable partition.
     """
     specs = {i: (k, s) for i, (k, s) in enumerate((k, s) for k in ks for s in range(starts))}
-    seeded = _seed(points, specs, seed)
-    models = {m: KMeansModel(k=k, start=s, centres=seeded[m]) for m, (k, s) in specs.items()}
-    for it in range(max_iter):
-        active = {m: mod.centres for m, mod in models.items() if not mod.converged}
-        if not active:
-            break
-        parts = _step(points, active)
-        for m, rows in parts.items():
-            mod = models[m]
-            new = mod.centres.copy()
-            seen = set()
-            for r in rows:
-                new[r.cluster] = [r.s0 / r.w, r.s1 / r.w, r.s2 / r.w]
-                seen.add(r.cluster)
-            mod.cost = float(sum(r.cost for r in rows))
-            empty = [c for c in range(len(new)) if c not in seen]
-            if empty:
-                far = max(rows, key=lambda r: r.far)
-                new[empty[0]] = [far.f.f0, far.f.f1, far.f.f2]
-            shift = float(np.abs(new - mod.centres).max()) if len(new) else 0.0
-            mod.converged = not empty and shift <= tol
-            mod.centres = new
-            mod.iterations = it + 1
+
+    def seeded(on: DataFrame) -> dict[int, KMeansModel]:
+        centres = _seed(on, specs, seed)
+        return {m: KMeansModel(k=k, start=s, centres=centres[m]) for m, (k, s) in specs.items()}
+
+    if points.count() <= MOST_CELLS:
+        models = seeded(points)
+        _settle(points, models, max_iter, tol)
+    else:
+        points = _with_cell(points)
+        cells = _cells(points).repartition(points.sparkSession.sparkContext.defaultParallelism).persist()
+        try:
+            models = seeded(cells)
+            _settle(cells, models, min(max_iter, NEAR_PASSES), NEAR)
+            for mod in models.values():
+                mod.converged, mod.iterations = False, 0
+            _settle_from_near(points, cells, models, max_iter, tol)
+        finally:
+            cells.unpersist()
     unsettled = [m for m in models.values() if not m.converged]
     if unsettled:
         raise RuntimeError(f"{len(unsettled)} of {len(models)} K-means models still move after {max_iter} passes")

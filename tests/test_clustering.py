@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from evmarket.operators import clustering as km
@@ -103,3 +104,26 @@ def test_local_seeding_picks_k_weighted_centres():
 def test_unsettled_models_fail(spark):
     with pytest.raises(RuntimeError, match="still move"):
         km.fit_sites(km.standardize_features(blobs(spark)), k=6, sweep=(6,), starts=2, max_iter=1)
+
+
+def test_many_points_settle_with_few_looks_at_all_of_them(spark, monkeypatch):
+    monkeypatch.setattr(km, "MOST_CELLS", 500)
+    rng = np.random.default_rng(3)
+    stored = spark.createDataFrame(pd.DataFrame(rng.normal(size=(6000, 3)), columns=km.Z_FEATURES)).selectExpr(
+        "*", "1.0D AS w", "xxhash64(*) AS h").persist()
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    models = km.fit_many(stored.mapInPandas(counted, stored.schema), ks=(1, 4, 7), starts=2)
+    assert read.value <= 15 * 6000
+    x = stored.select(*km.Z_FEATURES).toPandas().to_numpy()
+    for model in models:
+        d = ((x[:, None] - model.centres) ** 2).sum(axis=2)
+        label = d.argmin(axis=1)
+        means = np.array([x[label == c].mean(axis=0) for c in range(model.k)])
+        assert np.allclose(means, model.centres, atol=1e-6)
+        assert model.cost == pytest.approx(d.min(axis=1).sum(), rel=1e-9)
