@@ -92,3 +92,20 @@ def test_counts_hold_however_the_table_is_cut(spark, tmp_dir, cores):
         for name, value in before.items():
             spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
     assert sorted(map(tuple, found), key=str) == sorted(((i, len(coder.encode_ordinary(t or ""))) for i, t in rows), key=str)
+
+
+def test_no_token_file_grows_with_the_table(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(token_files, "FILE_BYTES", 500)
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    spark.createDataFrame([(i, prose(i, 20 + i % 7)) for i in range(600)], "doc_id long, text string").coalesce(1).write.parquet(f"{tmp_dir}/docs")
+    docs = spark.read.parquet(f"{tmp_dir}/docs")
+    token_files.write_token_files(docs, f"{tmp_dir}/tokens", ranks)
+    sizes = [os.path.getsize(os.path.join(folder, name)) for folder, _, names in os.walk(f"{tmp_dir}/tokens") for name in names
+             if name.startswith("part-")]
+    counts = {r.doc_id: r.n_tokens for r in token_files.count_tokens(docs, f"{tmp_dir}/tokens").collect()}
+    assert sum(sizes) == 2 * sum(n + 1 for n in counts.values())
+    assert max(sizes) <= 500 + 2 * (max(counts.values()) + 1)
+    with open(ranks, "rb") as lines:
+        table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.read().splitlines())}
+    coder = tiktoken.Encoding("test", pat_str=token_files.PATTERN, mergeable_ranks=table, special_tokens={})
+    assert counts == {r.doc_id: len(coder.encode_ordinary(r.text)) for r in docs.collect()}
