@@ -70,10 +70,10 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One sampled segmentation of each document."""
+    """Distinct sampled segmentations of each document, numbered by ``sample``."""
     _read_few_at_a_time(spark)
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sample_pieces(docs, model, samples=1).select("doc_id", "pieces", F.size("pieces").alias("n_pieces"))
+    return sample_pieces(docs, model).select("doc_id", "sample", "pieces", F.size("pieces").alias("n_pieces"))
 
 
 STAGES = [
