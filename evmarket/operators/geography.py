@@ -21,6 +21,8 @@ CELL_DEGREES = 0.5
 # Places that the fullest cube of the first search may hold.
 CUBE_PLACES = 64
 _DIAMETER = 2.0
+# Cubes of this width or more have keys of their own; narrower ones may share one.
+_KEYED_WIDTH = 2e-6
 
 
 def is_located() -> Column:
@@ -56,12 +58,17 @@ def cube(point: Column, width: float) -> Column:
     return F.struct(*(F.floor(point[axis] / width).alias(axis) for axis in "xyz"))
 
 
-def _cubes_around(point: Column, width: float) -> Column:
-    """The point's cube and its 26 neighbours."""
+def _key(cube: Column) -> Column:
+    """One number for a cube, with 21 bits for each axis."""
+    x, y, z = (cube[axis].bitwiseAND(F.lit((1 << 21) - 1)) for axis in "xyz")
+    return F.shiftleft(x, 42).bitwiseOR(F.shiftleft(y, 21)).bitwiseOR(z)
+
+
+def _keys_around(own: Column) -> Column:
+    """The keys of a cube and its 26 neighbours."""
     steps = F.array(*(F.struct(*(F.lit(step).alias(axis) for axis, step in zip("xyz", (i, j, k))))
                       for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)))
-    own = cube(point, width)
-    return F.transform(steps, lambda step: F.struct(*((own[axis] + step[axis]).alias(axis) for axis in "xyz")))
+    return F.transform(steps, lambda step: _key(F.struct(*((own[axis] + step[axis]).alias(axis) for axis in "xyz"))))
 
 
 def _first_width(places: DataFrame) -> float:
@@ -79,18 +86,21 @@ def nearest_km(places: DataFrame, others: DataFrame) -> DataFrame:
 
     Null when there are no others. The search begins with cubes that hold few of the others. A place is settled
     once something lies within a cube's width, since nothing nearer can be outside the cubes around it; the rest
-    go on with cubes four times as wide.
+    go on with cubes four times as wide. The others are copied to the cubes around them in which places wait, so each
+    place is sent once.
     """
-    targets = stored(with_point(others.select(*PLACE).distinct(), "target"), "places")
-    waiting = stored(with_point(places.select(*PLACE).distinct()), "places")
+    targets = with_point(stored(others.select(*PLACE).distinct(), "places"), "target")
+    waiting = stored(places.select(*PLACE).distinct(), "places")
     settled = None
     width = _first_width(targets.withColumnRenamed("target", "point"))
     while True:
-        near = waiting.select(*PLACE, "point", F.explode(_cubes_around(F.col("point"), width)).alias("cube")).join(
-            targets.select(cube(F.col("target"), width).alias("cube"), "target"), "cube")
-        found = near.groupBy(*PLACE).agg(F.min(chord(F.col("point"), F.col("target"))).alias("straight"))
+        here = with_point(waiting).withColumn("cube", cube(F.col("point"), width))
+        around = here.select("cube").distinct().select(_key(F.col("cube")).alias("key"), F.explode(_keys_around(F.col("cube"))).alias("near"))
+        near = around.join(targets.select(_key(cube(F.col("target"), width)).alias("near"), "target"), "near").select("key", "target")
+        pairs = here.select(*PLACE, _key(F.col("cube")).alias("key")).join(near, "key", "left")
+        tried = stored(with_point(pairs).groupBy("key", *PLACE).agg(
+            F.min(chord(F.col("point"), F.col("target"))).alias("straight")).drop("key"), "places")
         last = width >= _DIAMETER
-        tried = stored(waiting.join(found, list(PLACE), "left"), "places")
         done = tried if last else tried.where(F.col("straight") <= width)
         done = done.select(*PLACE, chord_km(F.col("straight")).alias("nearest_km"))
         settled = done if settled is None else settled.union(done)
@@ -105,9 +115,9 @@ def within_km(left: DataFrame, right: DataFrame, km: float) -> DataFrame:
 
     Both have a ``point``; their other columns must differ and are kept.
     """
-    width = max(km_chord(km) * (1 + 1e-9), 1e-9)
-    pairs = left.withColumn("cube", F.explode(_cubes_around(F.col("point"), width))).join(
-        right.withColumnRenamed("point", "target").withColumn("cube", cube(F.col("target"), width)), "cube")
+    width = max(km_chord(km) * (1 + 1e-9), _KEYED_WIDTH)
+    pairs = left.withColumn("cube", F.explode(_keys_around(cube(F.col("point"), width)))).join(
+        right.withColumnRenamed("point", "target").withColumn("cube", _key(cube(F.col("target"), width))), "cube")
     return pairs.withColumn("km", chord_km(chord(F.col("point"), F.col("target")))).where(F.col("km") <= km).drop(
         "cube", "point", "target")
 
