@@ -8,8 +8,8 @@ shuffle reduces to the new centres. Seeding is k-means|| run the same batched wa
 oversampling passes give O(k) candidates per model, which k-means++ reduces to k on the driver.
 Only model parameters and candidates - O(models x k) points - travel to the driver.
 
-Where there are many points, the models first settle on the means of small cells, then on the points
-themselves. By then centres hardly move, so most cells, and most points of the others, cannot change their
+Where there are many points, the models first settle on the means of small cells, then on those of finer ones if
+there are very many, then on the points themselves. By then centres hardly move, so most cells, and most points of the others, cannot change their
 cluster any more: they are summed once, and only the points between two clusters take part in every pass.
 """
 
@@ -329,11 +329,15 @@ MAX_PASSES = 10_000
 # Points beyond this number are put in cells, at most about this many, whose widths are powers of two.
 MOST_CELLS = 30_000
 CELL_WIDTHS = tuple(2.0 ** -i for i in range(-2, 11))
+# Several times as many points as this are put in finer cells too, at most about this many. Centres that settled on those
+# are so close that few points stay open, however many there are.
+MOST_FINE_CELLS = 400_000
 # On the cells' means, centres need only come close to where they settle on the points.
 NEAR, NEAR_PASSES = 1e-5, 200
 # How far a model's centres may move, in standard deviations, before all points are looked at again,
 # and how much farther after each time they did.
 REACH, MORE_REACH = 5e-3, 4.0
+FINE_REACH = 1e-3
 
 
 @dataclass
@@ -482,25 +486,32 @@ def _settle(points: DataFrame, models: dict[int, KMeansModel], max_iter: int, to
             _move(models[m], rows, tol)
 
 
-def _with_cell(points: DataFrame) -> DataFrame:
-    """Add the cell of each point: the smallest of the widths that gives about MOST_CELLS cells or fewer."""
+def _with_cells(points: DataFrame, most: dict[str, int]) -> DataFrame:
+    """Add cells of each point: for every name in ``most``, the smallest of the widths that gives about so many cells or fewer."""
     cell = lambda width: F.xxhash64(*(F.floor(F.col(z) / width) for z in Z_FEATURES))
     counts = points.agg(*(F.approx_count_distinct(cell(width)) for width in CELL_WIDTHS)).first()
-    fit = [width for width, n in zip(CELL_WIDTHS, counts) if n <= MOST_CELLS]
-    return points.withColumn("cell", cell(min(fit, default=CELL_WIDTHS[0])))
+    fit = {name: min((width for width, n in zip(CELL_WIDTHS, counts) if n <= limit), default=CELL_WIDTHS[0]) for name, limit in most.items()}
+    return points.withColumns({name: cell(width) for name, width in fit.items()})
 
 
-def _cells(points: DataFrame) -> DataFrame:
-    """One weighted point per cell, the mean of its points, with their extent and their cost around the mean."""
-    total = points.groupBy("cell").agg(
+def _cells(points: DataFrame, cell: str = "cell", wider: str | None = None) -> DataFrame:
+    """One weighted point per ``cell``, the mean of its points, with their extent and their cost around the mean.
+
+    ``points`` may be cells themselves. The ``wider`` cell around each is kept as ``wider``.
+    """
+    own = "spread" in points.columns
+    ends = {f"{end}{j}": F.col(f"{end}{j}" if own else z) for end in ("low", "high") for j, z in enumerate(Z_FEATURES)}
+    squares = F.col("w") * sum(F.col(z) * F.col(z) for z in Z_FEATURES) + (F.col("spread") if own else F.lit(0.0))
+    total = points.groupBy(F.col(cell).alias("cell")).agg(
         F.sum("w").alias("w"),
         *(F.sum(F.col("w") * F.col(z)).alias(f"s{j}") for j, z in enumerate(Z_FEATURES)),
-        F.sum(F.col("w") * sum(F.col(z) * F.col(z) for z in Z_FEATURES)).alias("squares"),
-        *(end(z).alias(f"{name}{j}") for name, end in (("low", F.min), ("high", F.max)) for j, z in enumerate(Z_FEATURES)))
+        F.sum(squares).alias("squares"),
+        *((F.min if name.startswith("low") else F.max)(value).alias(name) for name, value in ends.items()),
+        *([F.min(wider).alias("wider")] if wider else []))
     around = F.col("squares") - sum(F.col(f"s{j}") * F.col(f"s{j}") for j in range(3)) / F.col("w")
     return total.select(
         "cell", "w", *((F.col(f"s{j}") / F.col("w")).alias(z) for j, z in enumerate(Z_FEATURES)),
-        F.greatest(around, F.lit(0.0)).alias("spread"), F.col("cell").alias("h"), *(f"{end}{j}" for end in ("low", "high") for j in range(3)))
+        F.greatest(around, F.lit(0.0)).alias("spread"), F.col("cell").alias("h"), *ends, *(["wider"] if wider else []))
 
 
 def _add_sums(fixed: list, moving: list, start: np.ndarray, centres: np.ndarray) -> list:
@@ -521,13 +532,15 @@ def _add_sums(fixed: list, moving: list, start: np.ndarray, centres: np.ndarray)
     return [Row(**r) for r in both.values()]
 
 
-def _settle_from_near(points: DataFrame, cells: DataFrame, models: dict[int, KMeansModel], max_iter: int, tol: float) -> None:
+def _settle_from_near(
+    points: DataFrame, cells: DataFrame, models: dict[int, KMeansModel], max_iter: int, tol: float, first_reach: float,
+) -> None:
     """Lloyd passes as in :func:`_settle`, for centres that hardly move.
 
     All points are looked at once. What can't change its cluster while centres stay within reach is summed, and the passes
     go on over the other points. Models whose centres leave their reach begin again from where they are, with a longer one.
     """
-    reach = dict.fromkeys(models, REACH)
+    reach = dict.fromkeys(models, first_reach)
     while start := _active(models, max_iter):
         sorted_cells = cells.mapInPandas(_cell_step(start, reach), f"{STEP_SCHEMA}, cell long, models binary").persist()
         split = F.broadcast(sorted_cells.where("cell IS NOT NULL").select("cell", "models"))
@@ -573,20 +586,34 @@ def fit_many(
         centres = _seed(on, specs, seed)
         return {m: KMeansModel(k=k, start=s, centres=centres[m]) for m, (k, s) in specs.items()}
 
-    if points.count() <= MOST_CELLS:
+    def go_on() -> None:
+        for mod in models.values():
+            mod.converged, mod.iterations = False, 0
+
+    n_points, tasks = points.count(), points.sparkSession.sparkContext.defaultParallelism
+    if n_points <= MOST_CELLS:
         models = seeded(points)
         _settle(points, models, max_iter, tol)
     else:
-        points = _with_cell(points)
-        cells = _cells(points).repartition(points.sparkSession.sparkContext.defaultParallelism).persist()
+        many = n_points > 4 * MOST_FINE_CELLS
+        points = _with_cells(points, {"cell": MOST_CELLS} | ({"fine": MOST_FINE_CELLS} if many else {}))
+        fine = _cells(points, "fine", wider="cell").repartition(tasks).persist() if many else None
+        cells = (_cells(fine, "wider") if many else _cells(points)).repartition(tasks).persist()
         try:
             models = seeded(cells)
             _settle(cells, models, min(max_iter, NEAR_PASSES), NEAR)
-            for mod in models.values():
-                mod.converged, mod.iterations = False, 0
-            _settle_from_near(points, cells, models, max_iter, tol)
+            go_on()
+            if many:
+                near = fine.select(*Z_FEATURES, "w", "h", F.col("wider").alias("cell"))
+                _settle_from_near(near, cells, models, min(max_iter, NEAR_PASSES), NEAR, REACH)
+                go_on()
+                _settle_from_near(points.drop("cell").withColumnRenamed("fine", "cell"), fine, models, max_iter, tol, FINE_REACH)
+            else:
+                _settle_from_near(points, cells, models, max_iter, tol, REACH)
         finally:
             cells.unpersist()
+            if many:
+                fine.unpersist()
     unsettled = [m for m in models.values() if not m.converged]
     if unsettled:
         raise RuntimeError(f"{len(unsettled)} of {len(models)} K-means models still move after {max_iter} passes")
