@@ -65,13 +65,16 @@ def forecast_error(forecast: DataFrame, prepared: DataFrame, key: str = KEY) ->
     """One row: how far the forecast is off in the months already reported, beside repeating the year before.
 
     Only months reported in both years count: their number, the absolute errors summed for the forecast (``error``)
-    and for last year's months (``repeat_error``), and the first divided by the second.
+    and for last year's months (``repeat_error``), and the first divided by the second. Sales compress so well that a
+    table of many series looks small enough to broadcast; merge joins keep it out of the memory of each task.
     """
-    units = monthly_units(prepared, key).select(key, "year", F.posexplode("months").alias("month", "reported")).where(
-        "reported IS NOT NULL").withColumn("month_no", F.col("month") + 1).drop("month")
-    before = units.select(key, (F.col("year") + 1).alias("year"), "month_no", F.col("reported").alias("before"))
-    on = [key, "year", "month_no"]
-    return forecast.join(units, on).join(before, on).agg(
+    yearly = monthly_units(prepared, key)
+    now = yearly.select(key, "year", F.col("months").alias("now"))
+    before = yearly.select(key, (F.col("year") + 1).alias("year"), F.col("months").alias("last"))
+    month = F.col("month_no") - 1
+    both = forecast.join(now.hint("merge"), [key, "year"]).join(before.hint("merge"), [key, "year"]).select(
+        "units", F.get("now", month).alias("reported"), F.get("last", month).alias("before"))
+    return both.where("reported IS NOT NULL AND before IS NOT NULL").agg(
         F.count(F.lit(1)).alias("months"), F.sum(F.abs(F.col("units") - F.col("reported"))).alias("error"),
         F.sum(F.abs(F.col("before") - F.col("reported"))).alias("repeat_error"),
     ).withColumn("ratio", F.try_divide("error", "repeat_error"))

@@ -38,3 +38,12 @@ def test_error_beside_repeating_the_year_before(spark, tmp_dir):
     [error] = spark.read.parquet(f"{tmp_dir}/error").collect()
     assert error.months > 300
     assert error.ratio <= 0.7
+
+
+def test_error_counts_months_of_both_years_without_broadcasting_the_sales(spark):
+    guess = spark.createDataFrame([("a", 2023, 1, 4.0), ("a", 2023, 2, 9.0), ("b", 2024, 1, 1.0)],
+                                  "series string, year int, month_no int, units double")
+    error = forecast.forecast_error(guess, spark.createDataFrame(ROWS, SCHEMA))
+    # Only the first month of "a" is reported in 2023 and 2022; "b" has no year before 2024.
+    assert [tuple(r) for r in error.collect()] == [(1, 3.0, 19.0, pytest.approx(3 / 19))]
+    assert "BroadcastHashJoin" not in error._jdf.queryExecution().executedPlan().toString()
