@@ -453,8 +453,19 @@ def _collect_sums(rows: DataFrame) -> dict[int, list]:
     return out
 
 
-def _step(points: DataFrame, models: dict[int, np.ndarray]) -> dict[int, list]:
-    return _collect_sums(points.mapInPandas(_lloyd_step(models), STEP_SCHEMA))
+def _gather_sums(rows: DataFrame) -> dict[int, list]:
+    """The same as :func:`_collect_sums` for rows from a task per core: adding up their few sums here spares a pass its shuffle."""
+    found = rows.toArrow().to_pandas().sort_values("far", kind="stable").groupby(["model", "cluster"], as_index=False).agg(
+        {name: "sum" for name in ("w", "s0", "s1", "s2", "cost")} | {name: "last" for name in ("far", "f0", "f1", "f2")})
+    out: dict[int, list] = {}
+    for model, cluster, w, s0, s1, s2, cost, far, *f in found.itertuples(index=False, name=None):
+        out.setdefault(model, []).append(Row(
+            cluster=cluster, w=w, s0=s0, s1=s1, s2=s2, cost=cost, f=Row(**dict(zip(("f0", "f1", "f2"), f))), far=far))
+    return out
+
+
+def _step(points: DataFrame, models: dict[int, np.ndarray], total=_collect_sums) -> dict[int, list]:
+    return total(points.mapInPandas(_lloyd_step(models), STEP_SCHEMA))
 
 
 def _move(mod: KMeansModel, rows: list, tol: float) -> None:
@@ -479,10 +490,10 @@ def _active(models: dict[int, KMeansModel], max_iter: int) -> dict[int, np.ndarr
     return {m: mod.centres for m, mod in models.items() if not mod.converged and mod.iterations < max_iter}
 
 
-def _settle(points: DataFrame, models: dict[int, KMeansModel], max_iter: int, tol: float) -> None:
+def _settle(points: DataFrame, models: dict[int, KMeansModel], max_iter: int, tol: float, total=_collect_sums) -> None:
     """Lloyd passes over all points until every model's centres stop moving."""
     while active := _active(models, max_iter):
-        for m, rows in _step(points, active).items():
+        for m, rows in _step(points, active, total).items():
             _move(models[m], rows, tol)
 
 
@@ -554,7 +565,7 @@ def _settle_from_near(
                 points.sparkSession.sparkContext.defaultParallelism)
             near = start
             while near:
-                sums = _collect_sums(moving.mapInPandas(_open_step(near), STEP_SCHEMA))
+                sums = _gather_sums(moving.mapInPandas(_open_step(near), STEP_SCHEMA))
                 for m, centres in near.items():
                     _move(models[m], _add_sums(fixed.get(m, []), sums.get(m, []), start[m], centres), tol)
                 near = {m: centres for m, centres in _active(models, max_iter).items()
@@ -601,7 +612,7 @@ def fit_many(
         cells = (_cells(fine, "wider") if many else _cells(points)).repartition(tasks).persist()
         try:
             models = seeded(cells)
-            _settle(cells, models, min(max_iter, NEAR_PASSES), NEAR)
+            _settle(cells, models, min(max_iter, NEAR_PASSES), NEAR, _gather_sums)
             go_on()
             if many:
                 near = fine.select(*Z_FEATURES, "w", "h", F.col("wider").alias("cell"))

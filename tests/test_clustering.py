@@ -127,3 +127,21 @@ def test_many_points_settle_with_few_looks_at_all_of_them(spark, monkeypatch):
         means = np.array([x[label == c].mean(axis=0) for c in range(model.k)])
         assert np.allclose(means, model.centres, atol=1e-6)
         assert model.cost == pytest.approx(d.min(axis=1).sum(), rel=1e-9)
+
+
+def test_passes_over_few_open_points_need_no_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(km, "MOST_CELLS", 500)
+    shuffled, collect_sums = [], km._collect_sums
+    monkeypatch.setattr(km, "_collect_sums", lambda rows: shuffled.append(rows) or collect_sums(rows))
+    rng = np.random.default_rng(5)
+    points = spark.createDataFrame(pd.DataFrame(rng.normal(size=(3000, 3)), columns=km.Z_FEATURES)).selectExpr(
+        "*", "1.0D AS w", "xxhash64(*) AS h").persist()
+    models = km.fit_many(points, ks=(3, 6), starts=2)
+    # Only looks at all points do; a model passes over the open ones several times after each.
+    assert len(shuffled) < max(model.iterations for model in models)
+    sums = points.mapInPandas(km._lloyd_step({m: model.centres for m, model in enumerate(models)}), km.STEP_SCHEMA)
+    here, there = km._gather_sums(sums), collect_sums(sums)
+    for m in range(len(models)):
+        for one, other in zip(*(sorted(found[m], key=lambda r: r.cluster) for found in (here, there)), strict=True):
+            assert (one.cluster, one.far, tuple(one.f)) == (other.cluster, other.far, tuple(other.f))
+            assert [one[n] for n in ("w", "s0", "s1", "s2", "cost")] == pytest.approx([other[n] for n in ("w", "s0", "s1", "s2", "cost")])
