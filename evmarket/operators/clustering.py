@@ -8,8 +8,8 @@ shuffle reduces to the new centres. Seeding is k-means|| run the same batched wa
 oversampling passes give O(k) candidates per model, which k-means++ reduces to k on the driver.
 Only model parameters and candidates - O(models x k) points - travel to the driver.
 
-Where there are many points, the models first settle on the means of small cells, then on those of finer ones if
-there are very many, then on the points themselves. By then centres hardly move, so most cells, and most points of the others, cannot change their
+Where there are many points, the models first settle on the means of small cells, each model in a task of its own as
+cells are few, then on those of finer ones if there are very many, then on the points themselves. By then centres hardly move, so most cells, and most points of the others, cannot change their
 cluster any more: they are summed once, and only the points between two clusters take part in every pass.
 """
 
@@ -455,7 +455,11 @@ def _collect_sums(rows: DataFrame) -> dict[int, list]:
 
 def _gather_sums(rows: DataFrame) -> dict[int, list]:
     """The same as :func:`_collect_sums` for rows from a task per core: adding up their few sums here spares a pass its shuffle."""
-    found = rows.toArrow().to_pandas().sort_values("far", kind="stable").groupby(["model", "cluster"], as_index=False).agg(
+    return _total(rows.toArrow().to_pandas())
+
+
+def _total(rows: pd.DataFrame) -> dict[int, list]:
+    found = rows.sort_values("far", kind="stable").groupby(["model", "cluster"], as_index=False).agg(
         {name: "sum" for name in ("w", "s0", "s1", "s2", "cost")} | {name: "last" for name in ("far", "f0", "f1", "f2")})
     out: dict[int, list] = {}
     for model, cluster, w, s0, s1, s2, cost, far, *f in found.itertuples(index=False, name=None):
@@ -464,8 +468,8 @@ def _gather_sums(rows: DataFrame) -> dict[int, list]:
     return out
 
 
-def _step(points: DataFrame, models: dict[int, np.ndarray], total=_collect_sums) -> dict[int, list]:
-    return total(points.mapInPandas(_lloyd_step(models), STEP_SCHEMA))
+def _step(points: DataFrame, models: dict[int, np.ndarray]) -> dict[int, list]:
+    return _collect_sums(points.mapInPandas(_lloyd_step(models), STEP_SCHEMA))
 
 
 def _move(mod: KMeansModel, rows: list, tol: float) -> None:
@@ -490,13 +494,39 @@ def _active(models: dict[int, KMeansModel], max_iter: int) -> dict[int, np.ndarr
     return {m: mod.centres for m, mod in models.items() if not mod.converged and mod.iterations < max_iter}
 
 
-def _settle(points: DataFrame, models: dict[int, KMeansModel], max_iter: int, tol: float, total=_collect_sums) -> None:
+def _settle(points: DataFrame, models: dict[int, KMeansModel], max_iter: int, tol: float) -> None:
     """Lloyd passes over all points until every model's centres stop moving."""
     while active := _active(models, max_iter):
-        for m, rows in _step(points, active, total).items():
+        for m, rows in _step(points, active).items():
             _move(models[m], rows, tol)
 
 
+def _fit_on_cells(cells: DataFrame, specs: dict[int, tuple[int, int]], seed: int, max_iter: int) -> dict[int, KMeansModel]:
+    """Every (k, start) model seeded by k-means++ and nearly settled on the cells.
+
+    Cells are few whatever the number of points, so each model gets a copy of them and makes all its passes in one task.
+    """
+
+    def fit(key: tuple, own: pd.DataFrame) -> pd.DataFrame:
+        m = int(key[0])
+        k, start = specs[m]
+        own = own.sort_values(["h", *Z_FEATURES])
+        x, w, _ = _points(own)
+        mod = KMeansModel(k=k, start=start, centres=_local_kmeans_pp(x, w, k, np.random.default_rng([seed, m])))
+        while not mod.converged and mod.iterations < max_iter:
+            label, dmin, _ = _nearest(x, mod.centres)
+            sums = _Sums()
+            sums.add(m, k, x, w, label, dmin)
+            _move(mod, _total(sums.frame())[m], NEAR)
+        return pd.DataFrame({"model": m, "centres": [mod.centres.ravel()]})
+
+    ids = cells.sparkSession.createDataFrame([(m,) for m in specs], "model int")
+    found = cells.select(*Z_FEATURES, "w", "h").crossJoin(F.broadcast(ids)).groupBy("model").applyInPandas(
+        fit, "model int, centres array<double>").collect()
+    centres = {r.model: np.array(r.centres).reshape(-1, 3) for r in found}
+    return {m: KMeansModel(k=k, start=s, centres=centres[m]) for m, (k, s) in specs.items()}
+
+
 def _with_cells(points: DataFrame, most: dict[str, int]) -> DataFrame:
     """Add cells of each point: for every name in ``most``, the smallest of the widths that gives about so many cells or fewer."""
     cell = lambda width: F.xxhash64(*(F.floor(F.col(z) / width) for z in Z_FEATURES))
@@ -592,18 +622,10 @@ def fit_many(
     after ``max_iter`` passes, rather than return an unstable partition.
     """
     specs = {i: (k, s) for i, (k, s) in enumerate((k, s) for k in ks for s in range(starts))}
-
-    def seeded(on: DataFrame) -> dict[int, KMeansModel]:
-        centres = _seed(on, specs, seed)
-        return {m: KMeansModel(k=k, start=s, centres=centres[m]) for m, (k, s) in specs.items()}
-
-    def go_on() -> None:
-        for mod in models.values():
-            mod.converged, mod.iterations = False, 0
-
     n_points, tasks = points.count(), points.sparkSession.sparkContext.defaultParallelism
     if n_points <= MOST_CELLS:
-        models = seeded(points)
+        centres = _seed(points, specs, seed)
+        models = {m: KMeansModel(k=k, start=s, centres=centres[m]) for m, (k, s) in specs.items()}
         _settle(points, models, max_iter, tol)
     else:
         many = n_points > 4 * MOST_FINE_CELLS
@@ -611,13 +633,12 @@ def fit_many(
         fine = _cells(points, "fine", wider="cell").repartition(tasks).persist() if many else None
         cells = (_cells(fine, "wider") if many else _cells(points)).repartition(tasks).persist()
         try:
-            models = seeded(cells)
-            _settle(cells, models, min(max_iter, NEAR_PASSES), NEAR, _gather_sums)
-            go_on()
+            models = _fit_on_cells(cells, specs, seed, min(max_iter, NEAR_PASSES))
             if many:
                 near = fine.select(*Z_FEATURES, "w", "h", F.col("wider").alias("cell"))
                 _settle_from_near(near, cells, models, min(max_iter, NEAR_PASSES), NEAR, REACH)
-                go_on()
+                for mod in models.values():
+                    mod.converged, mod.iterations = False, 0
                 _settle_from_near(points.drop("cell").withColumnRenamed("fine", "cell"), fine, models, max_iter, tol, FINE_REACH)
             else:
                 _settle_from_near(points, cells, models, max_iter, tol, REACH)

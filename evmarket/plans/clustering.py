@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evmarket.operators import clustering as km
-from evmarket.session import new_run_dir, path_join
+from evmarket.session import new_run_dir, path_join, stored
 from evmarket.sources import tables as src
 
 SWEEP = tuple(range(1, 15))
@@ -19,8 +19,13 @@ def standardize_features(spark: SparkSession, root: str, code: str = "BR") -> Da
     return km.standardize_features(km.complete_features(src.scan_stations(spark, root), code))
 
 
+def _stored_features(spark: SparkSession, root: str, code: str = "BR") -> DataFrame:
+    """The same, from a narrow copy of the candidates: a fit reads them several times, and all stations only once."""
+    return km.standardize_features(stored(km.complete_features(src.scan_stations(spark, root), code), "candidates"))
+
+
 def _labelled(spark: SparkSession, root: str, k: int, starts: int, sweep: Sequence[int], code: str = "BR"):
-    z = standardize_features(spark, root, code)
+    z = _stored_features(spark, root, code)
     centres, inertia = km.fit_sites(z, k=k, sweep=sweep, starts=starts)
     return km.assign_clusters(z, centres), inertia
 
@@ -33,7 +38,7 @@ def kmeans_assign(spark: SparkSession, root: str, k: int = 10, starts: int = 10)
 
 def kmeans_elbow(spark: SparkSession, root: str, sweep: Sequence[int] = SWEEP, starts: int = 10) -> DataFrame:
     """(k, inertia): the clustering cost for every number of clusters, to choose how many sites to propose."""
-    z = standardize_features(spark, root)
+    z = _stored_features(spark, root)
     _, inertia = km.fit_sites(z, k=min(sweep), sweep=sweep, starts=starts)
     rows = [] if z.isEmpty() else sorted(inertia.items())
     return spark.createDataFrame(rows, "k int, inertia double")
@@ -72,11 +77,11 @@ def site_clustering(
     labelled.select("id", "latitude", "longitude", "power_kw", *km.Z_FEATURES, "cluster").write.mode(
         "overwrite"
     ).parquet(stations_path)
-    stored = spark.read.parquet(stations_path)
-    centres = km.cluster_centers(stored)
+    stations = spark.read.parquet(stations_path)
+    centres = km.cluster_centers(stations)
     centres_path = path_join(out_dir, "centres")
     centres.write.mode("overwrite").parquet(centres_path)
-    km.cluster_map_layer(stored, spark.read.parquet(centres_path)).write.mode("overwrite").parquet(
+    km.cluster_map_layer(stations, spark.read.parquet(centres_path)).write.mode("overwrite").parquet(
         path_join(out_dir, "map_layer")
     )
     return spark.read.parquet(centres_path).orderBy(F.col("cluster"))

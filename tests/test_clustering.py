@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from evmarket.operators import clustering as km
+from evmarket.plans import clustering
 
 
 def labelled_arrays(df):
@@ -145,3 +146,37 @@ def test_passes_over_few_open_points_need_no_shuffle(spark, monkeypatch):
         for one, other in zip(*(sorted(found[m], key=lambda r: r.cluster) for found in (here, there)), strict=True):
             assert (one.cluster, one.far, tuple(one.f)) == (other.cluster, other.far, tuple(other.f))
             assert [one[n] for n in ("w", "s0", "s1", "s2", "cost")] == pytest.approx([other[n] for n in ("w", "s0", "s1", "s2", "cost")])
+
+
+def test_models_settle_on_cells_in_few_jobs(spark, monkeypatch):
+    monkeypatch.setattr(km, "MOST_CELLS", 500)
+    rng = np.random.default_rng(8)
+    points = spark.createDataFrame(pd.DataFrame(rng.normal(size=(3000, 3)), columns=km.Z_FEATURES)).selectExpr(
+        "*", "1.0D AS w", "xxhash64(*) AS h").persist()
+    cells = km._cells(km._with_cells(points, {"cell": 500})).persist()
+    cells.count()
+    specs = {0: (3, 0), 1: (3, 1), 2: (8, 0)}
+    spark.sparkContext.setJobGroup("cells", "models on cells")
+    try:
+        models = km._fit_on_cells(cells, specs, 42, km.NEAR_PASSES)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # However many passes the models need.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("cells")) <= 5
+    for m, rows in km._step(cells, {m: model.centres for m, model in models.items()}).items():
+        means = {r.cluster: [r.s0 / r.w, r.s1 / r.w, r.s2 / r.w] for r in rows}
+        assert np.allclose([means[c] for c in range(specs[m][0])], models[m].centres, atol=1e-4)
+
+
+def test_a_fit_reads_the_stations_once(spark, monkeypatch):
+    raw = blobs(spark).selectExpr("id", "'BR' AS country_code", "latitude", "longitude", "CAST(power_kw AS string) AS power_kw")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    monkeypatch.setattr(clustering.src, "scan_stations", lambda *_: raw.mapInPandas(counted, raw.schema))
+    assert len(clustering.kmeans_assign(spark, "", k=3, starts=2).collect()) == 180
+    assert read.value == 180
