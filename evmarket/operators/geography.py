@@ -18,8 +18,8 @@ from evmarket.session import broadcast_if_small, stored
 EARTH_RADIUS_KM = 6371.0
 PLACE = ("latitude", "longitude")
 CELL_DEGREES = 0.5
-# Places that the fullest cube of the first search may hold.
-CUBE_PLACES = 64
+# Places that share a cube of the first search with the average place, and those that the fullest cube may hold.
+CUBE_PLACES, FULLEST_CUBE = 8, 4096
 _DIAMETER = 2.0
 # Cubes of this width or more have keys of their own; narrower ones may share one.
 _KEYED_WIDTH = 2e-6
@@ -64,21 +64,31 @@ def _key(cube: Column) -> Column:
     return F.shiftleft(x, 42).bitwiseOR(F.shiftleft(y, 21)).bitwiseOR(z)
 
 
-def _keys_around(own: Column) -> Column:
-    """The keys of a cube and its 26 neighbours."""
+def _with_cubes_around(df: DataFrame, own: Column, width: float, name: str) -> DataFrame:
+    """A row for each of a cube and its 26 neighbours that the unit sphere runs through, with its key as ``name``."""
     steps = F.array(*(F.struct(*(F.lit(step).alias(axis) for axis, step in zip("xyz", (i, j, k))))
                       for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)))
-    return F.transform(steps, lambda step: _key(F.struct(*((own[axis] + step[axis]).alias(axis) for axis in "xyz"))))
+    near = F.struct(*((own[axis] + F.col("step")[axis]).alias(axis) for axis in "xyz"))
+    ends = [(near[axis] * width, (near[axis] + 1) * width) for axis in "xyz"]
+    inner = sum(F.pow(F.greatest(low, -high, F.lit(0.0)), 2) for low, high in ends)
+    outer = sum(F.pow(F.greatest(-low, high), 2) for low, high in ends)
+    return df.withColumn("step", F.explode(steps)).where((inner <= 1 + 1e-9) & (outer >= 1 - 1e-9)).withColumn(
+        name, _key(near)).drop("step")
 
 
 def _first_width(places: DataFrame) -> float:
-    """The widest cube, in steps of four, of which none holds more than CUBE_PLACES of the distinct places."""
-    widths = [_DIAMETER / 4 ** i for i in range(1, 13)]
-    cubes = F.array(*(F.struct(F.lit(w).alias("width"), cube(F.col("point"), w).alias("cube")) for w in widths))
-    fullest = places.select(F.explode(cubes).alias("c")).groupBy("c.width", "c.cube").count().groupBy("width").agg(
-        F.max("count").alias("most"))
-    fit = fullest.where(F.col("most") <= CUBE_PLACES).agg(F.max("width")).first()[0]
-    return fit or widths[-1]
+    """The widest cube, in steps of two, that the average one of the distinct places shares with few others.
+
+    A few crowded cubes do not make it narrower, as the many places elsewhere would then have cubes of their own.
+    """
+    count = F.col("count").cast("double")
+    for i in range(1, 25):
+        width = _DIAMETER / 2 ** i
+        shared, most = places.groupBy(_key(cube(F.col("point"), width))).count().agg(
+            F.try_divide(F.sum(count * count), F.sum(count)), F.max("count")).first()
+        if most is None or shared <= CUBE_PLACES and most <= FULLEST_CUBE:
+            break
+    return width
 
 
 def nearest_km(places: DataFrame, others: DataFrame) -> DataFrame:
@@ -95,7 +105,8 @@ def nearest_km(places: DataFrame, others: DataFrame) -> DataFrame:
     width = _first_width(targets.withColumnRenamed("target", "point"))
     while True:
         here = with_point(waiting).withColumn("cube", cube(F.col("point"), width))
-        around = here.select("cube").distinct().select(_key(F.col("cube")).alias("key"), F.explode(_keys_around(F.col("cube"))).alias("near"))
+        around = _with_cubes_around(here.select("cube").distinct(), F.col("cube"), width, "near").select(
+            _key(F.col("cube")).alias("key"), "near")
         near = around.join(targets.select(_key(cube(F.col("target"), width)).alias("near"), "target"), "near").select("key", "target")
         pairs = here.select(*PLACE, _key(F.col("cube")).alias("key")).join(near, "key", "left")
         tried = stored(with_point(pairs).groupBy("key", *PLACE).agg(
@@ -116,7 +127,7 @@ def within_km(left: DataFrame, right: DataFrame, km: float) -> DataFrame:
     Both have a ``point``; their other columns must differ and are kept.
     """
     width = max(km_chord(km) * (1 + 1e-9), _KEYED_WIDTH)
-    pairs = left.withColumn("cube", F.explode(_keys_around(cube(F.col("point"), width)))).join(
+    pairs = _with_cubes_around(left, cube(F.col("point"), width), width, "cube").join(
         right.withColumnRenamed("point", "target").withColumn("cube", _key(cube(F.col("target"), width))), "cube")
     return pairs.withColumn("km", chord_km(chord(F.col("point"), F.col("target")))).where(F.col("km") <= km).drop(
         "cube", "point", "target")

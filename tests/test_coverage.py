@@ -42,6 +42,14 @@ def test_nearest_equals_all_pairs(spark, n):
         assert found[place] == pytest.approx(min(km(place, o) for o in others + some[:1]), abs=1e-6)
 
 
+def test_a_crowd_does_not_narrow_the_search_elsewhere(spark):
+    # Made-up places: 1,600 far apart, and 100 within a few metres.
+    wide = [(-20 + i * 0.1, -60 + j * 0.1) for i in range(40) for j in range(40)]
+    crowd = [(-3.0 + i * 1e-6, -38.0) for i in range(100)]
+    places = spark.createDataFrame(wide + crowd, "latitude double, longitude double")
+    assert geography._first_width(geography.with_point(places)) > geography.km_chord(5)
+
+
 def test_nearest_without_others_is_null(spark):
     [row] = geography.nearest_km(frame(spark, [(1.0, 2.0)]), frame(spark, [])).collect()
     assert row.nearest_km is None
