@@ -9,7 +9,8 @@ oversampling passes give O(k) candidates per model, which k-means++ reduces to k
 Only model parameters and candidates - O(models x k) points - travel to the driver.
 
 Where there are many points, the models first settle on the means of small cells, each model in a task of its own as
-cells are few, then on those of finer ones if there are very many, then on the points themselves. By then centres hardly move, so most cells, and most points of the others, cannot change their
+cells are few (k-means++ on the cells gives its first centres), then on those of finer ones if there are very many, then
+on the points themselves. By then centres hardly move, so most cells, and most points of the others, cannot change their
 cluster any more: they are summed once, and only the points between two clusters take part in every pass.
 """
 
